@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskbands.session import shared_dir
+
 # Largest table, in rows, that a join may broadcast (about 40 bytes a row).
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -16,6 +18,7 @@ def materialize(df: DataFrame) -> DataFrame:
     daily history, a pass's draw counts): they are computed once, survive
     the loss of an executor, and give later joins their true size.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

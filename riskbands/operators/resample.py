@@ -37,9 +37,6 @@ PORTFOLIO_PASS = 2
 
 DRAWS_SCHEMA = "m bigint, idx bigint, draws bigint"
 
-_HASH_CACHE: dict[str, np.ndarray] = {}
-
-
 def trial_hash_column(seed: int, pass_no: int, trial: Column | str) -> Column:
     """``h`` of a trial number: the first 15 hex digits of MD5("<seed>:<pass>:<t>")."""
     trial = F.col(trial) if isinstance(trial, str) else trial
@@ -92,16 +89,54 @@ def _local_path(path: str) -> str:
 
 
 def load_trial_hashes(path: str) -> np.ndarray:
-    """Trial hashes of a committed trial table, loaded once per Python worker."""
-    cached = _HASH_CACHE.get(path)
-    if cached is None:
+    """Trial hashes of a committed trial table, as an int64 array."""
+    import pyarrow.parquet as pq
+
+    return pq.read_table(_local_path(path), columns=["h"]).column("h").to_numpy()
+
+
+def _bincount_batches(path: str):
+    """Task function of ``draw_counts``; self-contained so workers need only numpy,
+    pandas and pyarrow."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import numpy as np
+        import pandas as pd
         import pyarrow.parquet as pq
 
-        cached = pq.read_table(_local_path(path), columns=["h"]).column("h").to_numpy()
-        if len(_HASH_CACHE) >= 4:
-            _HASH_CACHE.clear()
-        _HASH_CACHE[path] = cached
-    return cached
+        hashes = None
+        for batch in batches:
+            for m in batch["m"].to_numpy():
+                m = int(m)
+                if m <= 0:
+                    continue
+                if hashes is None:
+                    hashes = pq.read_table(path, columns=["h"]).column("h").to_numpy()
+                counts = np.bincount(hashes % m, minlength=m)
+                idx = np.flatnonzero(counts)
+                yield pd.DataFrame({"m": np.full(idx.size, m, dtype=np.int64),
+                                    "idx": idx.astype(np.int64),
+                                    "draws": counts[idx].astype(np.int64)})
+    return count
+
+
+def _poisson_batches(seed: int, pass_no: int, trials: int):
+    """Task function of ``poisson_counts``; needs only numpy and pandas."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import numpy as np
+        import pandas as pd
+
+        for batch in batches:
+            for m in batch["m"].to_numpy():
+                m = int(m)
+                if m <= 0:
+                    continue
+                rng = np.random.default_rng([seed, pass_no, m])
+                counts = rng.poisson(trials / m, size=m)
+                idx = np.flatnonzero(counts)
+                yield pd.DataFrame({"m": np.full(idx.size, m, dtype=np.int64),
+                                    "idx": idx.astype(np.int64),
+                                    "draws": counts[idx].astype(np.int64)})
+    return count
 
 
 def _partitions_for(df: DataFrame) -> int:
@@ -121,25 +156,10 @@ def draw_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int = PO
     Only picked scenarios get a row, so a value of ``m`` yields at most
     ``min(m, trials)`` rows.  Draws sum to ``trials`` for every ``m``.
     """
-    table = trial_table(m_values.sparkSession, seed, pass_no, trials)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = None
-        for batch in batches:
-            for m in batch["m"].to_numpy():
-                m = int(m)
-                if m <= 0:
-                    continue
-                if hashes is None:
-                    hashes = load_trial_hashes(table)
-                counts = np.bincount(hashes % m, minlength=m)
-                idx = np.flatnonzero(counts)
-                yield pd.DataFrame({"m": np.full(idx.size, m, dtype=np.int64),
-                                    "idx": idx.astype(np.int64),
-                                    "draws": counts[idx].astype(np.int64)})
-
+    table = _local_path(trial_table(m_values.sparkSession, seed, pass_no, trials))
     distinct = m_values.select(F.col("m").cast("bigint")).where(F.col("m") > 0).distinct()
-    return distinct.repartition(_partitions_for(m_values), "m").mapInPandas(count, DRAWS_SCHEMA)
+    return (distinct.repartition(_partitions_for(m_values), "m")
+            .mapInPandas(_bincount_batches(table), DRAWS_SCHEMA))
 
 
 def poisson_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int = PORTFOLIO_PASS,
@@ -152,21 +172,9 @@ def poisson_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int =
     recomputed task yields the same draws.  Scenarios drawn zero times get
     no row.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for m in batch["m"].to_numpy():
-                m = int(m)
-                if m <= 0:
-                    continue
-                rng = np.random.default_rng([seed, pass_no, m])
-                counts = rng.poisson(trials / m, size=m)
-                idx = np.flatnonzero(counts)
-                yield pd.DataFrame({"m": np.full(idx.size, m, dtype=np.int64),
-                                    "idx": idx.astype(np.int64),
-                                    "draws": counts[idx].astype(np.int64)})
-
     distinct = m_values.select(F.col("m").cast("bigint")).where(F.col("m") > 0).distinct()
-    return distinct.repartition(_partitions_for(m_values), "m").mapInPandas(count, DRAWS_SCHEMA)
+    return (distinct.repartition(_partitions_for(m_values), "m")
+            .mapInPandas(_poisson_batches(seed, pass_no, trials), DRAWS_SCHEMA))
 
 
 def number_by_date(days: DataFrame, key: str | Sequence[str] = "portfolio_id") -> DataFrame:

@@ -7,6 +7,7 @@ tables) lives under the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,17 +53,20 @@ def local_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Raises when neither is set: a machine-local temporary
-    folder is not safe on a cluster.
+    Read from the session (``spark.checkpoint.dir`` or the context's
+    checkpoint folder).  When neither is set, a session running in local
+    mode gets a fresh temporary folder; on a cluster this raises, since a
+    machine-local folder is not visible to other executors.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; it must name a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; it must name a folder shared by all executors")
+        path = tempfile.mkdtemp(prefix="riskbands-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
