@@ -151,14 +151,15 @@ def draw_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int = PO
 
     ``m_values`` has a column ``m``; duplicates are removed.  Each distinct
     ``m`` is one vectorised ``bincount`` over the trial hashes (see
-    ``trial_table``), spread over a fixed number of tasks so that the work
-    is not coalesced into one.
+    ``trial_table``).  Every ``m`` costs the same, so the distinct values
+    are dealt round-robin over a fixed number of tasks: adaptive execution
+    keeps that count instead of coalescing the tiny input into one task.
     Only picked scenarios get a row, so a value of ``m`` yields at most
     ``min(m, trials)`` rows.  Draws sum to ``trials`` for every ``m``.
     """
     table = _local_path(trial_table(m_values.sparkSession, seed, pass_no, trials))
     distinct = m_values.select(F.col("m").cast("bigint")).where(F.col("m") > 0).distinct()
-    return (distinct.repartition(_partitions_for(m_values), "m")
+    return (distinct.repartition(_partitions_for(m_values))
             .mapInPandas(_bincount_batches(table), DRAWS_SCHEMA))
 
 
@@ -173,7 +174,7 @@ def poisson_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int =
     no row.
     """
     distinct = m_values.select(F.col("m").cast("bigint")).where(F.col("m") > 0).distinct()
-    return (distinct.repartition(_partitions_for(m_values), "m")
+    return (distinct.repartition(_partitions_for(m_values))
             .mapInPandas(_poisson_batches(seed, pass_no, trials), DRAWS_SCHEMA))
 
 
@@ -247,24 +248,41 @@ def attach_draws(scenarios: DataFrame, draws: DataFrame) -> DataFrame:
     return scenarios.join(broadcast_if_small(draws), ["m", "idx"])
 
 
-def band_columns(levels: Column) -> list[Column]:
-    return [(levels.getItem(i) / F.lit(100.0)).alias(name)
-            for i, name in enumerate(("p05", "p50", "p95"))]
-
-
 def weighted_bands(df: DataFrame, keys: Sequence[str], value: str = "bps",
                    frequency: str | None = "draws") -> DataFrame:
     """Exact 5th, 50th and 95th percentiles of ``value`` per group, divided by 100.
 
-    Linear interpolation at position ``p * (N - 1)`` of the ``N`` sorted
-    values, each row counted ``frequency`` times (once when ``frequency``
-    is None).  The aggregate keeps one count per distinct value and
-    combines partially before the shuffle; basis points keep the set of
-    distinct values small.
+    Each row counts ``frequency`` times (once when ``frequency`` is None).
+    With ``N`` values in a group, the level ``p`` sits at position
+    ``pos = p * (N - 1)`` of the sorted values; with ``lo``/``hi`` the values
+    at ranks ``floor(pos)`` and ``ceil(pos)``, the result is ``lo`` when the
+    ranks or the values coincide and ``(ceil - pos) * lo + (pos - floor) * hi``
+    otherwise -- the interpolation of Spark's ``percentile``.
+
+    Counts are first summed per (group, value), so a group never holds more
+    rows than it has distinct values (whole basis points keep that small);
+    a running count over each group's values then locates the ranks.  All
+    steps are hash aggregates and one sorted window, so nothing falls back
+    to per-group object buffers however many groups there are.
     """
-    levels = F.array(*[F.lit(p) for p in BAND_LEVELS])
-    if frequency is None:
-        pct = F.percentile(F.col(value), levels)
-    else:
-        pct = F.percentile(F.col(value), levels, F.col(frequency))
-    return df.groupBy(*keys).agg(pct.alias("_levels")).select(*keys, *band_columns(F.col("_levels")))
+    keys = list(keys)
+    weight = F.col(frequency) if frequency else F.lit(1)
+    counted = df.groupBy(*keys, value).agg(F.sum(weight).alias("_d"))
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cum = (counted.withColumn("_c", F.sum("_d").over(running))
+           .withColumn("_n", F.sum("_d").over(Window.partitionBy(*keys))))
+    picks = []
+    for i, level in enumerate(BAND_LEVELS):
+        pos = (F.col("_n") - 1) * F.lit(level)
+        picks.append(F.min(F.when(F.col("_c") > F.floor(pos), F.col(value))).alias(f"_lo{i}"))
+        picks.append(F.min(F.when(F.col("_c") > F.ceil(pos), F.col(value))).alias(f"_hi{i}"))
+    ranked = cum.groupBy(*keys).agg(F.first("_n").alias("_n"), *picks)
+    bands = []
+    for i, (level, name) in enumerate(zip(BAND_LEVELS, ("p05", "p50", "p95"))):
+        pos = (F.col("_n") - 1) * F.lit(level)
+        lo_v, hi_v = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
+        same = (F.ceil(pos) == F.floor(pos)) | (lo_v == hi_v)
+        mixed = (F.ceil(pos) - pos) * lo_v + (pos - F.floor(pos)) * hi_v
+        bands.append((F.when(same, lo_v).otherwise(mixed) / F.lit(100.0)).alias(name))
+    return ranked.select(*keys, *bands)

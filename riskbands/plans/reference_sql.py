@@ -84,7 +84,8 @@ def _weighted_bands(src: str, keys: list[str], value: str, weight: str | None, n
     """CTEs ending in ``name``: exact interpolated p05/p50/p95 of ``value`` per key, / 100.
 
     The interpolation is the one Spark's ``percentile`` uses: position
-    ``p * (N - 1)``, ``(ceil - pos) * lower + (pos - floor) * upper``.
+    ``p * (N - 1)``, ``(ceil - pos) * lower + (pos - floor) * upper``, or the
+    lower value itself when the two ranks or values coincide.
     """
     k = ", ".join(keys)
     d = weight if weight else "1"
@@ -105,7 +106,7 @@ def _weighted_bands(src: str, keys: list[str], value: str, weight: str | None, n
   GROUP BY ALL),
 {name}_i AS (
   SELECT {k}, q,
-    CASE WHEN ceil(pos) = floor(pos) THEN lo_v::DOUBLE
+    CASE WHEN ceil(pos) = floor(pos) OR lo_v = hi_v THEN lo_v::DOUBLE
          ELSE (ceil(pos) - pos) * lo_v + (pos - floor(pos)) * hi_v END AS val
   FROM {name}_v),
 {name} AS (

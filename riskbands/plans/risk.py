@@ -106,11 +106,9 @@ def historical_bands(returns: DataFrame, weights: DataFrame) -> DataFrame:
 def historical_symbol_bands(returns: DataFrame) -> DataFrame:
     """``symbol, days, p05, p50, p95`` of each symbol alone, each date once."""
     days = symbol_days(returns).withColumn("bps", to_basis_points("pct_sum"))
-    levels = F.array(*[F.lit(p) for p in (0.05, 0.5, 0.95)])
-    return (days.groupBy("symbol")
-            .agg(F.count("*").alias("days"), F.percentile("bps", levels).alias("_levels"))
-            .select("symbol", "days", *[(F.col("_levels").getItem(i) / F.lit(100.0)).alias(c)
-                                         for i, c in enumerate(("p05", "p50", "p95"))]))
+    bands = weighted_bands(days, ["symbol"], frequency=None)
+    counts = days.groupBy("symbol").agg(F.count("*").alias("days"))
+    return counts.join(bands, "symbol").select("symbol", "days", "p05", "p50", "p95")
 
 
 def symbol_universe_risk(returns: DataFrame, seed: int = DEFAULT_SEED,
