@@ -18,13 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbands.operators import allocation, quotes, scenarios
-from riskbands.operators.resample import (
-    DEFAULT_SEED,
-    DEFAULT_TRIALS,
-    PORTFOLIO_PASS,
-    poisson_counts,
-    symbol_offsets,
-)
+from riskbands.functions.scalars import to_basis_points as bps_of
+from riskbands.operators.resample import DEFAULT_TRIALS, poisson_counts
 from riskbands.plans import risk
 from riskbands.session import new_work_dir
 from riskbands.sources.portfolios import holdings_table as parse_holdings
@@ -121,7 +116,7 @@ def to_basis_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each return row rounded up to whole basis points."""
     rows = returns_rows(spark, tables_dir)
     return rows.select("path", "line_no", "symbol", "date", "pct_change",
-                       risk.to_basis_points("pct_change").alias("bps"))
+                       bps_of("pct_change").alias("bps"))
 
 
 # -- allocation -------------------------------------------------------------
