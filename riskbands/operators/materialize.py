@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,21 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     execution splits skewed keys.
     """
     return F.broadcast(df) if df.count() <= row_limit else df
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner",
+                row_limit: int = BROADCAST_ROW_LIMIT, salts: int = 64) -> DataFrame:
+    """Join ``df`` to a table with few rows per key, whatever the skew of ``df``'s keys.
+
+    Up to ``row_limit`` rows the lookup is broadcast.  Beyond it every
+    lookup row is copied under ``salts`` salt numbers and each row of ``df``
+    looks in the copy that its own hash picks, so the rows of one hot key
+    spread over that many tasks.  ``how`` is ``inner`` or ``left``; rows of
+    ``df`` keep their columns, the lookup adds its own.
+    """
+    on = list(on)
+    if lookup.count() <= row_limit:
+        return df.join(F.broadcast(lookup), on, how)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
