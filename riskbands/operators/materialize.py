@@ -41,7 +41,8 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     Up to ``row_limit`` rows the lookup is broadcast.  Beyond it every
     lookup row is copied under ``salts`` salt numbers and each row of ``df``
     looks in the copy that its own hash picks, so the rows of one hot key
-    spread over that many tasks.  ``how`` is ``inner`` or ``left``; rows of
+    spread over that many tasks; keys that are known to be even need one
+    salt only.  ``how`` is ``inner`` or ``left``; rows of
     ``df`` keep their columns, the lookup adds its own.
     """
     on = list(on)
