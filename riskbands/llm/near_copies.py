@@ -109,7 +109,7 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, n_shingles, node, bands, sketch`` of every row; node and the rest are null without words."""
+    """``doc_id, tag, n_shingles, node, bands, sketch`` of every row; node and the rest are null without words."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(shingle_words)
         for batch in batches:
@@ -124,10 +124,11 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                         rows.append((0, None, None, None))
                 out = pd.DataFrame(rows, columns=["n_shingles", "node", "bands", "sketch"]).astype({"node": "Int64"})
                 out.insert(0, "doc_id", part["doc_id"].array)
+                out.insert(1, "tag", part["tag"].array)
                 yield out
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sketch, "doc_id long, n_shingles long, node long, bands array<long>, sketch array<long>")
+    return docs.select("doc_id", F.xxhash64("text").alias("tag"), "text").mapInPandas(
+        sketch, "doc_id long, tag long, n_shingles long, node long, bands array<long>, sketch array<long>")
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -183,7 +184,7 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_wor
         .select("a", "b", "n_a", "n_b"))
     needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = materialize(sketches.join(needed, "node").select("doc_id", "node").distinct())
-    texts = lookup_join(docs.select("doc_id", "text"), ids.select("doc_id").distinct(), ["doc_id"])
+    texts = lookup_join(docs.select("doc_id", "text"), ids.select("doc_id").distinct(), ["doc_id"], salts=1)
     sets = materialize(shingle_sets(texts, shingle_words).join(ids.select("node").distinct(), "node", "left_semi")
                        .dropDuplicates(["node"]))
     both = (near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -224,7 +225,7 @@ def link_groups(docs: DataFrame, sketches: DataFrame, shingle_words: int, percen
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` of every row of ``docs``.
+    """``doc_id, tag, n_shingles, component_id, kept`` of every row of ``docs``; ``tag`` is a hash of its text.
 
     ``component_id`` is the smallest id in the row's group, and the row with
     that id is kept.  Rows without words, or without an id, are linked with
@@ -234,17 +235,27 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     sketches = materialize(sketch_documents(docs, shingle_words))
     linked = sketches.where(F.col("node").isNotNull() & F.col("doc_id").isNotNull())
     groups = link_groups(docs, linked, shingle_words, percent)
-    members = materialize(lookup_join(sketches.select("doc_id", "n_shingles", "node"), groups, ["node"], "left")
-                          .select("doc_id", "n_shingles", F.coalesce("group", "node").alias("group")))
+    members = materialize(lookup_join(sketches.select("doc_id", "tag", "n_shingles", "node"), groups, ["node"], "left")
+                          .select("doc_id", "tag", "n_shingles", F.coalesce("group", "node").alias("group")))
     heads = materialize(members.where(F.col("group").isNotNull()).groupBy("group")
                         .agg(F.min("doc_id").alias("head"), F.count("doc_id").alias("n")).where("n > 1").drop("n"))
     own = (F.col("group").isNull() | F.col("doc_id").isNull())
     found = lookup_join(members, heads, ["group"], "left").withColumn(
         "component_id", F.when(own, F.col("doc_id")).otherwise(F.coalesce("head", "doc_id")))
-    return found.select("doc_id", "n_shingles", "component_id",
+    return found.select("doc_id", "tag", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies; all columns stay."""
+    gone = materialize(group_near_copies(docs, shingle_words, percent).where(~F.col("kept"))
+                       .select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).distinct().withColumn("_gone", F.lit(True)))
+    marked = lookup_join(docs.withColumn("_id", F.col("doc_id")).withColumn("_tag", F.xxhash64("text")), gone,
+                         ["_id", "_tag"], "left", salts=1)
+    return marked.where(F.col("_gone").isNull()).select(*docs.columns)
+
+
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near copies of each row of ``documents``, by shingles of two words."""
-    return group_near_copies(read_table(spark, tables_dir, "documents"), shingle_words=2)
+    groups = group_near_copies(read_table(spark, tables_dir, "documents"), shingle_words=2)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")

@@ -167,9 +167,10 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang"
     """Add ``base_failed``, ``failed_rules`` and ``kept`` to measured documents."""
     ready = measured.withColumn("_stratum", F.coalesce(F.col(stratum), F.lit("")))
     joined = lookup_join(ready, materialize(cutoffs.withColumnRenamed("stratum", "_stratum")), ["_stratum"], "left")
-    failed = F.array_compact(F.array(*[F.when(_step(r) > F.col(f"max_{r}"), F.lit(r)) for r in RULES]))
+    failed = F.array_compact(F.array(F.when(base_failed(), F.lit("base")),
+                                     *[F.when(_step(r) > F.col(f"max_{r}"), F.lit(r)) for r in RULES]))
     return (joined.withColumn("base_failed", base_failed()).withColumn("failed_rules", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
+            .withColumn("kept", F.size("failed_rules") == 0)  # one condition over both sides keeps filters above the join
             .drop("_stratum", *[f"max_{r}" for r in RULES]))
 
 

@@ -30,7 +30,6 @@ from riskbands.tables import read_table
 
 MAX_REPEATS = 3
 WEIGHT_CYCLE = (1, 2, 3)
-ORDER = ["rank", "doc_id", "tag"]
 
 
 def cycled_weights(sources: list[str | None], cycle: tuple[int, ...] = WEIGHT_CYCLE) -> dict[str | None, float]:
@@ -74,7 +73,7 @@ def pareto_rank(chance: Column, priority: Column, *key: Column | str) -> Column:
 def _targets(sized: DataFrame, weights: Mapping[str | None, float] | None, max_repeats: int) -> tuple[DataFrame, int]:
     """A row per source: its size, target, whole copies, and words left to sample; and the number of rows."""
     spark = sized.sparkSession
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    totals = sized.groupBy("_source").agg(F.sum("_size").alias("size"), F.count("*").alias("n")).select("_source.source", "size", "n").collect()
     sizes = {r["source"]: r["size"] for r in totals}
     targets = share_targets(sizes, weights or cycled_weights(list(sizes)), max_repeats)
     rows = []
@@ -85,56 +84,36 @@ def _targets(sized: DataFrame, weights: Mapping[str | None, float] | None, max_r
     return table.withColumn("_source", F.struct("source")).drop("source"), sum(r["n"] for r in totals)
 
 
-def _last_places(left: DataFrame, cuts: DataFrame, targets: DataFrame) -> DataFrame:
-    """``_source, fill``: documents that use up the words still missing after the sample's cut.
+def measure_sizes(docs: DataFrame, priority: str | None = None) -> DataFrame:
+    """Add what the draw needs to know of each document: words, a hash of the text, priority, source as a join key."""
+    return (docs.withColumn("_size", count_words(F.col("text"))).withColumn("_tag", F.xxhash64("text"))
+            .withColumn("_priority", F.coalesce(F.col(priority).cast("double"), F.lit(1.0)) if priority else F.lit(1.0))
+            .withColumn("_source", F.struct("source")))
 
-    The longest that fits is taken, twice if possible, and then the one
-    that comes nearest, if that is nearer than taking none.
-    """
-    spark = left.sparkSession
-    state = (cuts.join(targets, "_source")
-             .select("_source.source", (F.col("rest") - F.col("filled")).alias("missing")).collect())
-    missing, picked = {r["source"]: r["missing"] for r in state}, {r["source"]: [] for r in state}
-    schema = "source string, missing double, picked array<struct<rank: double, doc_id: bigint, tag: bigint>>"
-    for nearest in (False, False, True):
-        need = spark.createDataFrame([(s, missing[s], picked[s]) for s in missing], schema)
-        pool = (lookup_join(left.drop("source"), need.select(F.struct("source").alias("_source"), "source", "missing", "picked"), ["_source"])
-                .where(~F.array_contains("picked", F.struct(*ORDER))))
-        gap = F.abs(F.col("missing") - F.col("size"))
-        fits = gap < F.col("missing") if nearest else F.col("size") <= F.col("missing")
-        best = pool.where(fits).groupBy("source").agg(F.min(F.struct(gap.alias("gap"), "size", *ORDER)).alias("b")).select("source", "b.*")
-        for r in best.collect():
-            missing[r["source"]] -= r["size"]
-            picked[r["source"]].append((r["rank"], r["doc_id"], r["tag"]))
-    return (spark.createDataFrame([(s, missing[s], picked[s]) for s in missing], schema)
-            .select(F.struct("source").alias("_source"), F.col("picked").alias("fill")))
-
-
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
-                max_repeats: int = MAX_REPEATS, priority: str | None = None) -> DataFrame:
-    """How often the mix takes each document, from 0 to ``max_repeats`` times.
-
-    ``docs`` has ``doc_id``, ``source`` and ``text``; the result has one row
-    per row of it: ``doc_id, source, tag, size, source_size, target, times``
-    with ``size`` in words and ``tag`` a hash of the text.  Null is a source
-    of its own.  Documents without words are taken with the whole copies of
-    their source only.  Rows that repeat id and text are drawn as separate
-    documents with equal ranks.  ``weights`` are by source (default: 1, 2, 3
-    in turn); sources left out get nothing.  The list of sources goes
-    through the driver; it is the mix's own recipe and not a table of data.
+
+def _order(rank: Column | str = "rank") -> Column:
+    rank = F.col(rank) if isinstance(rank, str) else rank
+    return F.struct(rank.alias("rank"), F.col("doc_id").alias("doc_id"), F.col("_tag").alias("tag"))
+
+
+def plan_mix(sized: DataFrame, weights: Mapping[str | None, float] | None = None,
+             max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """A row per source that settles which documents the mix takes.
+
+    ``sized`` comes from ``measure_sizes`` and is read several times.  The
+    row has the source's size and target, the whole copies of each document,
+    the last place in the order of ranks that the sample takes (``cut``), and
+    the documents that fill it up (``fill``).  The list of sources goes through
+    the driver; it is the mix's recipe and not a table of data.
     """
-    extra = [F.coalesce(F.col(priority).cast("double"), F.lit(1.0)).alias("priority")] if priority else []
-    sized = materialize(docs.select("doc_id", "source", F.xxhash64("text").alias("tag"),
-                                    count_words(F.col("text")).alias("size"), *extra))
     targets, n = _targets(sized, weights, max_repeats)
     bins = max(64, math.isqrt(n))
-    chance = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.try_divide("rest", "source_size")))
-    ranked = materialize(
-        lookup_join(sized.withColumn("_source", F.struct("source")), targets, ["_source"])
-        .withColumn("rank", pareto_rank(chance, F.col("priority") if priority else F.lit(1.0), "doc_id", "tag"))
-        .withColumn("bin", F.least(F.floor(F.col("rank") * bins), F.lit(bins - 1)).cast("int")))
+    sampled = materialize(
+        lookup_join(sized.where(F.col("_size") > 0).select("doc_id", "_tag", "_size", "_priority", "_source"), targets, ["_source"])
+        .where(F.col("rest") > 0).withColumn("order", _order(_rank()))
+        .withColumn("bin", F.least(F.floor(F.col("order.rank") * bins), F.lit(bins - 1)).cast("int"))
+        .select("_source", "rest", "bin", "order", F.col("_size").alias("size")))
 
-    sampled = ranked.where((F.col("size") > 0) & (F.col("rest") > 0))
     sums = sampled.groupBy("_source", "bin").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
     before = F.coalesce(F.sum("words").over(
         Window.partitionBy("_source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -142,28 +121,75 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
                         .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest")))
                         .select("_source", F.col("bin").alias("edge"), "before"))
 
-    in_bin = Window.partitionBy("_source", "bin").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    in_bin = Window.partitionBy("_source", "bin").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     at_edge = (lookup_join(sampled, edges, ["_source"]).where(F.col("bin") == F.col("edge"))
                .withColumn("words", F.col("before") + F.sum("size").over(in_bin)))
+    fits = F.col("words") <= F.col("rest")
+    # without a document of this bin the cut lies at the bin's lower end
+    start = F.struct((F.first("edge") / bins).alias("rank"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("tag"))
     cuts = materialize(at_edge.groupBy("_source").agg(
-        F.max(F.when(F.col("words") <= F.col("rest"), F.struct(*ORDER))).alias("last"),
-        F.max(F.when(F.col("words") <= F.col("rest"), F.col("words"))).alias("words"),
-        F.first("edge").alias("edge"), F.first("before").alias("before"))
-        .select("_source", "edge", "last", F.coalesce("words", "before").alias("filled")))
+        F.coalesce(F.max(F.when(fits, F.col("order"))), start).alias("cut"),
+        (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("words"))), F.first("before"))).alias("missing")))
+
+    left = lookup_join(sampled, cuts.drop("missing"), ["_source"]).where(F.col("order") > F.col("cut"))
+    return materialize(targets.join(cuts.drop("missing"), "_source", "left")
+                       .join(_last_places(left.select("_source", "order", "size"), cuts), "_source", "left"))
+
+
+def _rank() -> Column:
+    chance = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.try_divide("rest", "source_size")))
+    return pareto_rank(chance, F.col("_priority"), "doc_id", "_tag")
+
 
-    with_cut = lookup_join(ranked, cuts, ["_source"], "left")
-    inside = (F.col("edge").isNull() | (F.col("bin") < F.col("edge"))
-              | ((F.col("bin") == F.col("edge")) & (F.struct(*ORDER) <= F.col("last"))))
-    taken = with_cut.withColumn("chosen", (F.col("size") > 0) & (F.col("rest") > 0) & F.coalesce(inside, F.lit(False)))
+def _last_places(left: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``_source, fill``: documents that use up the words still missing after the sample's cut.
 
-    fills = _last_places(taken.where(~F.col("chosen") & F.col("edge").isNotNull() & (F.col("size") > 0)), cuts, targets)
-    filled = lookup_join(taken, fills, ["_source"], "left")
-    is_fill = ~F.col("chosen") & F.coalesce(F.array_contains("fill", F.struct(*ORDER)), F.lit(False))
-    return filled.select("doc_id", "source", "tag", "size", "source_size", "target",
-                         (F.col("copies") + (F.col("chosen") | is_fill).cast("int")).alias("times"))
+    The longest that fits is taken, twice if possible, and then the one
+    that comes nearest, if that is nearer than taking none.
+    """
+    spark = left.sparkSession
+    state = cuts.select("_source.source", "missing").collect()
+    missing, picked = {r["source"]: r["missing"] for r in state}, {r["source"]: [] for r in state}
+    schema = "_source struct<source: string>, missing double, fill array<struct<rank: double, doc_id: bigint, tag: bigint>>"
+    table = lambda: spark.createDataFrame([((s,), missing[s], picked[s]) for s in missing], schema)
+    for nearest in (False, False, True):
+        pool = lookup_join(left, table(), ["_source"]).where(~F.array_contains("fill", F.col("order")))
+        gap = F.abs(F.col("missing") - F.col("size"))
+        fits = gap < F.col("missing") if nearest else F.col("size") <= F.col("missing")
+        best = pool.where(fits).groupBy("_source").agg(F.min(F.struct(gap.alias("gap"), "size", "order")).alias("b"))
+        for r in best.select("_source.source", "b.size", "b.order.*").collect():
+            missing[r["source"]] -= r["size"]
+            picked[r["source"]].append((r["rank"], r["doc_id"], r["tag"]))
+    return table().drop("missing")
+
+
+def apply_mix(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``times``, how often the mix takes each document, to measured documents."""
+    joined = lookup_join(sized, plan, ["_source"])
+    sampled = (F.col("_size") > 0) & (F.col("rest") > 0) & (
+        (_order(_rank()) <= F.col("cut")) | F.array_contains("fill", _order(_rank())))
+    return joined.withColumn("times", F.col("copies") + F.coalesce(sampled, F.lit(False)).cast("int"))
+
+
+def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
+                  max_repeats: int = MAX_REPEATS, priority: str | None = None) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as drawn, with its own columns.
+
+    ``docs`` has ``doc_id``, ``source`` and ``text``.  Null is a source of
+    its own.  Documents without words are taken with the whole copies of
+    their source only.  Rows that repeat id and text are drawn alike.
+    ``weights`` are by source (default: 1, 2, 3 in turn); sources left out
+    get nothing.  Texts are neither shuffled nor stored: each row's draw
+    follows from its own hash and its source's row of the plan.
+    """
+    sized = measure_sizes(docs, priority)
+    narrow = materialize(sized.select("doc_id", "_tag", "_size", "_priority", "_source"))
+    drawn = apply_mix(sized, plan_mix(narrow, weights, max_repeats))
+    return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select(*docs.columns)
 
 
 def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 in turn takes of each row of ``documents``."""
-    mix = mix_sources(read_table(spark, tables_dir, "documents"))
-    return mix.select("doc_id", "source", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
+    sized = materialize(measure_sizes(read_table(spark, tables_dir, "documents")).drop("text", "lang", "n_chars"))
+    return apply_mix(sized, plan_mix(sized)).select(
+        "doc_id", "source", F.col("_size").alias("size"), "source_size", "target", (F.col("times") * F.col("_size")).alias("taken"))
