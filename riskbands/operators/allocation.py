@@ -52,6 +52,33 @@ def gain_symbols(bands: DataFrame) -> DataFrame:
     return bands.where(F.col("p50") > 0).select("portfolio_id", "symbol", "p50")
 
 
+def with_medians(bands: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Add each holding's median ``p50``; a holding without a band fails the job, naming it."""
+    joined = holdings.join(bands.select("portfolio_id", "symbol", "p50"), ["portfolio_id", "symbol"], "left")
+    missing = F.raise_error(F.concat(F.lit("holding "), F.col("symbol"), F.lit(" of portfolio "),
+                                     F.col("portfolio_id").cast("string"), F.lit(" has no band")))
+    return joined.withColumn("p50", F.coalesce("p50", missing.cast("double")))
+
+
+def rebalance_lots(bands: DataFrame, weights: DataFrame) -> DataFrame:
+    """Halve losers once and share the freed money equally among gainers, from any weights.
+
+    ``weights`` has ``portfolio_id, symbol, total, weight``.  A loser keeps
+    half its weight; the halves freed in a fund go to its gainers in equal
+    parts, or earn nothing if there is none.
+
+    Columns: portfolio_id, symbol, total, is_loss, weight, amount, n.
+    """
+    fund = Window.partitionBy("portfolio_id")
+    loses = F.col("p50") <= 0
+    freed = F.coalesce(F.sum(F.when(loses, F.col("weight") / 2)).over(fund), F.lit(0.0))
+    gainers = F.count_if(~loses).over(fund)
+    return (with_medians(bands, weights).withColumn("_share", F.try_divide(freed, gainers)).withColumn("n", F.count("*").over(fund))
+            .withColumn("weight", F.when(loses, F.col("weight") / 2).otherwise(F.col("weight") + F.col("_share")))
+            .select("portfolio_id", "symbol", "total", loses.alias("is_loss"), "weight",
+                    (F.col("weight") * F.col("total")).alias("amount"), "n"))
+
+
 def rebalance(bands: DataFrame, holdings: DataFrame) -> DataFrame:
     """Halve losers once and share the freed money equally among gainers.
 
@@ -62,7 +89,7 @@ def rebalance(bands: DataFrame, holdings: DataFrame) -> DataFrame:
 
     Columns: portfolio_id, symbol, is_loss, weight, amount.
     """
-    joined = holdings.join(bands.select("portfolio_id", "symbol", "p50"), ["portfolio_id", "symbol"])
+    joined = with_medians(bands, holdings)
     losers = F.count_if(F.col("p50") <= 0).over(Window.partitionBy("portfolio_id"))
     n = F.col("n")
     lose_weight = F.lit(1.0) / (F.lit(2) * n)
@@ -75,21 +102,15 @@ def rebalance(bands: DataFrame, holdings: DataFrame) -> DataFrame:
 
 
 def combine_allocations(bands: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Union of reduced loser and increased gainer allocations.
+    """Reduced loser and increased gainer allocations as one table, from one pass over the bands.
 
     Losers get ``amount = total / (2n)``, gainers
     ``amount = total * (1 - L/(2n)) / (n - L)``, and each row's
     ``weight = amount / total``.
     """
-    losers_per_fund = (loss_symbols(bands).groupBy("portfolio_id").agg(F.count("*").alias("L")))
-    base = (holdings.join(losers_per_fund, "portfolio_id", "left")
-            .withColumn("L", F.coalesce(F.col("L"), F.lit(0))))
+    losers = F.count_if(F.col("p50") <= 0).over(Window.partitionBy("portfolio_id"))
     n, total = F.col("n"), F.col("total")
-    loser_rows = (base.join(loss_symbols(bands).select("portfolio_id", "symbol"), ["portfolio_id", "symbol"])
-                  .withColumn("amount", total / (F.lit(2) * n)))
-    gainer_rows = (base.join(gain_symbols(bands).select("portfolio_id", "symbol"), ["portfolio_id", "symbol"])
-                   .withColumn("amount", F.try_divide(total * (F.lit(1.0) - F.col("L") / (F.lit(2) * n)),
-                                                      n - F.col("L"))))
-    out = loser_rows.unionByName(gainer_rows)
-    return out.select("portfolio_id", "symbol", "amount",
-                      F.try_divide(F.col("amount"), total).alias("weight"))
+    amount = F.when(F.col("p50") <= 0, total / (F.lit(2) * n)).otherwise(
+        F.try_divide(total * (F.lit(1.0) - F.col("L") / (F.lit(2) * n)), n - F.col("L")))
+    return (with_medians(bands, holdings).withColumn("L", losers).withColumn("amount", amount)
+            .select("portfolio_id", "symbol", "amount", F.try_divide(F.col("amount"), total).alias("weight")))

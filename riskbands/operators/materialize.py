@@ -24,21 +24,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``row_limit`` rows.
-
-    ``df`` should be materialised, so the count is a cheap scan.  Beyond
-    the limit the join falls back to a shuffle join, where adaptive
-    execution splits skewed keys.
-    """
-    return F.broadcast(df) if df.count() <= row_limit else df
-
-
 def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner",
-                row_limit: int = BROADCAST_ROW_LIMIT, salts: int = 64) -> DataFrame:
+                row_limit: int | None = None, salts: int = 64) -> DataFrame:
     """Join ``df`` to a table with few rows per key, whatever the skew of ``df``'s keys.
 
-    Up to ``row_limit`` rows the lookup is broadcast.  Beyond it every
+    Up to ``row_limit`` rows (BROADCAST_ROW_LIMIT by default) the lookup is broadcast.  Beyond it every
     lookup row is copied under ``salts`` salt numbers and each row of ``df``
     looks in the copy that its own hash picks, so the rows of one hot key
     spread over that many tasks; keys that are known to be even need one
@@ -46,7 +36,7 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     ``df`` keep their columns, the lookup adds its own.
     """
     on = list(on)
-    if lookup.count() <= row_limit:
+    if lookup.count() <= (BROADCAST_ROW_LIMIT if row_limit is None else row_limit):
         return df.join(F.broadcast(lookup), on, how)
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -5,10 +5,10 @@ A resampling pass draws ``trials`` scenarios with replacement from the
 number ``h mod m``, where ``h`` is the first 15 hexadecimal digits of the
 MD5 of the text ``"<seed>:<pass>:<t>"`` read as an integer.  The draw
 counts therefore depend only on (seed, pass, trials, m): they are computed
-once per distinct ``m`` and shared by every portfolio with that many
-scenarios, instead of drawing a million trials per portfolio.  A
-portfolio's trials then reach its scenarios through an equi-join on
-``(m, idx)``, and percentiles use the draw count as a frequency, so no
+once per distinct ``m``, as one array of ``m`` counts, and shared by every
+portfolio with that many scenarios, instead of drawing a million trials per
+portfolio.  A holding takes its slice of the array, a portfolio's days join
+on ``(m, idx)``, and percentiles use the draw count as a frequency, so no
 table ever holds one row per trial.
 """
 
@@ -23,19 +23,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskbands.operators.materialize import broadcast_if_small, materialize
+from riskbands.functions.scalars import to_basis_points
+from riskbands.operators.materialize import lookup_join, materialize
 from riskbands.operators.scenarios import spread_by_fund
 from riskbands.session import shared_dir
 
 # Percentile levels of the one-day band: downside, median, upside.
 BAND_LEVELS = (0.05, 0.5, 0.95)
+BAND_NAMES = ("p05", "p50", "p95")
 
 DEFAULT_TRIALS = 1_000_000
 DEFAULT_SEED = 42
 SYMBOL_PASS = 1
 PORTFOLIO_PASS = 2
 
-DRAWS_SCHEMA = "m bigint, idx bigint, draws bigint"
+DRAWS_SCHEMA = "m bigint, counts array<bigint>"
+# Trial hashes counted at once in a task, 8 bytes each.
+HASH_BLOCK = 4_000_000
+
 
 def trial_hash_column(seed: int, pass_no: int, trial: Column | str) -> Column:
     """``h`` of a trial number: the first 15 hex digits of MD5("<seed>:<pass>:<t>")."""
@@ -88,54 +93,30 @@ def _local_path(path: str) -> str:
     return path
 
 
-def load_trial_hashes(path: str) -> np.ndarray:
-    """Trial hashes of a committed trial table, as an int64 array."""
-    import pyarrow.parquet as pq
-
-    return pq.read_table(_local_path(path), columns=["h"]).column("h").to_numpy()
-
-
 def _bincount_batches(path: str):
-    """Task function of ``draw_counts``; self-contained so workers need only numpy,
-    pandas and pyarrow."""
+    """Task function of ``draw_counts``: counts the trial hashes block by block for all its ``m``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-        import pandas as pd
-        import pyarrow.parquet as pq
+        import pyarrow.dataset as ds
 
-        hashes = None
         for batch in batches:
-            for m in batch["m"].to_numpy():
-                m = int(m)
-                if m <= 0:
-                    continue
-                if hashes is None:
-                    hashes = pq.read_table(path, columns=["h"]).column("h").to_numpy()
-                counts = np.bincount(hashes % m, minlength=m)
-                idx = np.flatnonzero(counts)
-                yield pd.DataFrame({"m": np.full(idx.size, m, dtype=np.int64),
-                                    "idx": idx.astype(np.int64),
-                                    "draws": counts[idx].astype(np.int64)})
+            counts = {int(m): np.zeros(int(m), dtype=np.int64) for m in batch["m"]}
+            if counts:
+                for block in ds.dataset(path, format="parquet").to_batches(columns=["h"], batch_size=HASH_BLOCK):
+                    hashes = block.column("h").to_numpy()
+                    for m, found in counts.items():
+                        found += np.bincount(hashes % m, minlength=m)
+            for m, found in counts.items():
+                yield pd.DataFrame({"m": [m], "counts": [found]})
     return count
 
 
 def _poisson_batches(seed: int, pass_no: int, trials: int):
-    """Task function of ``poisson_counts``; needs only numpy and pandas."""
+    """Task function of ``poisson_counts``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
-        import pandas as pd
-
         for batch in batches:
-            for m in batch["m"].to_numpy():
-                m = int(m)
-                if m <= 0:
-                    continue
-                rng = np.random.default_rng([seed, pass_no, m])
-                counts = rng.poisson(trials / m, size=m)
-                idx = np.flatnonzero(counts)
-                yield pd.DataFrame({"m": np.full(idx.size, m, dtype=np.int64),
-                                    "idx": idx.astype(np.int64),
-                                    "draws": counts[idx].astype(np.int64)})
+            for m in map(int, batch["m"]):
+                counts = np.random.default_rng([seed, pass_no, m]).poisson(trials / m, size=m)
+                yield pd.DataFrame({"m": [m], "counts": [counts]})
     return count
 
 
@@ -147,15 +128,14 @@ def _partitions_for(df: DataFrame) -> int:
 
 def draw_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int = PORTFOLIO_PASS,
                 trials: int = DEFAULT_TRIALS) -> DataFrame:
-    """``m, idx, draws``: how many of the trials pick scenario ``idx`` of ``m``.
+    """``m, counts``: how many of the trials pick each of the ``m`` scenarios, in order.
 
     ``m_values`` has a column ``m``; duplicates are removed.  Each distinct
     ``m`` is one vectorised ``bincount`` over the trial hashes (see
     ``trial_table``).  Every ``m`` costs the same, so the distinct values
     are dealt round-robin over a fixed number of tasks: adaptive execution
     keeps that count instead of coalescing the tiny input into one task.
-    Only picked scenarios get a row, so a value of ``m`` yields at most
-    ``min(m, trials)`` rows.  Draws sum to ``trials`` for every ``m``.
+    Counts sum to ``trials`` for every ``m``.
     """
     table = _local_path(trial_table(m_values.sparkSession, seed, pass_no, trials))
     distinct = m_values.select(F.col("m").cast("bigint")).where(F.col("m") > 0).distinct()
@@ -165,13 +145,12 @@ def draw_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int = PO
 
 def poisson_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int = PORTFOLIO_PASS,
                    trials: int = DEFAULT_TRIALS) -> DataFrame:
-    """``m, idx, draws`` with each scenario drawn an independent Poisson number of times.
+    """``m, counts`` with each scenario drawn an independent Poisson number of times.
 
     The mean is ``trials / m``, so the total is only near ``trials``, as in
     sampling rows with replacement at rate ``trials / m``.  The counts of
     each ``m`` come from a generator seeded by (seed, pass, m), so a
-    recomputed task yields the same draws.  Scenarios drawn zero times get
-    no row.
+    recomputed task yields the same draws.
     """
     distinct = m_values.select(F.col("m").cast("bigint")).where(F.col("m") > 0).distinct()
     return (distinct.repartition(_partitions_for(m_values))
@@ -201,11 +180,11 @@ def symbol_offsets(days: DataFrame, weights: DataFrame) -> DataFrame:
     holdings only.  A held symbol without any return row fails the job,
     naming it.
 
-    Columns: portfolio_id, symbol, weight, offset, m.
+    Columns: portfolio_id, symbol, weight, cnt, offset, m.
     """
     counts = days.groupBy("symbol").agg(F.count("*").alias("cnt"))
-    held = (spread_by_fund(weights.select("portfolio_id", "symbol", "weight"))
-            .join(broadcast_if_small(materialize(counts)), "symbol", "left"))
+    held = lookup_join(spread_by_fund(weights.select("portfolio_id", "symbol", "weight")),
+                       materialize(counts), ["symbol"], "left", salts=16)
     checked = F.when(F.col("cnt").isNull(), F.raise_error(F.concat(
         F.lit("held symbol "), F.col("symbol"), F.lit(" of portfolio "),
         F.col("portfolio_id").cast("string"), F.lit(" has no return rows")))
@@ -215,44 +194,71 @@ def symbol_offsets(days: DataFrame, weights: DataFrame) -> DataFrame:
     return (held.withColumn("cnt", checked)
             .withColumn("offset", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
             .withColumn("m", F.sum("cnt").over(fund))
-            .select("portfolio_id", "symbol", "weight", "offset", "m"))
-
-
-def idx_as_long(df: DataFrame) -> DataFrame:
-    return df.withColumn("idx", F.col("idx").cast("bigint"))
-
-
-def number_symbol_scenarios(days: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Each fund's (symbol, date) scenarios with their number ``idx`` of ``m``.
-
-    A symbol's dates are numbered once, in a window over that symbol's
-    history; a scenario's number is its holding's offset plus the date's
-    number.  No window ever spans a fund's scenarios.
-
-    Columns: portfolio_id, symbol, date, pct_sum, weight, m, idx.
-    """
-    by_symbol = Window.partitionBy("symbol").orderBy("date")
-    numbered_days = materialize(days.withColumn("k", F.row_number().over(by_symbol) - 1))
-    return (offsets.join(broadcast_if_small(numbered_days), "symbol")
-            .select("portfolio_id", "symbol", "date", "pct_sum", "weight", "m",
-                    (F.col("offset") + F.col("k")).cast("bigint").alias("idx")))
+            .select("portfolio_id", "symbol", "weight", "cnt", "offset", "m"))
 
 
 def attach_draws(scenarios: DataFrame, draws: DataFrame) -> DataFrame:
     """Join each numbered scenario to its draw count; undrawn scenarios drop out.
 
-    ``draws`` should be materialised: it is broadcast when its checked size
+    ``draws`` should be materialised: as one row per scenario it is broadcast when its checked size
     allows, which keeps the scenarios in their funds' partitions for the
     percentiles; otherwise both sides shuffle on ``(m, idx)``.
     """
-    return scenarios.join(broadcast_if_small(draws), ["m", "idx"])
+    rows = materialize(draws.select("m", F.posexplode("counts").alias("idx", "draws")).where("draws > 0")
+                       .withColumn("idx", F.col("idx").cast("bigint")))
+    return lookup_join(scenarios, rows, ["m", "idx"], salts=8)
+
+
+def holding_bands(days: DataFrame, offsets: DataFrame, draws: DataFrame) -> DataFrame:
+    """``portfolio_id, symbol, p05, p50, p95`` of each holding's drawn scenarios.
+
+    A holding's scenarios are its symbol's dates in order, so they are a
+    slice of the fund's draw counts and never leave the holding's row: the
+    symbol's returns come as one array, are weighted and rounded, and sorted
+    with their counts.  Only holdings travel to the counts of their ``m``.
+    A holding of which no scenario was drawn fails the job, naming it.
+    """
+    by_symbol = materialize(days.groupBy("symbol").agg(
+        F.sort_array(F.collect_list(F.struct("date", "pct_sum"))).alias("_days")))
+    drawn = (offsets.join(draws, "m")
+             .select("portfolio_id", "symbol", "weight", F.slice("counts", (F.col("offset") + 1).cast("int"), F.col("cnt").cast("int")).alias("_draws")))
+    values = F.zip_with("_days", "_draws", lambda day, n: F.struct(
+        to_basis_points(day["pct_sum"] * F.col("weight")).alias("v"), n.alias("n")))
+    total = F.aggregate("_draws", F.lit(0).cast("bigint"), lambda s, n: s + n)
+    checked = F.when(total == 0, F.raise_error(F.concat(
+        F.lit("no trial drew a scenario of holding "), F.col("symbol"), F.lit(" of portfolio "),
+        F.col("portfolio_id").cast("string"), F.lit("; use more trials"))).cast("bigint")).otherwise(total)
+    sorted_ = (lookup_join(drawn, by_symbol, ["symbol"], salts=16)
+               .select("portfolio_id", "symbol", checked.alias("_n"), F.sort_array(F.filter(values, lambda x: x["n"] > 0)).alias("_values")))
+    ranks = [f((F.col("_n") - 1) * F.lit(level)) for level in BAND_LEVELS for f in (F.floor, F.ceil)]
+    empty = F.lit(None).cast("bigint")
+    start = F.struct(F.lit(0).cast("bigint").alias("c"), *[empty.alias(f"r{i}") for i in range(len(ranks))])
+
+    def step(acc: Column, x: Column) -> Column:
+        reached = acc["c"] + x["n"]
+        return F.struct(reached.alias("c"), *[
+            F.coalesce(acc[f"r{i}"], F.when(reached > F.col(f"_at{i}"), x["v"])).alias(f"r{i}") for i in range(len(ranks))])
+
+    picked = (sorted_.select("*", *[r.alias(f"_at{i}") for i, r in enumerate(ranks)])
+              .withColumn("_r", F.aggregate("_values", start, step)))
+    return picked.select("portfolio_id", "symbol", *[
+        interpolate(F.col("_n"), level, F.col(f"_r.r{2 * i}"), F.col(f"_r.r{2 * i + 1}")).alias(name)
+        for i, (level, name) in enumerate(zip(BAND_LEVELS, BAND_NAMES))])
+
+
+def interpolate(n: Column, level: float, low: Column, high: Column) -> Column:
+    """Percentile ``level`` of ``n`` values, in percent, from the values in basis points at the ranks around it."""
+    pos, low, high = (n - 1) * F.lit(level), low.cast("double"), high.cast("double")
+    mixed = (F.ceil(pos) - pos) * low + (pos - F.floor(pos)) * high
+    return F.when((F.ceil(pos) == F.floor(pos)) | (low == high), low).otherwise(mixed) / F.lit(100.0)
 
 
 def weighted_bands(df: DataFrame, keys: Sequence[str], value: str = "bps",
-                   frequency: str | None = "draws") -> DataFrame:
+                   frequency: str | None = "draws", count: str | None = None) -> DataFrame:
     """Exact 5th, 50th and 95th percentiles of ``value`` per group, divided by 100.
 
-    Each row counts ``frequency`` times (once when ``frequency`` is None).
+    Each row counts ``frequency`` times (once when ``frequency`` is None);
+    ``count`` names an output column for the number of values.
     With ``N`` values in a group, the level ``p`` sits at position
     ``pos = p * (N - 1)`` of the sorted values; with ``lo``/``hi`` the values
     at ranks ``floor(pos)`` and ``ceil(pos)``, the result is ``lo`` when the
@@ -278,11 +284,6 @@ def weighted_bands(df: DataFrame, keys: Sequence[str], value: str = "bps",
         picks.append(F.min(F.when(F.col("_c") > F.floor(pos), F.col(value))).alias(f"_lo{i}"))
         picks.append(F.min(F.when(F.col("_c") > F.ceil(pos), F.col(value))).alias(f"_hi{i}"))
     ranked = cum.groupBy(*keys).agg(F.first("_n").alias("_n"), *picks)
-    bands = []
-    for i, (level, name) in enumerate(zip(BAND_LEVELS, ("p05", "p50", "p95"))):
-        pos = (F.col("_n") - 1) * F.lit(level)
-        lo_v, hi_v = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
-        same = (F.ceil(pos) == F.floor(pos)) | (lo_v == hi_v)
-        mixed = (F.ceil(pos) - pos) * lo_v + (pos - F.floor(pos)) * hi_v
-        bands.append((F.when(same, lo_v).otherwise(mixed) / F.lit(100.0)).alias(name))
-    return ranked.select(*keys, *bands)
+    bands = [interpolate(F.col("_n"), level, F.col(f"_lo{i}"), F.col(f"_hi{i}")).alias(name)
+             for i, (level, name) in enumerate(zip(BAND_LEVELS, BAND_NAMES))]
+    return ranked.select(*keys, *([F.col("_n").alias(count)] if count else []), *bands)

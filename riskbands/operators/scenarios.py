@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbands.functions.scalars import to_basis_points
-from riskbands.operators.materialize import broadcast_if_small, materialize
+from riskbands.operators.materialize import lookup_join, materialize
 
 
 def fund_partitions(df: DataFrame) -> int:
@@ -54,9 +54,10 @@ def with_history(holdings: DataFrame, days: DataFrame) -> DataFrame:
     """Join a per-holding table to its symbols' daily history.
 
     The holdings side is spread by fund; the history is broadcast when its
-    checked size allows, otherwise both sides shuffle on the symbol.
+    checked size allows; beyond it, each symbol's history is copied under
+    salt numbers, so the funds that hold a popular symbol share no task.
     """
-    return spread_by_fund(holdings).join(broadcast_if_small(days), "symbol")
+    return lookup_join(spread_by_fund(holdings), days, ["symbol"], salts=16)
 
 
 def attach_weights(returns: DataFrame, weights: DataFrame) -> DataFrame:
@@ -65,8 +66,8 @@ def attach_weights(returns: DataFrame, weights: DataFrame) -> DataFrame:
     Symbols a fund does not hold are skipped for it; repeated rows stay
     repeated.
     """
-    return (spread_by_fund(weights.select("portfolio_id", "symbol", "weight"))
-            .join(returns.select("date", "symbol", "pct_change"), "symbol")
+    rows = materialize(returns.select("date", "symbol", "pct_change"))
+    return (with_history(weights.select("portfolio_id", "symbol", "weight"), rows)
             .select("portfolio_id", "date", "symbol", "pct_change", "weight"))
 
 

@@ -27,8 +27,8 @@ from riskbands.operators.resample import (
     SYMBOL_PASS,
     attach_draws,
     draw_counts,
+    holding_bands,
     number_by_date,
-    number_symbol_scenarios,
     symbol_offsets,
     weighted_bands,
 )
@@ -38,14 +38,6 @@ from riskbands.operators.scenarios import history, portfolio_days, symbol_days
 Sampler = Callable[[DataFrame, int, int, int], DataFrame]
 
 
-def symbol_scenarios(returns: DataFrame, weights: DataFrame) -> DataFrame:
-    """Pass-one scenarios: ``portfolio_id, symbol, date, m, idx, bps``."""
-    days = history(returns)
-    scenarios = number_symbol_scenarios(days, materialize(symbol_offsets(days, weights)))
-    return scenarios.select("portfolio_id", "symbol", "date", "m", "idx",
-                            to_basis_points(F.col("pct_sum") * F.col("weight")).alias("bps"))
-
-
 def symbol_risk(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED,
                 trials: int = DEFAULT_TRIALS, sampler: Sampler = draw_counts,
                 days: DataFrame | None = None) -> DataFrame:
@@ -55,15 +47,14 @@ def symbol_risk(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED
     symbols over all dates, valued ``ceil(round(100 * pct * weight, 6))``
     bps and numbered by symbol then date; ``trials`` draws are shared among
     them, so each symbol gets draws in proportion to its dates.  A held
-    symbol without return rows fails the job.  ``days`` is the
-    materialised history when the caller already has it.
+    symbol without return rows fails the job, and so does a holding of
+    which no scenario was drawn.  ``days`` is the materialised history when
+    the caller already has it.
     """
     days = history(returns) if days is None else days
     offsets = materialize(symbol_offsets(days, weights))
     draws = materialize(sampler(offsets.select("m"), seed, SYMBOL_PASS, trials))
-    scenarios = number_symbol_scenarios(days, offsets).withColumn(
-        "bps", to_basis_points(F.col("pct_sum") * F.col("weight")))
-    return weighted_bands(attach_draws(scenarios, draws), ["portfolio_id", "symbol"])
+    return holding_bands(days, offsets, draws)
 
 
 def numbered_portfolio_days(returns: DataFrame, weights: DataFrame,
@@ -98,17 +89,13 @@ def bootstrap(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED,
 def historical_bands(returns: DataFrame, weights: DataFrame) -> DataFrame:
     """``portfolio_id, days, p05, p50, p95`` over the complete dates, each once."""
     days = portfolio_days(returns, weights)
-    bands = weighted_bands(days, ["portfolio_id"], frequency=None)
-    counts = days.groupBy("portfolio_id").agg(F.count("*").alias("days"))
-    return counts.join(bands, "portfolio_id").select("portfolio_id", "days", "p05", "p50", "p95")
+    return weighted_bands(days, ["portfolio_id"], frequency=None, count="days")
 
 
 def historical_symbol_bands(returns: DataFrame) -> DataFrame:
     """``symbol, days, p05, p50, p95`` of each symbol alone, each date once."""
     days = symbol_days(returns).withColumn("bps", to_basis_points("pct_sum"))
-    bands = weighted_bands(days, ["symbol"], frequency=None)
-    counts = days.groupBy("symbol").agg(F.count("*").alias("days"))
-    return counts.join(bands, "symbol").select("symbol", "days", "p05", "p50", "p95")
+    return weighted_bands(days, ["symbol"], frequency=None, count="days")
 
 
 def symbol_universe_risk(returns: DataFrame, seed: int = DEFAULT_SEED,

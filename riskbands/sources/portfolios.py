@@ -27,8 +27,3 @@ def holdings_table(portfolios: DataFrame) -> DataFrame:
             .where(F.size("symbols") > 0)
             .select("portfolio_id", F.explode("symbols").alias("symbol"), "total",
                     F.size("symbols").cast("bigint").alias("n")))
-
-
-def unique_lots(positions: DataFrame) -> DataFrame:
-    """Dollar lots with redelivered copies removed (one row per position_id)."""
-    return positions.dropDuplicates(["position_id"])

@@ -1,10 +1,13 @@
+import datetime
+
 import numpy as np
-from pyspark.sql import functions as F
+import pytest
 
+from riskbands.operators import materialize
 from riskbands.operators.resample import (
+    attach_draws,
     draw_counts,
-    load_trial_hashes,
-    number_symbol_scenarios,
+    holding_bands,
     poisson_counts,
     symbol_offsets,
     trial_hashes_python,
@@ -15,7 +18,7 @@ from riskbands.operators.resample import (
 
 def test_trial_table_matches_md5(spark):
     table = trial_table(spark, 42, 2, 5000)
-    assert np.array_equal(np.sort(load_trial_hashes(table)), np.sort(trial_hashes_python(42, 2, 5000)))
+    assert np.array_equal(np.sort([r.h for r in spark.read.parquet(table).collect()]), np.sort(trial_hashes_python(42, 2, 5000)))
     assert trial_table(spark, 42, 2, 5000) == table
 
 
@@ -23,17 +26,13 @@ def test_draw_counts_brute_force(spark):
     trials = 5000
     hashes = trial_hashes_python(42, 1, trials)
     ms = spark.createDataFrame([(m,) for m in [1, 2, 7, 7, 250, 9000]], "m bigint")
-    got = {(r.m, r.idx): r.draws for r in draw_counts(ms, 42, 1, trials).collect()}
-    for m in [1, 2, 7, 250, 9000]:
-        expected = np.bincount(hashes % m, minlength=m)
-        assert sum(v for (mm, _), v in got.items() if mm == m) == trials
-        assert all(got.get((m, i), 0) == expected[i] for i in range(m))
+    got = {r.m: r.counts for r in draw_counts(ms, 42, 1, trials).collect()}
+    assert got == {m: np.bincount(hashes % m, minlength=m).tolist() for m in [1, 2, 7, 250, 9000]}
 
 
 def test_poisson_counts_mean(spark):
     ms = spark.createDataFrame([(10,), (1000,)], "m bigint")
-    rows = poisson_counts(ms, 1, 2, 100000).groupBy("m").agg(F.sum("draws").alias("n")).collect()
-    assert all(abs(r.n - 100000) < 2000 for r in rows)
+    assert all(abs(sum(r.counts) - 100000) < 2000 for r in poisson_counts(ms, 1, 2, 100000).collect())
 
 
 def test_weighted_bands_interpolate(spark):
@@ -47,12 +46,44 @@ def test_weighted_bands_interpolate(spark):
     assert np.allclose([got.p05, got.p50, got.p95], expected)
 
 
-def test_symbol_offsets_number_like_one_global_order(spark):
+def holdings_and_days(spark):
     days = spark.createDataFrame(
-        [(s, f"2024-01-{d:02d}", 0.1) for s, ds in {"B": [2, 3, 5], "A": [1, 2], "C": [4]}.items() for d in ds],
-        "symbol string, date string, pct_sum double").withColumn("date", F.col("date").cast("date"))
+        [(s, datetime.date(2024, 1, d), d - 3.0) for s, ds in {"B": [2, 3, 5], "A": [1, 2], "C": [4]}.items() for d in ds],
+        "symbol string, date date, pct_sum double")
     weights = spark.createDataFrame([(1, "C", 0.5), (1, "A", 0.5), (2, "B", 1.0)], "portfolio_id bigint, symbol string, weight double")
-    scen = number_symbol_scenarios(days, symbol_offsets(days, weights)).collect()
-    for p in (1, 2):
-        mine = sorted((r.symbol, r.date, r.idx, r.m) for r in scen if r.portfolio_id == p)
-        assert [x[2] for x in mine] == list(range(len(mine))) and all(x[3] == len(mine) for x in mine)
+    return days, weights
+
+
+def test_symbol_offsets_number_like_one_global_order(spark):
+    got = {(r.portfolio_id, r.symbol): (r.offset, r.cnt, r.m) for r in symbol_offsets(*holdings_and_days(spark)).collect()}
+    assert got == {(1, "A"): (0, 2, 3), (1, "C"): (2, 1, 3), (2, "B"): (0, 3, 3)}
+
+
+def test_holding_bands_take_their_slice_of_the_draws(spark, monkeypatch):
+    days, weights = holdings_and_days(spark)
+    draws = spark.createDataFrame([(3, [1, 0, 4])], "m bigint, counts array<bigint>")
+    for limit in (materialize.BROADCAST_ROW_LIMIT, 0):  # broadcast, and copied under salts
+        monkeypatch.setattr(materialize, "BROADCAST_ROW_LIMIT", limit)
+        got = {(r.portfolio_id, r.symbol): (r.p05, r.p50, r.p95) for r in holding_bands(days, symbol_offsets(days, weights), draws).collect()}
+        expected = np.percentile([-1] + [2] * 4, [5, 50, 95])
+        assert got[1, "A"] == (-1.0,) * 3 and got[1, "C"] == (0.5,) * 3
+        assert np.allclose(got[2, "B"], expected)
+
+
+def test_holding_without_draws_fails_naming_it(spark):
+    days, weights = holdings_and_days(spark)
+    draws = spark.createDataFrame([(3, [5, 0, 0])], "m bigint, counts array<bigint>")
+    with pytest.raises(Exception, match="no trial drew a scenario of holding C of portfolio 1"):
+        holding_bands(days, symbol_offsets(days, weights), draws).collect()
+
+
+def test_held_symbol_without_history_fails_naming_it(spark):
+    days, weights = holdings_and_days(spark)
+    with pytest.raises(Exception, match="held symbol C of portfolio 1"):
+        symbol_offsets(days.where("symbol != 'C'"), weights).collect()
+
+
+def test_attached_draws_drop_undrawn_scenarios(spark):
+    scenarios = spark.createDataFrame([(2, 0), (2, 1)], "m bigint, idx bigint")
+    draws = spark.createDataFrame([(2, [0, 7])], "m bigint, counts array<bigint>")
+    assert [tuple(r) for r in attach_draws(scenarios, draws).collect()] == [(2, 1, 7)]
