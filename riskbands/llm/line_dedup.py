@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbands.llm.text import BLANKS, lines, lower_ascii
-from riskbands.operators.materialize import materialize
+from riskbands.operators.materialize import lookup_join, materialize
 from riskbands.tables import read_table
 
 SLICES = 1024
@@ -69,7 +69,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     that lose nothing, with null or empty texts among them, have no row.
     """
     occurrences = materialize(line_occurrences(docs, min_chars))
-    lost = (occurrences.join(shared_lines(occurrences, min_docs), ["h1", "h2"])
+    lost = (lookup_join(occurrences, materialize(shared_lines(occurrences, min_docs)), ["h1", "h2"], salts=16)
             .where(F.coalesce(F.col("doc_id") != F.col("holder"), F.lit(True)))
             .select("doc_id", "tag", "pos").distinct())
     words = (lost.groupBy("doc_id", "tag", F.floor(F.col("pos") / WORD_BITS).cast("int").alias("word"))
