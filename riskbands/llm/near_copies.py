@@ -7,23 +7,24 @@ links connect form a group, of which one stays.
 * Equal sets are one node from the start, so exact copies cost nothing more.
 * MinHash samples of a set are cut into bands; nodes that agree in a whole
   band share a bucket and may be similar.
-* The samples are also folded into an odd sketch: each sample flips one bit
-  of a bitmap.  Two sketches differ in about as many bits as their sets have
-  differing samples, so counting the ones of their XOR estimates high
-  similarities closely and rules out most candidates at 128 bytes a node.
+* A finer MinHash sample, the smallest hash in each of 1024 ranges, is folded
+  into an odd sketch: each sample flips one bit of a bitmap.  The ones of two
+  sketches' XOR tell how many samples differ, which estimates high
+  similarities closely and rules out most candidates at 256 bytes a node.
 * Pairs that remain are confirmed on the full sets.
 
 A bucket of many similar nodes isn't expanded into its pairs.  Its nodes are
-compared with a few centres first, which joins most of them into one group;
-after that only pairs from different groups are left to compare, and all of
-these are.  No link that could join two groups is left out, other than by a
-missed band: at the threshold 0.8 that happens to one pair in 200,000.
+compared with a few centres first, which joins most of them into one group.
+What is left are pairs from different groups in buckets of five nodes or
+more; all of these are compared in blocks, which return links only.
+No link that could join two groups is left out, other than by a missed band:
+at the threshold 0.8 that happens to one pair in 200,000.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,14 +36,17 @@ from riskbands.tables import read_table
 
 BAND_ROWS, BANDS = 6, 40
 SAMPLES = BAND_ROWS * BANDS
-SKETCH_BITS = 1024
-SLACK = 0.2  # of estimated similarity, over five standard deviations at 0.8
+RANGES = 1024  # of hashes, each with one sample for the sketch
+SKETCH_BITS = 2048
+SIGMAS = 5  # standard deviations that an estimate may lie below the threshold
+CENTRES = 3
+BROADCAST_SHINGLES = 4_000_000  # 32 MB
+BLOCK_NODES = 1000  # compared with as many others at once
 KEPT_WORDS = 400_000
 BLOCK = 1024  # shingles hashed at once
 
 _rng = np.random.default_rng(7)
 MULTIPLIERS = _rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
-SALTS = _rng.integers(0, 1 << 63, SAMPLES, dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -88,10 +92,13 @@ def min_samples(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity of the samples that hash to each of ``SKETCH_BITS`` bits, as signed 64-bit words."""
-    bits = (mix(samples.astype(np.uint64) ^ SALTS) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    return np.packbits((np.bincount(bits, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+def odd_sketch(shingles: np.ndarray) -> tuple[int, np.ndarray]:
+    """Number of samples, and the parity of those that hash to each of ``SKETCH_BITS`` bits, as signed words."""
+    x = np.sort(mix(shingles ^ np.uint64(0x2545F4914F6CDD1D)))
+    ranges = x >> np.uint64(54)
+    samples = x[np.flatnonzero(np.diff(ranges, prepend=np.uint64(RANGES)))]
+    bits = (mix(samples) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return len(samples), np.packbits((np.bincount(bits, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
@@ -109,7 +116,7 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, tag, n_shingles, node, bands, sketch`` of every row; node and the rest are null without words."""
+    """``doc_id, tag, n_shingles, node, bands, samples, sketch`` of every row; node and the rest are null without words."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(shingle_words)
         for batch in batches:
@@ -118,17 +125,17 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                 for text in part["text"]:
                     found = shingler(text)
                     if len(found):
-                        samples = min_samples(found)
-                        rows.append((len(found), node_of(found), band_keys(samples), odd_sketch(samples)))
+                        rows.append((len(found), node_of(found), band_keys(min_samples(found)), *odd_sketch(found)))
                     else:
-                        rows.append((0, None, None, None))
-                out = pd.DataFrame(rows, columns=["n_shingles", "node", "bands", "sketch"]).astype({"node": "Int64"})
-                out.insert(0, "doc_id", part["doc_id"].array)
-                out.insert(1, "tag", part["tag"].array)
-                yield out
+                        rows.append((0, None, None, None, None))
+                sizes, nodes, bands, samples, sketches = zip(*rows)
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].array, "tag": part["tag"].array, "n_shingles": sizes,
+                    "node": pd.array(nodes, dtype="Int64"),  # a column with gaps would turn into floats
+                    "bands": bands, "samples": pd.array(samples, dtype="Int32"), "sketch": sketches})
 
     return docs.select("doc_id", F.xxhash64("text").alias("tag"), "text").mapInPandas(
-        sketch, "doc_id long, tag long, n_shingles long, node long, bands array<long>, sketch array<long>")
+        sketch, "doc_id long, tag long, n_shingles long, node long, bands array<long>, samples int, sketch array<long>")
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -144,11 +151,28 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("text").mapInPandas(shingle, "node long, shingles array<long>")
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity that two odd sketches suggest; 0 where they differ too much to tell."""
-    ones = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    differing = -SKETCH_BITS / 4 * F.log(1 - 2 * ones / SKETCH_BITS)
-    return F.greatest(F.lit(0.0), F.coalesce(1 - differing / SAMPLES, F.lit(0.0)))
+def may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+    """Whether sizes and sketches of two nodes allow their similarity to reach the threshold.
+
+    ``a`` and ``b`` give a node's column by name.  At the threshold ``t`` the
+    union holds ``(|A| + |B|) / (1 + t)`` shingles, which fill a known number of
+    ranges; ``t`` of these must have equal samples, less what chance explains.
+    """
+    t, sizes = percent / 100, a("n_shingles") + b("n_shingles")
+    ones = sum(F.bit_count(F.get(a("sketch"), i).bitwiseXOR(F.get(b("sketch"), i))) for i in range(SKETCH_BITS // 64))
+    differing = -SKETCH_BITS / 2 * F.log(F.greatest(F.lit(1e-9), 1 - 2 * ones / SKETCH_BITS))
+    union = sizes / (1 + t)
+    filled = RANGES * (1 - F.exp(-union / RANGES))
+    variance = t * (1 - t) / filled * F.greatest(F.lit(0.0), 1 - filled / union) + 1e-4
+    equal = (a("samples") + b("samples") - differing) / 2
+    return ((100 * F.least(a("n_shingles"), b("n_shingles")) >= percent * F.greatest(a("n_shingles"), b("n_shingles")))
+            & (equal / filled >= t - SIGMAS * F.sqrt(variance) - 1 / union))
+
+
+def are_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two full sets reach the threshold."""
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -171,30 +195,24 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return groups
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach the threshold."""
-    nodes = sketches.select("node", "n_shingles", "sketch")
-    near = pairs
-    for side in ("a", "b"):
-        near = near.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                      F.col("sketch").alias(f"sketch_{side}")), side)
-    near = materialize(
-        near.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= percent / 100 - SLACK)
-        .select("a", "b", "n_a", "n_b"))
-    needed = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = materialize(sketches.join(needed, "node").select("doc_id", "node").distinct())
+def _ordered(a: Column, b: Column) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _sets_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, shingles`` of the wanted nodes, from the text of one document each."""
+    ids = materialize(nodes.join(wanted.select("node").distinct(), "node").select("doc_id", "node"))
     texts = lookup_join(docs.select("doc_id", "text"), ids.select("doc_id").distinct(), ["doc_id"], salts=1)
-    sets = materialize(shingle_sets(texts, shingle_words).join(ids.select("node").distinct(), "node", "left_semi")
-                       .dropDuplicates(["node"]))
-    both = (near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    return materialize(shingle_sets(texts, shingle_words).join(ids.select("node"), "node", "left_semi").dropDuplicates(["node"]))
 
 
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``set_a`` and ``set_b``; the sets are broadcast if they have few shingles in all."""
+    small = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES
+    for side in ("a", "b"):
+        own = sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))
+        pairs = pairs.join(F.broadcast(own) if small else own, side)
+    return pairs
 
 
 def link_groups(docs: DataFrame, sketches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -202,28 +220,65 @@ def link_groups(docs: DataFrame, sketches: DataFrame, shingle_words: int, percen
     placed = sketches.select(F.explode("bands").alias("bucket"), "node")
     shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     members = materialize(placed.join(shared.select("bucket"), "bucket").distinct())
-    nodes = materialize(sketches.join(members.select("node").distinct(), "node", "left_semi")
-                        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                             F.first("sketch").alias("sketch")))
+    nodes = materialize(sketches.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "samples", "sketch")]))
 
     rank = lambda turn: F.struct(F.xxhash64(F.lit(turn), "node"), "node")
-    centres = members.groupBy("bucket").agg(*[F.min(rank(t))["node"].alias(f"c{t}") for t in range(3)])
-    first = (members.join(centres, "bucket").select("node", F.explode(F.array_distinct(F.array("c0", "c1", "c2"))).alias("c"))
-             .where(F.col("c") != F.col("node")).select(*_ordered(F.col("c"), F.col("node"))).distinct())
-    first = materialize(first)
-    links = materialize(_confirm(first, nodes, docs, shingle_words, percent))
+    centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*[F.min(rank(t))["node"] for t in range(CENTRES)])).alias("centres"))
+    placed = materialize(members.join(centres, "bucket"))
+    stars = (placed.select("node", F.explode("centres").alias("centre")).where("centre != node")
+             .select(*_ordered(F.col("centre"), F.col("node"))).distinct())
+    sides = {x: nodes.select(F.struct("n_shingles", "samples", "sketch").alias(x + x), F.col("node").alias(x)) for x in ("a", "b")}
+    near = materialize(stars.join(sides["a"], "a").join(
+        sides["b"], (stars["b"] == sides["b"]["b"]) & may_be_similar(lambda c: F.col("aa")[c], lambda c: F.col("bb")[c], percent))
+        .select("a", stars["b"]))
+    sets = _sets_of(near.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs, shingle_words)
+    links = materialize(_with_sets(near, sets).where(are_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"))
     groups = connected_groups(links)
 
-    grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("group", "node").alias("group"))
-    open_ = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rest = materialize(grouped.join(open_.select("bucket"), "bucket"))
-    other = rest.select("bucket", F.col("node").alias("other"), F.col("group").alias("other_group"))
-    second = (rest.join(other, "bucket").where(F.col("group") < F.col("other_group"))
-              .select(*_ordered(F.col("node"), F.col("other"))).distinct().join(first, ["a", "b"], "left_anti"))
-    more = materialize(_confirm(materialize(second), nodes, docs, shingle_words, percent))
+    # pairs of nodes that were no centres, and whose groups aren't joined yet
+    others = (placed.where(~F.array_contains("centres", F.col("node"))).drop("centres").join(groups, "node", "left")
+              .select("bucket", "node", F.coalesce("group", "node").alias("group")).join(nodes.select("node", "n_shingles"), "node"))
+    open_ = (others.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"),
+                                          F.sum("n_shingles").alias("shingles")).where("low != high")
+             .select("bucket", F.ceil(F.greatest(F.col("n") / BLOCK_NODES, F.col("shingles") / BROADCAST_SHINGLES)).cast("int").alias("blocks")))
+    left = materialize(others.drop("n_shingles").join(open_, "bucket"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (left.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", "node", "group", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")))
+    more = materialize(dealt.join(_sets_of(left, nodes, docs, shingle_words), "node").groupBy("bucket", "i", "j")
+                       .applyInPandas(lambda g: links_between_groups(g, percent), "a long, b long").distinct())
     return groups if more.isEmpty() else connected_groups(links.unionAll(more))
 
 
+def links_between_groups(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links ``a, b`` between members of different groups, from products of their 0-1 shingle vectors.
+
+    ``members`` has ``node, group, block, i, j, shingles``; if it holds two blocks, pairs within one are
+    left to another call.  Shingles that only one member has can't be shared and are left out.
+    """
+    size = members["shingles"].map(len).to_numpy()
+    owner = np.repeat(np.arange(len(size)), size)
+    _, shingle, count = np.unique(np.concatenate(members["shingles"].to_list()), return_inverse=True, return_counts=True)
+    common = count[shingle] > 1
+    owner, column = owner[common], (np.cumsum(count > 1) - 1)[shingle[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(size), len(size)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        has = np.zeros((len(size), 4096), dtype=np.float32)
+        has[owner[part], column[part] - start] = 1
+        shared += has @ has.T
+    group, block, node = (members[c].to_numpy() for c in ("group", "block", "node"))
+    linked = 100 * shared.astype(np.int64) >= percent * (size[:, None] + size[None] - shared.astype(np.int64))
+    linked &= group[:, None] != group[None]
+    if members["i"].iloc[0] != members["j"].iloc[0]:
+        linked &= block[:, None] != block[None]
+    a, b = np.nonzero(np.triu(linked, 1))
+    return pd.DataFrame({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
+
+
 def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, tag, n_shingles, component_id, kept`` of every row of ``docs``; ``tag`` is a hash of its text.
 

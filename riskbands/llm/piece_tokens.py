@@ -178,14 +178,14 @@ def encode_texts(docs: DataFrame, model: bytes, ids: bool = True) -> DataFrame:
             for start in range(0, len(batch), 256):
                 part = batch.iloc[start:start + 256]
                 rows = []
-                for doc_id, text in zip(part["doc_id"].array, part["text"]):
+                for text in part["text"]:
                     found, written = encoder.encode(text or "")
                     decoded = encoder.decode(found) if found else ""
-                    rows.append((None if pd.isna(doc_id) else int(doc_id), *([found] if ids else []), len(found),
-                                 hashlib.sha256(written.encode()).hexdigest(),
+                    rows.append((*([found] if ids else []), len(found), hashlib.sha256(written.encode()).hexdigest(),
                                  hashlib.sha256(decoded.encode()).hexdigest()))
-                out = pd.DataFrame(rows, columns=["doc_id", *(["ids"] if ids else []), "n_tokens", "ids_sha256", "decoded_sha256"])
-                yield out.astype({"doc_id": "Int64"})
+                out = pd.DataFrame(rows, columns=[*(["ids"] if ids else []), "n_tokens", "ids_sha256", "decoded_sha256"])
+                out.insert(0, "doc_id", part["doc_id"].array)
+                yield out
 
     return docs.select("doc_id", "text").mapInPandas(encode, columns)
 
