@@ -33,7 +33,7 @@ def to_basis_points(pct: Column | str) -> Column:
     frac = x - below
     exact = F.ceil(F.round(x, 6))
     fast = F.when((frac > F.lit(0.0)) & (frac < F.lit(5e-7)), below).otherwise(F.ceil(x))
-    near_half = F.abs(frac - F.lit(5e-7)) < F.lit(1e-12)
+    near_half = F.abs(frac - F.lit(5e-7)) < F.lit(1e-12) + F.abs(x) * F.lit(1e-15)
     return F.when(near_half, exact).otherwise(fast).cast("bigint")
 
 
@@ -50,7 +50,7 @@ def dollar_value(total: Column | str, pct: Column | str) -> Column:
 
 def strip_blank(c: Column | str) -> Column:
     """Trim all leading and trailing white space, carriage returns included."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r"))
 
 
 def file_stem(path: Column | str, suffix: str = ".csv") -> Column:

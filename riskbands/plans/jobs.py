@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 
 from riskbands.operators import allocation, quotes, scenarios
 from riskbands.functions.scalars import to_basis_points as bps_of
+from riskbands.operators.materialize import lookup_join, materialize
 from riskbands.operators.resample import DEFAULT_TRIALS, poisson_counts
 from riskbands.plans import risk
 from riskbands.session import new_work_dir
 from riskbands.sources.portfolios import holdings_table as parse_holdings
-from riskbands.sources.quote_files import TAGGED_QUOTE_COLUMNS, tag_quote_symbols
+from riskbands.sources.quote_files import TAGGED_QUOTE_COLUMNS, parse_quote_texts, tag_quote_symbols
 from riskbands.sources.report import write_report
 from riskbands.sources.returns_files import (
     RETURNS_COLUMNS,
+    classify_return_lines,
     parse_return_lines,
     read_returns_csv as scan_returns_csv,
     write_returns_csv as write_returns_files,
 )
+from riskbands.streaming.quotes_stream import read_current_quotes, upsert_quotes
 from riskbands.tables import read_table
 
 # Dates of the quote selection job, both included.
@@ -66,6 +69,11 @@ def position_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return allocation.position_weights(weights)
 
 
+def held_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of dollar lots, without funds whose size is 0."""
+    return position_weights(spark, tables_dir).where(F.col("weight").isNotNull())
+
+
 # -- quotes -----------------------------------------------------------------
 
 def read_quotes_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +82,17 @@ def read_quotes_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current quotes: one row per (symbol, date), the latest landing winning."""
-    return quotes.current_quotes(tagged_quotes(spark, tables_dir)).select(*quotes.CURRENT_QUOTE_COLUMNS)
+    """Upsert the landed quotes into a table of current quotes, the latest landing winning, and read it."""
+    table = f"{new_work_dir(spark, 'current-quotes')}/table"
+    upsert_quotes(read_table(spark, tables_dir, "quotes"), table, 0)
+    return read_current_quotes(spark, table)
+
+
+def load_quote_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current quotes from whole quote files, whatever the order of their columns."""
+    tagged = tag_quote_symbols(parse_quote_texts(read_table(spark, tables_dir, "quote_files")))
+    return (quotes.current_quotes(tagged).withColumnRenamed("source_file", "path")
+            .select("symbol", "date", "open", "high", "low", "close", "volume", "adj_close", "loaded_at", "path"))
 
 
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,6 +129,15 @@ def write_returns_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_returns_csv(spark, out).select(*RETURNS_COLUMNS)
 
 
+def quarantine_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sort lines from outside into a returns table and a table of malformed lines, and list their faults."""
+    out = new_work_dir(spark, "received-returns")
+    lines = materialize(classify_return_lines(read_table(spark, tables_dir, "received_lines")))
+    lines.where("fault IS NULL").select(*RETURNS_COLUMNS).write.parquet(f"{out}/returns")
+    lines.where("fault IS NOT NULL").select("path", "line_no", "line", "fault").write.parquet(f"{out}/malformed")
+    return lines.select("path", "line_no", "fault", "date", "symbol", "pct_change")
+
+
 def to_basis_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each return row rounded up to whole basis points."""
     rows = returns_rows(spark, tables_dir)
@@ -164,11 +190,11 @@ def scenario_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scenario counts of both passes per fund, and the implied sampling rates."""
     rows = returns_rows(spark, tables_dir)
     weights = equal_weights(spark, tables_dir)
-    days = scenarios.symbol_days(rows)
+    days = scenarios.history(rows)
     counts = days.groupBy("symbol").agg(F.count("*").alias("cnt"))
-    per_symbol = (weights.join(counts, "symbol", "left").groupBy("portfolio_id")
+    per_symbol = (lookup_join(weights, materialize(counts), ["symbol"], "left", salts=16).groupBy("portfolio_id")
                   .agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("symbol_scenarios")))
-    per_day = (scenarios.complete_dates(rows, weights).groupBy("portfolio_id")
+    per_day = (scenarios.portfolio_days(rows, weights, days).groupBy("portfolio_id")
                .agg(F.count("*").alias("day_scenarios")))
     trials = F.lit(float(DEFAULT_TRIALS))
     return (per_symbol.join(per_day, "portfolio_id", "left")
@@ -227,11 +253,26 @@ def rebalanced_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.rebalanced_risk(returns_rows(spark, tables_dir), holdings(spark, tables_dir))
 
 
+def write_risk_report(spark: SparkSession, returns_path: str | list[str], portfolios: DataFrame, out_dir: str) -> DataFrame:
+    """The whole risk job from returns files to a text report in the new folder ``out_dir``.
+
+    ``portfolios`` has ``portfolio_id, total, ticker_list``.  The report's
+    lines, four per fund, are computed once, written, and returned.  Fails
+    on a malformed returns line, on a held symbol without history, and if
+    ``out_dir`` exists.
+    """
+    return _report(risk.rebalanced_risk(scan_returns_csv(spark, returns_path), parse_holdings(portfolios)), out_dir)
+
+
+def _report(values: DataFrame, out_dir: str) -> DataFrame:
+    lines = materialize(risk.format_report(values))
+    write_report(lines, out_dir)
+    return lines
+
+
 def rebalanced_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four-line report per fund; the text is written to a new folder."""
-    lines = risk.format_report(rebalanced_risk(spark, tables_dir))
-    write_report(lines, new_work_dir(spark, "report"))
-    return lines
+    return _report(rebalanced_risk(spark, tables_dir), new_work_dir(spark, "report"))
 
 
 def rebalanced_risk_from_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,6 +307,21 @@ def portfolio_risk_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.portfolio_risk(returns_rows(spark, tables_dir), position_weights(spark, tables_dir))
 
 
+def positions_symbol_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass one on the weights of the funds' dollar lots: a band per holding."""
+    return risk.symbol_risk(returns_rows(spark, tables_dir), held_weights(spark, tables_dir))
+
+
+def rebalanced_positions_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole risk job per fund on its actual dollar lots."""
+    return risk.rebalanced_lots_risk(returns_rows(spark, tables_dir), held_weights(spark, tables_dir))
+
+
+def loss_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Part of each actual holding in its fund's worst days."""
+    return risk.loss_drivers(returns_rows(spark, tables_dir), held_weights(spark, tables_dir))
+
+
 def positions_value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worst, most likely and best dollar value of each fund's actual lots."""
     bands = portfolio_risk_positions(spark, tables_dir)

@@ -156,12 +156,12 @@ def _pass_two(weights: str, name: str) -> str:
         _weighted_bands(f"{name}_drawn", ["portfolio_id"], "bps", "draws", name)
 
 
-def _pass_one(name: str) -> str:
-    """CTEs ending in ``name``: pass-one bands per (fund, symbol) on equal weights ``w``."""
+def _pass_one(name: str, weights: str = "w") -> str:
+    """CTEs ending in ``name``: pass-one bands per (fund, symbol) on ``weights``, by default equal ones."""
     return f"""
 {name}_sc AS (
   SELECT x.portfolio_id, r.symbol, r.date, sum(r.pct_change * x.weight) AS contribution
-  FROM w x JOIN ret r USING (symbol) GROUP BY ALL),
+  FROM {weights} x JOIN ret r USING (symbol) GROUP BY ALL),
 {name}_num AS (
   SELECT *, {_bps("contribution")} AS bps,
     row_number() OVER (PARTITION BY portfolio_id ORDER BY symbol, date) - 1 AS idx,
@@ -313,6 +313,32 @@ UNION ALL SELECT portfolio_id, 4, 'In the Best Case your stock holding could be
 PORTFOLIO_RISK_POSITIONS_SQL = _with(RETURN_ROWS_CTE, AMOUNTS_TO_WEIGHTS_CTE, _pass_two("pw", "bands2")) + """
 SELECT portfolio_id, p05, p50, p95 FROM bands2"""
 
+POSITIONS_SYMBOL_RISK_SQL = _with(RETURN_ROWS_CTE, AMOUNTS_TO_WEIGHTS_CTE, _pass_one("bands1", "pw")) + """
+SELECT portfolio_id, symbol, p05, p50, p95 FROM bands1"""
+
+REBALANCED_POSITIONS_RISK_SQL = _with(RETURN_ROWS_CTE, AMOUNTS_TO_WEIGHTS_CTE, _pass_one("bands1", "pw")) + """,
+freed AS (
+  SELECT portfolio_id, coalesce(sum(weight / 2) FILTER (WHERE p50 <= 0), 0) AS freed, count(*) FILTER (WHERE p50 > 0) AS gainers
+  FROM pw JOIN bands1 USING (portfolio_id, symbol) GROUP BY ALL),
+nw AS (
+  SELECT x.portfolio_id, x.symbol, x.n, CASE WHEN b.p50 <= 0 THEN x.weight / 2 ELSE x.weight + f.freed / f.gainers END AS weight
+  FROM pw x JOIN bands1 b USING (portfolio_id, symbol) JOIN freed f USING (portfolio_id)),""" + _pass_two("nw", "bands2") + """
+SELECT b.portfolio_id, p.total,
+  CAST(p.total + floor(round(p.total * b.p05 / 100, 6) + 0.5) AS BIGINT) AS worst,
+  CAST(p.total + floor(round(p.total * b.p50 / 100, 6) + 0.5) AS BIGINT) AS likely,
+  CAST(p.total + floor(round(p.total * b.p95 / 100, 6) + 0.5) AS BIGINT) AS best
+FROM bands2 b JOIN portfolios p USING (portfolio_id)"""
+
+LOSS_DRIVERS_SQL = _with(RETURN_ROWS_CTE, AMOUNTS_TO_WEIGHTS_CTE, _portfolio_days("pw", "pdays")) + """,
+tail AS (
+  SELECT portfolio_id, date, count(*) OVER (PARTITION BY portfolio_id) AS tail_days
+  FROM pdays JOIN (SELECT portfolio_id, round(quantile_cont(bps::DOUBLE, 0.05), 6) AS p05 FROM pdays GROUP BY ALL) USING (portfolio_id)
+  WHERE bps <= p05)
+SELECT x.portfolio_id, x.symbol, t.tail_days, sum(r.pct_change * x.weight) / t.tail_days AS contribution,
+  max(p.total) * sum(r.pct_change * x.weight) / t.tail_days / 100 AS dollars
+FROM pw x JOIN ret r USING (symbol) JOIN tail t ON t.portfolio_id = x.portfolio_id AND t.date = r.date
+JOIN portfolios p ON p.portfolio_id = x.portfolio_id GROUP BY x.portfolio_id, x.symbol, t.tail_days"""
+
 POSITIONS_VALUE_AT_RISK_SQL = _with(RETURN_ROWS_CTE, AMOUNTS_TO_WEIGHTS_CTE, _pass_two("pw", "bands2")) + """
 SELECT b.portfolio_id, p.total,
   CAST(p.total + floor(round(p.total * b.p05 / 100, 6) + 0.5) AS BIGINT) AS worst,

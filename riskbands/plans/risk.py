@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbands.functions.scalars import dollar_value, to_basis_points
-from riskbands.operators.allocation import equal_weights, rebalance
+from riskbands.operators.allocation import equal_weights, rebalance, rebalance_lots
 from riskbands.operators.resample import (
     DEFAULT_SEED,
     DEFAULT_TRIALS,
@@ -33,7 +33,7 @@ from riskbands.operators.resample import (
     weighted_bands,
 )
 from riskbands.operators.materialize import materialize
-from riskbands.operators.scenarios import history, portfolio_days, symbol_days
+from riskbands.operators.scenarios import history, portfolio_days, symbol_days, with_history
 
 Sampler = Callable[[DataFrame, int, int, int], DataFrame]
 
@@ -98,6 +98,28 @@ def historical_symbol_bands(returns: DataFrame) -> DataFrame:
     return weighted_bands(days, ["symbol"], frequency=None, count="days")
 
 
+def loss_drivers(returns: DataFrame, weights: DataFrame) -> DataFrame:
+    """``portfolio_id, symbol, tail_days, contribution, dollars``: each holding's part in its fund's worst days.
+
+    The worst days are the complete dates at or below the fund's own
+    historical 5th percentile.  ``contribution`` is the holding's mean
+    weighted return on them, in percent of the fund, so a fund's
+    contributions add up to its mean return on these days.  ``weights`` has
+    ``portfolio_id, symbol, total, weight, n``.
+    """
+    days = history(returns)
+    complete = materialize(portfolio_days(returns, weights, days))
+    limits = weighted_bands(complete, ["portfolio_id"], frequency=None).select(
+        "portfolio_id", F.round(F.col("p05") * 100, 6).alias("limit"))
+    tail = complete.join(limits, "portfolio_id").where(F.col("bps") <= F.col("limit")).select("portfolio_id", "date")
+    parts = (with_history(weights.select("portfolio_id", "symbol", "total", "weight"), days).join(tail, ["portfolio_id", "date"])
+             .groupBy("portfolio_id", "symbol")
+             .agg(F.count("*").alias("tail_days"), F.avg(F.col("pct_sum") * F.col("weight")).alias("contribution"),
+                  F.first("total").alias("total")))
+    return parts.select("portfolio_id", "symbol", "tail_days", "contribution",
+                        (F.col("total") * F.col("contribution") / 100).alias("dollars"))
+
+
 def symbol_universe_risk(returns: DataFrame, seed: int = DEFAULT_SEED,
                          trials: int = DEFAULT_TRIALS) -> DataFrame:
     """``symbol, days, p05, p50, p95`` of every symbol held alone (weight 1).
@@ -146,6 +168,17 @@ def rebalanced_risk(returns: DataFrame, holdings: DataFrame, seed: int = DEFAULT
     return scenario_values(bands, fund_totals(holdings))
 
 
+def rebalanced_lots_risk(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED,
+                         trials: int = DEFAULT_TRIALS) -> DataFrame:
+    """``portfolio_id, total, worst, likely, best`` of funds with any weights after rebalancing each once.
+
+    ``weights`` has ``portfolio_id, symbol, total, weight, n``.
+    """
+    days = history(returns)
+    moved = materialize(rebalance_lots(symbol_risk(returns, weights, seed, trials, days=days), weights))
+    return scenario_values(portfolio_risk(returns, moved, seed, trials, days=days), fund_totals(weights))
+
+
 REPORT_LINES = (
     "Your initial investment is $",
     "In the Worst Case your stock holding could be $",

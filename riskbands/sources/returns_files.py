@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbands.functions.scalars import strip_blank
+from riskbands.operators.materialize import lookup_join, materialize
 
 # Header line of a returns file, in file order.
 RETURNS_HEADER = ["Date", "High", "Low", "Open", "Close", "Volume", "Adj Close", "Symbol", "Pct_Change"]
@@ -88,9 +89,9 @@ def parse_return_lines(
     blank, NaN or infinite pct_change fails the job with an error naming
     the path and line number.
 
-    Every output column carries the whole-line check, so the job fails
-    whichever columns a later step keeps and whatever filters Spark pushes
-    below them.
+    A filter checks every line, also when a later step only counts rows or
+    keeps no data column, and every output column carries the check too, so
+    it holds whatever other filters Spark runs first.
     """
     parts = F.split(F.col(line), ",", -1)
     split = (lines.where(~is_header_line(line))
@@ -110,7 +111,41 @@ def parse_return_lines(
         .otherwise(error.cast(RETURNS_TYPES[name])).alias(name)
         for name in RETURNS_COLUMNS
     ]
-    return checked.select("path", "line_no", *guarded)
+    sound = F.when(F.col("_problem").isNull(), F.lit(True)).otherwise(error.cast("boolean"))
+    return checked.where(sound).select("path", "line_no", *guarded)
+
+
+def classify_return_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of returns files of unknown quality, with its fault if it has one.
+
+    ``fault`` is null for a well-formed line, ``fields`` for one without
+    exactly nine fields, and otherwise the name of its leftmost bad field.
+    Unlike ``parse_return_lines``, which takes files of a known writer, this
+    accepts no price that isn't a finite number and no sign in a volume.
+    A line with a fault has nulls in the nine typed columns.
+
+    Columns: path, line_no, line, fault, and the typed columns.
+    """
+    parts = F.split("line", ",", -1)
+    split = (lines.where(~is_header_line("line"))
+             .select("path", "line_no", "line", F.size(parts).alias("_n"),
+                     *[strip_blank(F.get(parts, i)).alias(f"_raw_{name}") for i, name in enumerate(RETURNS_COLUMNS)]))
+    forms = {"date": _DATE, "symbol": ".", "volume": "^[0-9]+$"}
+    fault: Column = F.lit(None).cast("string")
+    typed = {}
+    for name, kind in reversed(RETURNS_TYPES.items()):
+        raw = F.col(f"_raw_{name}")
+        typed[name] = F.when(raw != "", raw).try_cast(kind)
+        bad = ~raw.rlike(forms.get(name, _NUMBER)) | typed[name].isNull()
+        if kind == "double":
+            bad = bad | (F.abs(typed[name]) == F.lit(float("inf")))
+        if name not in ("date", "symbol", "pct_change"):
+            bad = (raw != "") & bad
+        fault = F.when(bad, F.lit(name)).otherwise(fault)
+    fault = F.when(F.col("_n") != len(RETURNS_COLUMNS), F.lit("fields")).otherwise(fault)
+    return (split.withColumn("fault", fault)
+            .select("path", "line_no", "line", "fault",
+                    *[F.when(F.col("fault").isNull(), typed[name]).alias(name) for name in RETURNS_COLUMNS]))
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -133,7 +168,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
               .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"))
               .withColumn("offset", F.coalesce(F.sum("lines").over(per_file), F.lit(0)))
               .drop("lines"))
-    return (raw.join(splits, ["path", "block_start"])
+    return (lookup_join(raw, materialize(splits), ["path", "block_start"], salts=1)
             .select("path",
                     (F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
                     "line"))
@@ -152,13 +187,14 @@ def write_returns_csv(returns: DataFrame, out_dir: str) -> None:
     and dates ascend within and across the files of a symbol (part files
     in name order).  Rows are range-partitioned on (symbol, date), so a
     symbol with a very long history is split across tasks rather than
-    written by one.  Fails if ``out_dir`` exists.
+    written by one; its folder then holds several files, each with a header.
+    Fails if ``out_dir`` exists.
     """
     renamed = returns.select(
         *[F.col(c).alias(h) for c, h in zip(RETURNS_COLUMNS, RETURNS_HEADER)],
         F.col("symbol").alias("symbol_key"))
-    (renamed.repartitionByRange("Symbol", "Date")
-     .sortWithinPartitions("Symbol", "Date")
+    (renamed.repartitionByRange("symbol_key", "Date")
+     .sortWithinPartitions("symbol_key", "Date")  # the order that the partitioned write asks for, kept with the dates
      .write.mode("errorifexists")
      .partitionBy("symbol_key")
      .option("header", True)

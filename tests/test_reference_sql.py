@@ -38,6 +38,9 @@ CASES = {
     "rebalanced_risk": R.REBALANCED_RISK_SQL,
     "rebalanced_risk_report": R.REBALANCED_RISK_REPORT_SQL,
     "portfolio_risk_positions": R.PORTFOLIO_RISK_POSITIONS_SQL,
+    "positions_symbol_risk": R.POSITIONS_SYMBOL_RISK_SQL,
+    "rebalanced_positions_risk": R.REBALANCED_POSITIONS_RISK_SQL,
+    "loss_drivers": R.LOSS_DRIVERS_SQL,
     "positions_value_at_risk": R.POSITIONS_VALUE_AT_RISK_SQL,
     "historical_bands": R.HISTORICAL_BANDS_SQL,
     "historical_symbol_bands": R.HISTORICAL_SYMBOL_BANDS_SQL,

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from riskbands.sources.returns_files import (
     RETURNS_COLUMNS,
+    classify_return_lines,
     parse_return_lines,
     read_returns_csv,
     read_text_lines,
@@ -87,3 +88,31 @@ def test_write_then_read_round_trip(spark, scratch):
     assert first == HEADER
     with pytest.raises(Exception):
         write_returns_csv(rows, out)
+
+
+def test_written_files_keep_dates_in_order(spark, scratch):
+    import glob
+    import random
+
+    days = [(f"2024-{m:02d}-{d:02d}", s) for m in range(1, 7) for d in range(1, 29) for s in ("QVX", "ZBT", "KWD")]
+    random.Random(3).shuffle(days)
+    lines = [f"{day},1,1,1,1,1,1,{symbol},0.5" for day, symbol in days]
+    write_returns_csv(parse_return_lines(lines_df(spark, lines)).repartition(5), f"{scratch}/out")
+    for path in glob.glob(f"{scratch}/out/symbol_key=*/*.csv"):
+        header, *rows = open(path).read().splitlines()
+        assert header == HEADER and [r.split(",")[0] for r in rows] == sorted(r.split(",")[0] for r in rows)
+
+
+def test_malformed_line_fails_a_count(spark):
+    with pytest.raises(PySparkException, match="malformed returns line"):
+        parse_return_lines(lines_df(spark, [HEADER, "2024-01-03,1"])).count()
+
+
+def test_faults_of_received_lines(spark):
+    # Made-up damaged lines.
+    cases = {"2024-01-03, 1 ,,,1,10,1,QVX,1.5": None, "": "fields", "2024-02-30,1,1,1,1,1,1,QVX,1": "date",
+             "2024-01-03,nan,1,1,1,1,1,QVX,1": "high", "2024-01-03,1,1,1,1,1.5,x,QVX,1": "volume",
+             "2024-01-03,1,1,1,1,1,x,,1": "adj_close", "2024-01-03,1,1,1,1,1,1, ,": "symbol", "2024-01-03,1,1,1,1,1,1,QVX,inf": "pct_change"}
+    rows = classify_return_lines(lines_df(spark, [HEADER, *cases])).collect()
+    assert {r.line: r.fault for r in rows} == cases
+    assert all((r.symbol is None) == (r.fault is not None) for r in rows)
