@@ -185,7 +185,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, prune:
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def embedding_neighbours(spark: SparkSession, tables_dir: str, prune: float = 2.0) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, tables_dir: str, prune: float = 1.0) -> DataFrame:
     """The 20 nearest ``embeddings`` of every twentieth one."""
     rows = read_table(spark, tables_dir, "embeddings")
     return nearest_vectors(rows, rows.where(F.col("vec_id") % 20 == 0), k=20, prune=prune)
