@@ -17,13 +17,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator, Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskbands.functions.scalars import to_basis_points
 from riskbands.operators.materialize import lookup_join, materialize
 from riskbands.operators.scenarios import spread_by_fund
 from riskbands.session import shared_dir
@@ -213,37 +213,56 @@ def holding_bands(days: DataFrame, offsets: DataFrame, draws: DataFrame) -> Data
     """``portfolio_id, symbol, p05, p50, p95`` of each holding's drawn scenarios.
 
     A holding's scenarios are its symbol's dates in order, so they are a
-    slice of the fund's draw counts and never leave the holding's row: the
-    symbol's returns come as one array, are weighted and rounded, and sorted
-    with their counts.  Only holdings travel to the counts of their ``m``.
+    slice of the fund's draw counts and never leave the holding's row; only
+    holdings travel to the counts of their ``m``.  Percentiles come from
+    numpy, whole batches of holdings at a time: expanded to a row per
+    scenario, the same work shuffles and aggregates hundreds of times the rows.
     A holding of which no scenario was drawn fails the job, naming it.
     """
-    by_symbol = materialize(days.groupBy("symbol").agg(
-        F.sort_array(F.collect_list(F.struct("date", "pct_sum"))).alias("_days")))
-    drawn = (offsets.join(draws, "m")
-             .select("portfolio_id", "symbol", "weight", F.slice("counts", (F.col("offset") + 1).cast("int"), F.col("cnt").cast("int")).alias("_draws")))
-    values = F.zip_with("_days", "_draws", lambda day, n: F.struct(
-        to_basis_points(day["pct_sum"] * F.col("weight")).alias("v"), n.alias("n")))
-    total = F.aggregate("_draws", F.lit(0).cast("bigint"), lambda s, n: s + n)
-    checked = F.when(total == 0, F.raise_error(F.concat(
-        F.lit("no trial drew a scenario of holding "), F.col("symbol"), F.lit(" of portfolio "),
-        F.col("portfolio_id").cast("string"), F.lit("; use more trials"))).cast("bigint")).otherwise(total)
-    sorted_ = (lookup_join(drawn, by_symbol, ["symbol"], salts=16)
-               .select("portfolio_id", "symbol", checked.alias("_n"), F.sort_array(F.filter(values, lambda x: x["n"] > 0)).alias("_values")))
-    ranks = [f((F.col("_n") - 1) * F.lit(level)) for level in BAND_LEVELS for f in (F.floor, F.ceil)]
-    empty = F.lit(None).cast("bigint")
-    start = F.struct(F.lit(0).cast("bigint").alias("c"), *[empty.alias(f"r{i}") for i in range(len(ranks))])
-
-    def step(acc: Column, x: Column) -> Column:
-        reached = acc["c"] + x["n"]
-        return F.struct(reached.alias("c"), *[
-            F.coalesce(acc[f"r{i}"], F.when(reached > F.col(f"_at{i}"), x["v"])).alias(f"r{i}") for i in range(len(ranks))])
-
-    picked = (sorted_.select("*", *[r.alias(f"_at{i}") for i, r in enumerate(ranks)])
-              .withColumn("_r", F.aggregate("_values", start, step)))
-    return picked.select("portfolio_id", "symbol", *[
-        interpolate(F.col("_n"), level, F.col(f"_r.r{2 * i}"), F.col(f"_r.r{2 * i + 1}")).alias(name)
-        for i, (level, name) in enumerate(zip(BAND_LEVELS, BAND_NAMES))])
+    ordered = F.sort_array(F.collect_list(F.struct("date", "pct_sum")))
+    by_symbol = materialize(days.groupBy("symbol").agg(ordered.alias("days")).select(
+        "symbol", F.transform("days", lambda d: d["pct_sum"]).alias("pct")))
+    drawn = offsets.join(draws, "m").select(
+        "portfolio_id", "symbol", "weight",
+        F.slice("counts", (F.col("offset") + 1).cast("int"), F.col("cnt").cast("int")).alias("draws"))
+    return lookup_join(drawn, by_symbol, ["symbol"], salts=16).mapInPandas(
+        _band_batches, "portfolio_id bigint, symbol string, p05 double, p50 double, p95 double")
+
+
+def _band_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if not len(batch):
+            continue
+        size = batch["draws"].map(len).to_numpy()
+        owner = np.repeat(np.arange(len(batch)), size)
+        draws = np.concatenate(batch["draws"].to_list()).astype(np.int64)
+        value = whole_basis_points(np.concatenate(batch["pct"].to_list()) * batch["weight"].to_numpy()[owner])
+        order = np.lexsort((value, owner))
+        value, reached = value[order], np.cumsum(draws[order])
+        total = np.bincount(owner, draws, minlength=len(batch)).astype(np.int64)
+        for i in np.flatnonzero(total == 0):
+            row = batch.iloc[i]
+            raise ValueError(f"no trial drew a scenario of holding {row['symbol']} of portfolio {row['portfolio_id']}; use more trials")
+        before = np.cumsum(total) - total
+        out = {"portfolio_id": batch["portfolio_id"], "symbol": batch["symbol"]}
+        for level, name in zip(BAND_LEVELS, BAND_NAMES):
+            pos = (total - 1) * level
+            low, high = (value[np.searchsorted(reached, before + rank.astype(np.int64), side="right")].astype(float)
+                         for rank in (np.floor(pos), np.ceil(pos)))
+            mixed = (np.ceil(pos) - pos) * low + (pos - np.floor(pos)) * high
+            out[name] = np.where((np.ceil(pos) == np.floor(pos)) | (low == high), low, mixed) / 100
+        yield pd.DataFrame(out)
+
+
+def whole_basis_points(pct: np.ndarray) -> np.ndarray:
+    """``to_basis_points`` for an array: ``ceil(round(pct * 100, 6))``, halves rounded away from zero."""
+    x = pct * 100.0
+    below = np.floor(x)
+    rest = x - below
+    out = np.where((rest > 0) & (rest < 5e-7), below, np.ceil(x))
+    for i in np.flatnonzero(np.abs(rest - 5e-7) < 1e-12 + np.abs(x) * 1e-15):
+        out[i] = np.ceil(float(Decimal(repr(float(x[i]))).quantize(Decimal("0.000001"), ROUND_HALF_UP)))
+    return out.astype(np.int64)
 
 
 def interpolate(n: Column, level: float, low: Column, high: Column) -> Column:

@@ -3,6 +3,7 @@ import datetime
 import numpy as np
 import pytest
 
+from riskbands.functions.scalars import to_basis_points
 from riskbands.operators import materialize
 from riskbands.operators.resample import (
     attach_draws,
@@ -13,6 +14,7 @@ from riskbands.operators.resample import (
     trial_hashes_python,
     trial_table,
     weighted_bands,
+    whole_basis_points,
 )
 
 
@@ -87,3 +89,9 @@ def test_attached_draws_drop_undrawn_scenarios(spark):
     scenarios = spark.createDataFrame([(2, 0), (2, 1)], "m bigint, idx bigint")
     draws = spark.createDataFrame([(2, [0, 7])], "m bigint, counts array<bigint>")
     assert [tuple(r) for r in attach_draws(scenarios, draws).collect()] == [(2, 1, 7)]
+
+
+def test_whole_basis_points_follow_the_column_function(spark):
+    values = [0.0, 0.07, -0.07, 0.001, -0.001, 1.000000005, 329.01000000499994, -3.3300000050000003, 5e-9, 4.9e-9, -5e-9, 12.345]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select(to_basis_points("v").alias("b"))
+    assert whole_basis_points(np.array(values)).tolist() == [r.b for r in df.collect()]
