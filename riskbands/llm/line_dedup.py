@@ -106,7 +106,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
                            F.col("n_dropped").alias("_n")).withColumnRenamed("keep", "_keep")
     joined = docs.withColumn("_own", row_tag(F.col("text"))).join(
         marks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_tag")), "left")
-    return joined.select(*[F.col(c) for c in docs.columns if c not in ("text", "n_dropped")],
+    return joined.select(*[F.col(c) for c in docs.columns if c not in ("text", "n_lines", "n_dropped")],
                          F.when(F.col("_keep").isNull(), F.col("text")).otherwise(
                              kept_text(F.col("text"), F.col("_keep"))).alias("text"),
                          F.size(lines(F.col("text"))).cast("long").alias("n_lines"),

@@ -19,7 +19,6 @@ are chosen from have a fixed size.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,7 +49,7 @@ def _pairs(hashes: str, gap: int) -> Column:
                       lambda a, b: F.xxhash64(a, b))
 
 
-def _without(text: Column, chars: str) -> Column:
+def _count_of(text: Column, chars: str) -> Column:
     return F.length(text) - F.length(F.translate(text, chars, ""))
 
 
@@ -67,9 +66,9 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         docs.withColumn("_words", F.transform(words(F.col(text)), lambda w: F.xxhash64(w)))
         .withColumn("_lines", F.filter(lines(F.col(text)), lambda x: F.length(F.translate(x, BLANKS, "")) > 0))
         .withColumn("n_words", F.size("_words").cast("long"))
-        .withColumn("word_chars", (F.length(body) - _without(body, BLANKS)).cast("long"))
-        .withColumn("n_symbols", _without(body, SYMBOLS).cast("long"))
-        .withColumn("n_capitals", _without(body, CAPITALS).cast("long"))
+        .withColumn("word_chars", (F.length(body) - _count_of(body, BLANKS)).cast("long"))
+        .withColumn("n_symbols", _count_of(body, SYMBOLS).cast("long"))
+        .withColumn("n_capitals", _count_of(body, CAPITALS).cast("long"))
         .withColumn("n_text_lines", F.size("_lines").cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")))
     windows = (

@@ -1,7 +1,6 @@
 """Exact search against brute force; recall with relaxed pruning."""
 
 import numpy as np
-import pytest
 
 from riskbands.llm.vantage_search import VantageTree, nearest_vectors
 
