@@ -23,6 +23,7 @@ from riskbands.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title meta link datalist iframe object audio video canvas svg math".split())
+METADATA = frozenset("title meta link base style script noscript noframes template".split())  # all else ends the page head
 BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4"
     " h5 h6 header hr html legend li main menu nav ol p pre section summary table ul".split())
@@ -70,9 +71,15 @@ class TreeBuilder(HTMLParser):
             if tag in within:
                 return
 
+    def end_head(self) -> None:
+        while self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag not in METADATA:
+            self.end_head()
         if tag in BLOCKS:
             self.end({"p"}, HOLDS_P)
         if tag in ENDS:
@@ -90,6 +97,8 @@ class TreeBuilder(HTMLParser):
             self.end({tag}, {"table"} if tag not in ("table", "body") else set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\f\r"):
+            self.end_head()
         self.open[-1].children.append(data)
 
 

@@ -20,6 +20,16 @@ def test_layout(html, text):
     assert page_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>T</title><p>Hello", "Hello"),
+    ("<html><head>\n<meta charset=utf-8><title>T</title>\nHello <b>you</b>", "Hello you"),
+    ("<head><noscript><img alt=no></noscript><style>no</style><template><p>no</template><link><div>a</div></head>b", "a\nb"),
+    ("<head><head><title>T</title></head><body>a", "a"),
+])
+def test_head_ends_where_content_begins(html, text):
+    assert page_text(html) == text
+
+
 def test_table_of_pages(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None)], "page_id long, html string")
     assert sorted((tuple(r) for r in render_pages(pages).collect()), key=repr) == [(1, "a"), (1, "a"), (None, "")]
