@@ -5,7 +5,8 @@ authors leave out.  Everything a reader would see is then written: blocks
 stand on lines of their own, paragraphs and headings between blank lines,
 list items behind marks and indented by level, and the cells of a table in
 aligned columns.  Scripts, styles, the page head, and elements hidden by
-attribute or inline style are left out.
+attribute or inline style are left out.  Formulas and the labels of drawings
+are text too; their annotations, titles and definitions aren't shown.
 """
 
 from __future__ import annotations
@@ -22,8 +23,16 @@ from pyspark.sql import functions as F
 from riskbands.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title meta link datalist iframe object audio video canvas svg math".split())
+UNSEEN = frozenset("head script style template noscript title meta link datalist iframe object audio video canvas".split())
 METADATA = frozenset("title meta link base style script noscript noframes template".split())  # all else ends the page head
+#: Parts of drawings and formulas that aren't shown where they stand.
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask pattern marker annotation annotation-xml mphantom".split())
+#: Parts of drawings and formulas that hold HTML.
+HOLDS_HTML = frozenset("foreignobject desc title annotation-xml mi mn mo ms mtext".split())
+#: Tags that can't lie in a drawing or formula, and so end an open one.
+LEAVES_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol"
+    " p pre ruby s small span strong strike sub sup table tt u ul var".split())
 BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4"
     " h5 h6 header hr html legend li main menu nav ol p pre section summary table ul".split())
@@ -47,9 +56,15 @@ class Element:
     tag: str
     attrs: dict[str, str | None] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    drawn: bool = False  # part of an SVG drawing or a MathML formula
+    holds: str = "html"  # or "svg", where text isn't shown, "label", where it is, or "math"
 
     def hidden(self) -> bool:
-        return (self.tag in UNSEEN or "hidden" in self.attrs or bool(HIDING.search(self.attrs.get("style") or ""))
+        if self.drawn and (self.tag in UNDRAWN or self.attrs.get("display") == "none"
+                           or self.attrs.get("visibility") in ("hidden", "collapse")):
+            return True
+        return (self.tag in UNSEEN or "katex-mathml" in (self.attrs.get("class") or "")  # repeats a formula for screen readers
+                or "hidden" in self.attrs or bool(HIDING.search(self.attrs.get("style") or ""))
                 or (self.tag == "input" and (self.attrs.get("type") or "").lower() == "hidden"))
 
 
@@ -75,31 +90,45 @@ class TreeBuilder(HTMLParser):
         while self.open[-1].tag == "head":
             self.open.pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]], closed: bool = False) -> None:
         if tag == "html":
             return
         if tag not in METADATA:
             self.end_head()
+        if tag in LEAVES_DRAWING:
+            while self.open[-1].holds != "html":
+                self.open.pop()
         if tag in BLOCKS:
             self.end({"p"}, HOLDS_P)
         if tag in ENDS:
             self.end(*ENDS[tag])
-        element = Element(tag, dict(attrs))
+        holds = self.open[-1].holds
+        element = Element(tag, dict(attrs), drawn=holds != "html" or tag in ("svg", "math"))
+        if element.drawn:
+            element.holds = (tag if tag in ("svg", "math") else "html" if tag in HOLDS_HTML
+                             else "label" if tag == "text" and holds == "svg" else holds)
         self.open[-1].children.append(element)
-        if tag not in VOID:
+        if tag not in VOID and not (closed and element.drawn):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # outside of SVG the slash means nothing
+        self.handle_starttag(tag, attrs, closed=True)  # outside of drawings and formulas the slash means nothing
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID and tag != "html":
             self.end({tag}, {"table"} if tag not in ("table", "body") else set())
 
     def handle_data(self, data: str) -> None:
-        if data.strip(" \t\n\f\r"):
+        blank = not data.strip(" \t\n\f\r")
+        if not blank:
             self.end_head()
-        self.open[-1].children.append(data)
+        holds = self.open[-1].holds
+        if holds != "svg" and not (blank and holds == "math"):
+            self.open[-1].children.append(data)
+
+    def unknown_decl(self, data: str) -> None:
+        if data.startswith("CDATA[") and self.open[-1].drawn:
+            self.handle_data(data[6:])
 
 
 class Flow:
@@ -186,6 +215,23 @@ def table_lines(rows: list[list[tuple[int, list[str]]]]) -> list[str]:
     return out
 
 
+def stands_apart(node: Element) -> bool:
+    """Whether a part of a drawing or formula has a place of its own, so that its text doesn't join the text before."""
+    return node.drawn and (node.tag in ("svg", "text", "foreignobject", "mtd")
+                           or node.tag in ("tspan", "textpath") and ("x" in node.attrs or "y" in node.attrs))
+
+
+def drawn_children(node: Element) -> list[Element | str]:
+    """What is shown of a part of a drawing or formula: one choice of a switch, and fractions with a slash."""
+    parts = [c for c in node.children if isinstance(c, Element)]
+    if node.tag == "switch":
+        return sorted(parts, key=lambda c: "systemlanguage" in c.attrs)[:1]
+    if node.tag == "mfrac" and len(parts) == 2:
+        above, below = (["(", c, ")"] if c.tag == "mrow" and len(c.children) > 1 else [c] for c in parts)
+        return [*above, "/", *below]
+    return node.children
+
+
 def render(root: Element) -> str:
     """Visible text of a tree.  Works through a list instead of recursion, so nesting may be deep."""
     page = Flow()
@@ -217,13 +263,17 @@ def render(root: Element) -> str:
             elif tag == "tr" and tables:
                 tables[-1].append([])
             exact += tag in ("pre", "textarea")
+            if stands_apart(node):
+                flow.text(" ", False)
             todo.append((node, True))
-            shown = node.children
+            shown = drawn_children(node) if node.drawn else node.children
             if tag == "details" and "open" not in node.attrs:
                 shown = [c for c in shown if isinstance(c, Element) and c.tag == "summary"]
             todo += [(c, False) for c in reversed(shown)]
             continue
         exact -= tag in ("pre", "textarea")
+        if stands_apart(node):
+            flow.text(" ", False)
         if tag in ("li", "td", "th", "blockquote"):
             lines = flows.pop().done()
             if tag == "li":

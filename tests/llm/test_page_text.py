@@ -30,6 +30,22 @@ def test_head_ends_where_content_begins(html, text):
     assert page_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div>a <svg/> b</div>", "a b"),
+    ("<body>a <math/> b<p>c", "a b\n\nc"),
+    ("x<svg><title>no</title><desc/><defs><text>no</text></defs>no<g><text>Up</text><text>Down</text></g></svg>y", "x Up Down y"),
+    ("<svg><text><tspan x=0>one</tspan><tspan x=0>t<tspan>wo</tspan></tspan></text><text display=none>no</text></svg>", "one two"),
+    ("<svg><switch><foreignObject><p>Label</p></foreignObject><text>no</text></switch></svg>", "Label"),
+    ("<svg><text><![CDATA[a < b]]></text></svg>", "a < b"),
+    ("<div><svg><path d=''><p>after an open drawing</div>", "after an open drawing"),
+    ("so <math><semantics><mrow><mi>a</mi> <mo>=</mo> <mfrac><mn>1</mn><mrow><mi>b</mi><mo>+</mo><mi>c</mi></mrow></mfrac></mrow>"
+     "<annotation>no</annotation></semantics></math>.", "so a=1/(b+c)."),
+    ("<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>2</mn></mtd></mtr></mtable></math>", "1 2"),
+])
+def test_text_of_drawings_and_formulas(html, text):
+    assert page_text(html) == text
+
+
 def test_table_of_pages(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None)], "page_id long, html string")
     assert sorted((tuple(r) for r in render_pages(pages).collect()), key=repr) == [(1, "a"), (1, "a"), (None, "")]
