@@ -18,7 +18,8 @@ compared with a few centres first, which joins most of them into one group.
 What is left are pairs from different groups in buckets of five nodes or
 more; all of these are compared in blocks, which return links only.
 No link that could join two groups is left out, other than by a missed band:
-at the threshold 0.8 that happens to one pair in 200,000.
+at the threshold 0.8 that happens to one pair in 200,000, and the sketches
+rule out fewer.
 """
 
 from __future__ import annotations
@@ -156,17 +157,22 @@ def may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], perce
 
     ``a`` and ``b`` give a node's column by name.  At the threshold ``t`` the
     union holds ``(|A| + |B|) / (1 + t)`` shingles, which fill a known number of
-    ranges; ``t`` of these must have equal samples, less what chance explains.
+    ranges; ``t`` of these must have equal samples, less what chance explains:
+    which shingles are the samples, how many ranges are filled, and bits that
+    meet in the sketch.  The margin is Bernstein's, as a small union has few
+    shingles that meet in a range and their number is far from normal.
     """
     t, sizes = percent / 100, a("n_shingles") + b("n_shingles")
     ones = sum(F.bit_count(F.get(a("sketch"), i).bitwiseXOR(F.get(b("sketch"), i))) for i in range(SKETCH_BITS // 64))
     differing = -SKETCH_BITS / 2 * F.log(F.greatest(F.lit(1e-9), 1 - 2 * ones / SKETCH_BITS))
     union = sizes / (1 + t)
     filled = RANGES * (1 - F.exp(-union / RANGES))
-    variance = t * (1 - t) / filled * F.greatest(F.lit(0.0), 1 - filled / union) + 1e-4
+    filled_variance = (RANGES - filled) * (1 - (1 + union / RANGES) * (1 - filled / RANGES))
+    variance = (t * (1 - t) / filled * F.greatest(F.lit(0.0), 1 - filled / union)
+                + t * t * F.greatest(F.lit(0.0), filled_variance) / (filled * filled) + 1e-4)
     equal = (a("samples") + b("samples") - differing) / 2
     return ((100 * F.least(a("n_shingles"), b("n_shingles")) >= percent * F.greatest(a("n_shingles"), b("n_shingles")))
-            & (equal / filled >= t - SIGMAS * F.sqrt(variance) - 1 / union))
+            & (equal / filled >= t - SIGMAS * F.sqrt(variance) - SIGMAS ** 2 / 6 / filled - 1 / union))
 
 
 def are_similar(a: Column, b: Column, percent: int) -> Column:

@@ -45,6 +45,15 @@ def test_same_groups_as_all_pairs(spark, documents, monkeypatch):
     assert sorted(got, key=repr) == sorted(brute_force(rows, 2, 80), key=repr)
 
 
+def test_short_copies_at_the_threshold_are_linked(spark, documents):
+    rows = []
+    for n, first in (20, 2178), (60, 2157):  # several of these words fall in one range of hashes
+        words = [f"w{i}" for i in range(first, first + n)]
+        rows += [(n, " ".join(words[n // 10:])), (n + 1, " ".join(words[:-(n // 10)]))]
+    got = {r.doc_id: r.component_id for r in group_near_copies(documents(rows), 1).collect()}
+    assert got == {20: 20, 21: 20, 60: 60, 61: 60}
+
+
 def test_links_between_groups_leave_out_joined_pairs():
     sets = [np.arange(0, 100), np.arange(5, 105), np.arange(10, 110), np.arange(500, 600)]
     members = pd.DataFrame({"node": [4, 3, 2, 1], "group": [2, 3, 2, 1], "block": 0, "i": 0, "j": 0, "shingles": sets})
