@@ -4,12 +4,14 @@ A document is measured by four shares that are high in junk: symbols among
 its characters, capitals among its characters, repeated lines, and words in
 repeated passages.  A rule rejects documents whose share is above a cutoff,
 and every stratum (language) has its own cutoffs.  They come from labelled
-documents: of the cutoffs for which an exact binomial test shows that the
-rule rejects at most ``max_false_rejection`` of the good documents, the one
-that separates bad from good documents best is taken.
-The tests of all rules and strata together err with probability ``risk`` at
-most (Bonferroni).  A cutoff above a tested one rejects fewer documents, so
-choosing among those needs no further correction.
+documents: the bad ones and a quarter of the good ones choose for each rule
+the cutoff that separates them best.  An exact binomial test on the other good
+documents then shows that all rules together reject at most
+``max_false_rejection`` of the good ones; where it doesn't, the rules that
+gain least are dropped until it does.
+The tests of all strata together err with probability ``risk`` at most
+(Bonferroni).  Fewer rules reject fewer documents, and their order is set
+before the test, so choosing how many stay needs no further correction.
 
 Everything is DataFrame expressions.  Labelled documents are counted per
 stratum, rule and thousandth of the share, so the tables that the cutoffs
@@ -33,6 +35,7 @@ PASSAGE_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 STEPS = 1000  # cutoffs are thousandths of a share
+GUIDES = 4  # one in so many good labelled documents helps to choose cutoffs; the others test them
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_text_lines", "n_repeat_words"]
 RULES = {
@@ -134,32 +137,48 @@ def choose_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.05, risk:
                    good_per_bad: float = 5.0) -> DataFrame:
     """One row per stratum with a cutoff per rule, in thousandths; null where none is proven.
 
-    ``labelled`` has ``stratum``, ``good`` (boolean) and the ``COUNTS``.  A
-    cutoff must reject so few good documents that a true rate above
-    ``max_false_rejection`` is refuted.  Of these, the one with most bad
-    rejections is taken, a wrongly rejected good one weighing as
-    ``good_per_bad`` bad ones; ties go to the higher cutoff.  A stratum with
-    too few labels for any proof gets no cutoffs and loses no documents.
+    ``labelled`` has ``doc_id``, ``stratum``, ``good`` (boolean) and the
+    ``COUNTS``.  The cutoffs of a stratum must reject so few good documents
+    that a true rate of all its rules together above ``max_false_rejection``
+    is refuted.  Each rule's cutoff is, of those that may pass by what the
+    choosing documents show, the one with most bad rejections, a wrongly
+    rejected good one weighing as ``good_per_bad`` bad ones; ties go to the
+    higher cutoff.  A stratum with too few labels for any proof gets no
+    cutoffs and loses no documents.
     """
-    rules = F.array(*[F.struct(F.lit(r).alias("rule"), _step(r).alias("step")) for r in RULES])
-    counted = (labelled.select("stratum", "good", F.explode(rules).alias("r"))
+    tests = F.col("good") & (F.pmod(F.xxhash64("doc_id"), F.lit(GUIDES)) > 0)
+    steps = materialize(labelled.select("stratum", "good", tests.alias("tests"), *[_step(r).alias(r) for r in RULES]))
+    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("step")) for r in RULES])
+    counted = (steps.select("stratum", "good", "tests", F.explode(rules).alias("r"))
                .groupBy("stratum", "r.rule", "r.step")
-               .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
+               .agg(F.count_if(F.col("good") & ~F.col("tests")).alias("good"), F.count_if(~F.col("good")).alias("bad"),
+                    F.count_if("tests").alias("tests")))
     higher = (Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
               .rowsBetween(Window.unboundedPreceding, -1))
     whole = Window.partitionBy("stratum", "rule")
-    above = (counted.withColumn("n_good", F.sum("good").over(whole))
-             .withColumn("good_above", F.coalesce(F.sum("good").over(higher), F.lit(0)))
-             .withColumn("bad_above", F.coalesce(F.sum("bad").over(higher), F.lit(0))))
-    tests = materialize(above)
-    strata = tests.select("stratum").distinct().count()
-    gain = F.col("bad_above") - good_per_bad * F.col("good_above")
-    chosen = (tests.where((gain > 0) & (F.col("n_good") > 0))
-              .where(binomial_tail(F.col("good_above"), F.col("n_good"), max_false_rejection)
-                     <= risk / max(1, strata * len(RULES)))
-              .groupBy("stratum", "rule").agg(F.max(F.struct(gain.alias("gain"), "step")).alias("best")))
-    return chosen.groupBy("stratum").agg(
-        *[F.max(F.when(F.col("rule") == r, F.col("best.step"))).alias(f"max_{r}") for r in RULES])
+    above = materialize(counted.withColumn("n_tests", F.sum("tests").over(whole))
+                        .withColumn("good_above", F.coalesce(F.sum("good").over(higher), F.lit(0)))
+                        .withColumn("bad_above", F.coalesce(F.sum("bad").over(higher), F.lit(0))))
+    level = risk / max(1, above.select("stratum").distinct().count())
+    gain = F.col("bad_above") - good_per_bad * GUIDES * F.col("good_above")
+    expected = F.least((GUIDES - 1) * F.col("good_above"), F.col("n_tests"))
+    best = (above.where((gain > 0) & (F.col("n_tests") > 0))
+            .where(binomial_tail(expected, F.col("n_tests"), max_false_rejection) <= level)
+            .groupBy("stratum", "rule").agg(F.max(F.struct(gain.alias("gain"), "step")).alias("best"))
+            .withColumn("place", F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("best.gain"), "rule"))))
+    chosen = materialize(best.groupBy("stratum").agg(
+        *[F.max(F.when(F.col("rule") == r, F.col(c))).alias(f"{name}_{r}")
+          for r in RULES for name, c in (("max", "best.step"), ("place", "place"))]))
+
+    # a good document is lost as soon as the first rule that rejects it is in use
+    first = F.least(*[F.when(F.col(r) > F.col(f"max_{r}"), F.col(f"place_{r}")) for r in RULES])
+    places = range(1, len(RULES) + 1)
+    lost = (lookup_join(steps.where("tests"), chosen, ["stratum"]).withColumn("first", first).groupBy("stratum")
+            .agg(F.count("*").alias("n"), *[F.count_if(F.col("first") <= i).alias(f"lost_{i}") for i in places]))
+    proven = materialize(lost).select("stratum", F.greatest(*[
+        F.when(binomial_tail(F.col(f"lost_{i}"), F.col("n"), max_false_rejection) <= level, i) for i in places]).alias("proven"))
+    return chosen.join(proven, "stratum").select(
+        "stratum", *[F.when(F.col(f"place_{r}") <= F.col("proven"), F.col(f"max_{r}")).alias(f"max_{r}") for r in RULES])
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

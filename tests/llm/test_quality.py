@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskbands.llm.quality_neighbours import fit_neighbours, score_quality
-from riskbands.llm.quality_rules import binomial_tail, judge_documents, measure_texts
+from riskbands.llm.quality_rules import COUNTS, RULES, binomial_tail, choose_cutoffs, judge_documents, measure_texts
 
 
 def made_up(rng, good):
@@ -42,6 +42,19 @@ def test_rules_reject_junk_and_spare_good_documents(spark, documents):
     assert kept.count(False) == 2
 
 
+def test_all_rules_together_spare_good_documents(spark):
+    parts = [part for part, _ in RULES.values()]
+    rows = []
+    for i in range(12000):  # each rule would reject 3% of the good documents, and others than the next rule
+        high = parts if i % 2 else [p for n, p in enumerate(parts) if i // 2 % 100 in range(3 * n, 3 * n + 3)]
+        rows.append((i, "en", i % 2 == 0, *[50 if c in high else 0 if c in parts else 100 for c in COUNTS]))
+    labelled = spark.createDataFrame(rows, "doc_id long, stratum string, good boolean, " + ", ".join(f"{c} long" for c in COUNTS))
+    cutoffs = choose_cutoffs(labelled).first().asDict()
+    used = [part for rule, (part, _) in RULES.items() if cutoffs[f"max_{rule}"] is not None]
+    lost = sum(good and any(dict(zip(COUNTS, counts))[p] for p in used) for _, _, good, *counts in rows)
+    assert used and lost <= 0.05 * 6000
+
+
 def test_neighbours_vote_on_new_texts(spark, documents):
     rng = random.Random(2)
     labels = [int(i % 5 > 0) for i in range(300)]
