@@ -11,3 +11,12 @@ def documents(spark):
     def build(rows):
         return spark.createDataFrame([(i, text, "en", source[0] if source else "s", len(text or "")) for i, text, *source in rows], SCHEMA)
     return build
+
+
+@pytest.fixture()
+def documents_folder(spark, scratch):
+    """Write whole rows of ``documents`` that a test makes up, and give the folder of tables."""
+    def build(rows, schema=SCHEMA):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
+        return scratch
+    return build
