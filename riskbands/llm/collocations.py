@@ -31,7 +31,7 @@ from riskbands.tables import read_table
 BREAK = b"\xff"  # in no UTF-8 text
 LOWER_AND_CUT = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
 COUNTED_BYTES = 64 << 20  # of text, before a task sends on its word counts
-FILTER_ENTRIES = 4_000_000  # sequences in a task's filter before it is sent on
+FILTER_ENTRIES = 2_000_000  # sequences in a task's filter before it is sent on
 PART_ENTRIES = 2_000_000  # sequences that share a quotient, about
 BITMAP_BITS = 1 << 28  # at most
 VOCABULARY_BYTES = 64 << 20  # of frequent words that are sent to every task
@@ -84,7 +84,7 @@ def number_texts(docs: DataFrame, words: DataFrame, vocabulary_bytes: int = VOCA
             for batch in batches:
                 yield from _rows_of_numbers((text, sent.value.get(lang, {})) for lang, text in zip(batch["lang"], batch["text"]))
 
-        return docs.mapInPandas(number, "ids array<long>")
+        return docs.mapInPandas(number, "ids array<int>")
 
     def own_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,19 +99,19 @@ def number_texts(docs: DataFrame, words: DataFrame, vocabulary_bytes: int = VOCA
     texts = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
     found = lookup_join(texts.mapInPandas(own_words, "row long, lang string, word string"), words, ["lang", "word"])
     own = found.groupBy("row").agg(F.collect_list(F.struct("word", "id")).alias("own"))  # a text's own words
-    return texts.join(own, "row", "left").select("text", "own").mapInPandas(number_own, "ids array<long>")
+    return texts.join(own, "row", "left").select("text", "own").mapInPandas(number_own, "ids array<int>")
 
 
-def _rows_of_numbers(texts: Iterator[tuple[str | None, dict[bytes, int]]], row_size: int = 1_000_000) -> Iterator[pd.DataFrame]:
+def _rows_of_numbers(texts: Iterator[tuple[str | None, dict[bytes, int]]], row_size: int = 250_000) -> Iterator[pd.DataFrame]:
     ids: list[int] = []
     for text, known in texts:
         ids += [known.get(w, 0) for w in split_words(text)]
         ids.append(0)
         if len(ids) >= row_size:
-            yield pd.DataFrame({"ids": [np.array(ids)]})
+            yield pd.DataFrame({"ids": [np.array(ids, dtype=np.int32)]})
             ids = []
     if ids:
-        yield pd.DataFrame({"ids": [np.array(ids)]})
+        yield pd.DataFrame({"ids": [np.array(ids, dtype=np.int32)]})
 
 
 def _places(ids: np.ndarray, size: int) -> list[np.ndarray]:
@@ -149,19 +149,18 @@ def count_phrases(texts: DataFrame, size: int, bits: int, n_words: int, min_coun
         held: list[list[np.ndarray]] = []
 
         def parts() -> pd.DataFrame:
-            limbs = permute([np.concatenate(p) for p in zip(*held)], bits)
+            limbs = permute([np.concatenate(p).astype(np.uint64) for p in zip(*held)], bits)
             held.clear()
             return pd.DataFrame(filter_parts(limbs, widths, quotient_bits), columns=["quotient", "entries", "body"])
 
         for batch in batches:
             for ids in batch["ids"]:
-                ids = ids.astype(np.uint64)
                 if len(ids) < size:
                     continue
                 places = _places(ids, size)
                 whole = np.logical_and.reduce([p != 0 for p in places])
                 if sent is not None:
-                    frequent = _passes(sent.value, marks(_places(ids, size - 1)))
+                    frequent = _passes(sent.value, marks(_places(ids.astype(np.uint64), size - 1)))
                     whole &= frequent[:-1] & frequent[1:]
                 held.append([p[whole] for p in places])
                 if sum(len(h[0]) for h in held) > FILTER_ENTRIES:
@@ -220,11 +219,11 @@ def mine_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, top:
     words = materialize(number_rows(counted.where(F.col("n") >= min_count).withColumn("all", F.lit(0)), "all", ["lang", "word"])
                         .select("lang", "word", "n", (F.col("pos") + 1).alias("id")))
     bits = max(8, words.count().bit_length())
-    if bits > 32:
-        raise ValueError("more than 4 billion frequent words; raise min_count")
+    if bits > 31:
+        raise ValueError("more than 2 billion frequent words; raise min_count")
     folder = new_work_dir(docs.sparkSession, "phrases")
     number_texts(docs, words.select("lang", "word", "id"), vocabulary_bytes).write.parquet(folder)
-    texts = docs.sparkSession.read.schema("ids array<long>").parquet(folder)
+    texts = docs.sparkSession.read.schema("ids array<int>").parquet(folder)
 
     n_words = totals.agg(F.sum("n")).first()[0] or 0
     phrases, shorter = words.select(F.array("id").alias("ids"), F.col("n").alias("a")), None
