@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskbands.operators.materialize import lookup_join
+
 
 def equal_allocation(holdings: DataFrame) -> DataFrame:
     """Split each fund equally: ``amount = total / n``, ``weight = amount / total``."""
@@ -79,6 +81,26 @@ def rebalance_lots(bands: DataFrame, weights: DataFrame) -> DataFrame:
                     (F.col("weight") * F.col("total")).alias("amount"), "n"))
 
 
+def rebalance_orders(bands: DataFrame, weights: DataFrame, prices: DataFrame) -> DataFrame:
+    """What to trade to rebalance once: half of every loser is sold, the money buys equal parts of the gainers.
+
+    ``weights`` has ``portfolio_id, symbol, amount`` and ``prices`` has
+    ``symbol, price_date, price``.  ``trade`` is in dollars, negative to
+    sell; without a gainer the money stays in cash.  Symbols without a price
+    have null shares.
+
+    Columns: portfolio_id, symbol, amount, trade, price_date, price, shares.
+    """
+    fund = Window.partitionBy("portfolio_id")
+    loses = F.col("p50") <= 0
+    freed = F.coalesce(F.sum(F.when(loses, F.col("amount") / 2)).over(fund), F.lit(0.0))
+    bought = F.try_divide(freed, F.count_if(~loses).over(fund))
+    orders = (with_medians(bands, weights).withColumn("_bought", bought)
+              .select("portfolio_id", "symbol", "amount", F.when(loses, -F.col("amount") / 2).otherwise(F.col("_bought")).alias("trade")))
+    return (lookup_join(orders, prices, ["symbol"], "left", salts=16)
+            .select("portfolio_id", "symbol", "amount", "trade", "price_date", "price", (F.col("trade") / F.col("price")).alias("shares")))
+
+
 def rebalance(bands: DataFrame, holdings: DataFrame) -> DataFrame:
     """Halve losers once and share the freed money equally among gainers.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -40,6 +40,8 @@ PORTFOLIO_PASS = 2
 DRAWS_SCHEMA = "m bigint, counts array<bigint>"
 # Trial hashes counted at once in a task, 8 bytes each.
 HASH_BLOCK = 4_000_000
+# Tables of draw counts that are sent to all tasks, in rows of at most a few thousand days.
+SMALL_DRAWS = 2_000
 
 
 def trial_hash_column(seed: int, pass_no: int, trial: Column | str) -> Column:
@@ -157,6 +159,50 @@ def poisson_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int =
             .mapInPandas(_poisson_batches(seed, pass_no, trials), DRAWS_SCHEMA))
 
 
+def alias_table(chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For draws with unequal chances: per cell, how much of it is its own, and which number has the rest.
+
+    Cells are equally likely.  Each number with less than an even share keeps
+    its cell in part, and one with more than that fills it up (Vose, 1991).
+    """
+    share = chances * (len(chances) / chances.sum())
+    other = np.arange(len(share))
+    poor, rich = [list(np.flatnonzero(x)) for x in (share < 1, share >= 1)]
+    while poor and rich:
+        cell = poor.pop()
+        other[cell] = rich[-1]
+        share[rich[-1]] -= 1 - share[cell]
+        if share[rich[-1]] < 1:
+            poor.append(rich.pop())
+    share[poor + rich] = 1
+    return share, other
+
+
+def recent_counts(decay: float) -> Callable[[DataFrame, int, int, int], DataFrame]:
+    """A way to draw like ``draw_counts`` that prefers late scenarios.
+
+    The last of ``m`` scenarios is the likeliest; each one before it has
+    ``decay`` times the chance of the next.  A draw takes constant time,
+    whatever ``m`` is, and depends only on (seed, pass, m).
+    """
+    def draw(m_values: DataFrame, seed: int, pass_no: int, trials: int) -> DataFrame:
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for m in map(int, batch["m"]):
+                    share, other = alias_table(decay ** np.arange(m - 1, -1, -1, dtype=float))
+                    counts = np.zeros(m, dtype=np.int64)
+                    random = np.random.default_rng([seed, pass_no, m])
+                    for start in range(0, trials, HASH_BLOCK):
+                        point = random.random(min(HASH_BLOCK, trials - start)) * m
+                        cell = point.astype(np.int64)
+                        counts += np.bincount(np.where(point - cell < share[cell], cell, other[cell]), minlength=m)
+                    yield pd.DataFrame({"m": [m], "counts": [counts]})
+
+        distinct = m_values.select(F.col("m").cast("bigint")).where(F.col("m") > 0).distinct()
+        return distinct.repartition(_partitions_for(m_values)).mapInPandas(count, DRAWS_SCHEMA)
+    return draw
+
+
 def number_by_date(days: DataFrame, key: str | Sequence[str] = "portfolio_id") -> DataFrame:
     """Add ``idx`` (0 to m-1 in date order) and ``m`` to per-(key, date) rows.
 
@@ -229,6 +275,26 @@ def holding_bands(days: DataFrame, offsets: DataFrame, draws: DataFrame) -> Data
         _band_batches, "portfolio_id bigint, symbol string, p05 double, p50 double, p95 double")
 
 
+def series_bands(series: DataFrame, draws: DataFrame | None = None) -> DataFrame:
+    """``portfolio_id, days, p05, p50, p95`` of each fund's days as often as they were drawn, or once each.
+
+    ``series`` has ``portfolio_id, pct``, the returns of a fund's days in
+    order, and ``draws`` (``m, counts``) how often each of ``m`` days was drawn.
+    """
+    rows = series.select("portfolio_id", F.lit("").alias("symbol"), F.lit(1.0).alias("weight"), "pct", F.size("pct").cast("bigint").alias("m"))
+    if draws is None:
+        rows = rows.withColumn("draws", F.array_repeat(F.lit(1).cast("bigint"), F.col("m").cast("int")))
+    else:
+        rows = lookup_join(rows, draws.select("m", F.col("counts").alias("draws")), ["m"], row_limit=SMALL_DRAWS, salts=16)
+    return rows.mapInPandas(_series_batches, "portfolio_id bigint, days bigint, p05 double, p50 double, p95 double")
+
+
+def _series_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for bands in _band_batches(iter([batch])):
+            yield bands.drop(columns="symbol").assign(days=batch["m"])
+
+
 def _band_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if not len(batch):

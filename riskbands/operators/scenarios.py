@@ -8,10 +8,11 @@ returns of current quotes.  ``weights`` has ``portfolio_id``, ``symbol``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbands.functions.scalars import to_basis_points
+from riskbands.operators.day_matrix import fund_series, series_rows
 from riskbands.operators.materialize import lookup_join, materialize
 
 
@@ -92,18 +93,66 @@ def portfolio_days(returns: DataFrame, weights: DataFrame, days: DataFrame | Non
     make up for a missing one.  One row per (portfolio_id, date) complete:
     ``pct = sum(pct * weight)`` and ``bps = ceil(round(pct * 100, 6))``.
     ``days`` is the materialised history when the caller already has it.
-    With the history broadcast, the per-fund aggregation runs in the
-    funds' own partitions without a shuffle.
     """
-    days = history(returns) if days is None else days
-    per_day = (with_history(weights.select("portfolio_id", "symbol", "weight", "n"), days)
-               .groupBy("portfolio_id", "date")
-               .agg(F.count("*").alias("held"), F.first("n").alias("n"),
-                    F.sum(F.col("pct_sum") * F.col("weight")).alias("pct")))
-    return (per_day.where(F.col("held") == F.col("n"))
-            .select("portfolio_id", "date", "pct", to_basis_points("pct").alias("bps")))
+    series = fund_series(history(returns) if days is None else days, weights)
+    return series_rows(series).select("portfolio_id", "date", "pct", to_basis_points("pct").alias("bps"))
+
+
+WORD_DAYS = 64  # dates in one word of a bitmap
+
+
+def date_bitmaps(returns: DataFrame) -> DataFrame:
+    """``symbol, word, dates``: the dates with a return row as bits, 64 dates a word."""
+    day = F.unix_date("date")
+    return returns.groupBy("symbol", F.floor(day / WORD_DAYS).cast("int").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(WORD_DAYS)))).alias("dates"))
+
+
+def bitmap_dates(word: Column, bits: Column) -> Column:
+    """The dates of a word of a bitmap, as an array."""
+    set_ = F.filter(F.sequence(F.lit(0), F.lit(WORD_DAYS - 1)), lambda i: F.call_function("getbit", bits, i) == 1)
+    return F.transform(set_, lambda i: F.date_from_unix_date(word * WORD_DAYS + i))
 
 
 def complete_dates(returns: DataFrame, weights: DataFrame) -> DataFrame:
-    """``portfolio_id, date`` of each date on which every holding has a return."""
-    return portfolio_days(returns, weights).select("portfolio_id", "date")
+    """``portfolio_id, date`` of each date on which every holding has a return.
+
+    A fund's dates are the bitwise AND of its symbols' bitmaps, so a holding
+    moves a few words rather than a row per day.
+    """
+    held = lookup_join(spread_by_fund(weights.select("portfolio_id", "symbol", "n")), materialize(date_bitmaps(returns)), ["symbol"], salts=16)
+    common = (held.groupBy("portfolio_id", "word").agg(F.count("*").alias("held"), F.first("n").alias("n"), F.bit_and("dates").alias("dates"))
+              .where((F.col("held") == F.col("n")) & (F.col("dates") != 0)))
+    return common.select("portfolio_id", F.explode(bitmap_dates(F.col("word"), F.col("dates"))).alias("date"))
+
+
+def history_gaps(returns: DataFrame, holdings: DataFrame) -> DataFrame:
+    """``portfolio_id, symbol, complete_days, missing_days, blocked_days``: what each holding costs its fund's history.
+
+    A fund's candidate dates are those on which any holding has a return.  A
+    holding misses those on which it has none, and blocks those on which it
+    alone has none.  All of it is counted in bitmaps.  Symbols without any
+    return miss every candidate date.
+    """
+    held = materialize(lookup_join(spread_by_fund(holdings.select("portfolio_id", "symbol", "n")), materialize(date_bitmaps(returns)), ["symbol"], salts=16))
+    none, every = F.lit(0).cast("bigint"), F.lit(-1).cast("bigint")
+    gaps = F.aggregate(  # dates that one holding or more misses, and those that two or more miss
+        F.collect_list("dates"),
+        F.struct(F.when(F.first("absent") > 0, every).otherwise(none).alias("once"), F.when(F.first("absent") > 1, every).otherwise(none).alias("twice")),
+        lambda seen, dates: F.struct(seen["once"].bitwiseOR(F.bitwise_not(dates)).alias("once"),
+                                     seen["twice"].bitwiseOR(seen["once"].bitwiseAND(F.bitwise_not(dates))).alias("twice")))
+    # absent: how many holdings have no date at all in a word
+    counted = held.withColumn("absent", F.col("n") - F.count("*").over(Window.partitionBy("portfolio_id", "word")))
+    words = (counted.groupBy("portfolio_id", "word").agg(F.bit_or("dates").alias("any"), gaps.alias("gaps"))
+             .select("portfolio_id", "word", "any", F.bitwise_not("gaps.once").bitwiseAND(F.col("any")).alias("all"),
+                     F.col("gaps.once").bitwiseAND(F.bitwise_not("gaps.twice")).bitwiseAND(F.col("any")).alias("single")))
+    words = materialize(words)
+    count = lambda bits: F.sum(F.bit_count(bits))
+    funds = words.groupBy("portfolio_id").agg(count("any").alias("candidates"), count("all").alias("complete"), count("single").alias("singles"))
+    own = held.join(words, ["portfolio_id", "word"]).groupBy("portfolio_id", "symbol").agg(
+        count("dates").alias("has"), count(F.col("single").bitwiseAND(F.col("dates"))).alias("others"))
+    whole = lambda value: F.coalesce(value, F.lit(0)).cast("bigint")
+    return (holdings.select("portfolio_id", "symbol").join(funds, "portfolio_id", "left").join(own, ["portfolio_id", "symbol"], "left")
+            .select("portfolio_id", "symbol", whole(F.col("complete")).alias("complete_days"),
+                    (whole(F.col("candidates")) - whole(F.col("has"))).alias("missing_days"),
+                    (whole(F.col("singles")) - whole(F.col("others"))).alias("blocked_days")))

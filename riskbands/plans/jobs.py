@@ -21,7 +21,7 @@ from riskbands.operators import allocation, quotes, scenarios
 from riskbands.functions.scalars import to_basis_points as bps_of
 from riskbands.operators.materialize import lookup_join, materialize
 from riskbands.operators.resample import DEFAULT_TRIALS, poisson_counts
-from riskbands.plans import risk
+from riskbands.plans import backtests, risk
 from riskbands.session import new_work_dir
 from riskbands.sources.portfolios import holdings_table as parse_holdings
 from riskbands.sources.quote_files import TAGGED_QUOTE_COLUMNS, parse_quote_texts, tag_quote_symbols
@@ -40,6 +40,9 @@ from riskbands.tables import read_table
 SELECT_START = "2024-04-01"
 SELECT_END = "2024-06-30"
 
+# Day on which the backtest of rebalancing trades.
+REBALANCING_DATE = "2024-07-01"
+
 
 # -- shared inputs ----------------------------------------------------------
 
@@ -181,6 +184,11 @@ def complete_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenarios.complete_dates(returns_rows(spark, tables_dir), equal_weights(spark, tables_dir))
 
 
+def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days that each holding's missing returns take from its fund's history."""
+    return scenarios.history_gaps(returns_rows(spark, tables_dir), holdings(spark, tables_dir))
+
+
 def portfolio_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily return of each equally weighted fund on its complete dates."""
     return scenarios.portfolio_days(returns_rows(spark, tables_dir), equal_weights(spark, tables_dir))
@@ -317,6 +325,13 @@ def rebalanced_positions_risk(spark: SparkSession, tables_dir: str) -> DataFrame
     return risk.rebalanced_lots_risk(returns_rows(spark, tables_dir), held_weights(spark, tables_dir))
 
 
+def rebalance_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dollars and shares that each fund must trade to halve its losing lots."""
+    weights = materialize(held_weights(spark, tables_dir))
+    prices = materialize(quotes.latest_prices(quotes.current_quotes(tagged_quotes(spark, tables_dir))))
+    return allocation.rebalance_orders(risk.symbol_risk(returns_rows(spark, tables_dir), weights), weights, prices)
+
+
 def loss_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Part of each actual holding in its fund's worst days."""
     return risk.loss_drivers(returns_rows(spark, tables_dir), held_weights(spark, tables_dir))
@@ -337,3 +352,30 @@ def historical_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def historical_symbol_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain historical band of every symbol in the returns files."""
     return risk.historical_symbol_bands(returns_rows(spark, tables_dir))
+
+
+def recent_days_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Band of each fund's actual holdings when recent days are likelier to come again."""
+    return risk.recent_days_risk(returns_rows(spark, tables_dir), held_weights(spark, tables_dir))
+
+
+def ten_day_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worst, most likely and best dollar value of each fund's actual lots after ten trading days."""
+    return risk.horizon_risk(returns_rows(spark, tables_dir), held_weights(spark, tables_dir), days=10)
+
+
+# -- backtests --------------------------------------------------------------
+
+def backtest_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each equally weighted fund broke its forecast from the days before."""
+    return backtests.backtest_bands(returns_rows(spark, tables_dir), equal_weights(spark, tables_dir))
+
+
+def backtest_rebalancing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each fund would be worth with and without halving its losers on 2024-07-01."""
+    return backtests.backtest_rebalancing(returns_rows(spark, tables_dir), holdings(spark, tables_dir), REBALANCING_DATE)
+
+
+def rolling_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Band of each equally weighted fund over its latest 60 complete dates, day by day."""
+    return backtests.rolling_bands(returns_rows(spark, tables_dir), equal_weights(spark, tables_dir))

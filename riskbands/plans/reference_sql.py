@@ -379,3 +379,52 @@ sdrawn AS (SELECT n.symbol, n.bps, d.draws FROM snum n JOIN sdraws d USING (m, i
     _weighted_bands("sdrawn", ["symbol"], "bps", "draws", "sb") + """
 SELECT sb.symbol, c.days, sb.p05, sb.p50, sb.p95
 FROM sb JOIN (SELECT symbol, count(*) AS days FROM qret GROUP BY ALL) c USING (symbol)"""
+
+# -- backtests and gaps --------------------------------------------------------
+
+RETURNS_ONCE_CTE = RETURN_ROWS_CTE.replace("\nret AS", "\nret_lines AS") + """,
+ret_once AS (SELECT DISTINCT date, symbol, pct_change FROM ret_lines)"""
+
+BACKTEST_BANDS_SQL = _with(RETURNS_ONCE_CTE, "ret AS (FROM ret_once)", HOLDINGS_CTE, _portfolio_days("w", "pdays")) + """,
+forecast AS (
+  SELECT portfolio_id, bps, count(*) OVER earlier AS k,
+    round(quantile_cont(bps::DOUBLE, 0.05) OVER earlier, 6) AS p05, round(quantile_cont(bps::DOUBLE, 0.95) OVER earlier, 6) AS p95
+  FROM pdays WINDOW earlier AS (PARTITION BY portfolio_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT portfolio_id, count(*) AS days, count(*) FILTER (WHERE bps < p05) AS below, count(*) FILTER (WHERE bps > p95) AS above,
+  count(*) FILTER (WHERE bps < p05) / count(*) AS below_rate
+FROM forecast WHERE k >= 10 GROUP BY portfolio_id"""
+
+ROLLING_BANDS_SQL = _with(RETURN_ROWS_CTE, HOLDINGS_CTE, _portfolio_days("w", "pdays")) + """,
+bands AS (
+  SELECT portfolio_id, date, count(*) OVER latest AS k, quantile_cont(bps::DOUBLE, 0.05) OVER latest / 100 AS p05,
+    quantile_cont(bps::DOUBLE, 0.5) OVER latest / 100 AS p50, quantile_cont(bps::DOUBLE, 0.95) OVER latest / 100 AS p95
+  FROM pdays WINDOW latest AS (PARTITION BY portfolio_id ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW))
+SELECT portfolio_id, date, p05, p50, p95 FROM bands WHERE k = 60"""
+
+BACKTEST_REBALANCING_SQL = _with(
+    RETURNS_ONCE_CTE, "ret AS (FROM ret_once WHERE date < DATE '2024-07-01')",
+    HOLDINGS_CTE.replace("<> ''),", "<> '' AND " + _t("e") + " IN (SELECT symbol FROM ret)),"), REBALANCED_WEIGHTS_CTE) + """,
+growth AS (SELECT symbol, product(1 + pct_change / 100) AS g FROM ret_once WHERE date >= DATE '2024-07-01' GROUP BY symbol)
+SELECT portfolio_id, count(*) FILTER (WHERE is_loss) AS losers, sum(total / n * coalesce(g, 1)) AS equal_value,
+  sum(weight * total * coalesce(g, 1)) + max(total) - sum(weight * total) AS rebalanced_value
+FROM nw LEFT JOIN growth USING (symbol) GROUP BY portfolio_id"""
+
+HISTORY_GAPS_SQL = _with(RETURN_ROWS_CTE, HOLDINGS_CTE) + """,
+has AS (SELECT DISTINCT symbol, date FROM ret),
+held AS (SELECT w.portfolio_id, w.n, has.date, count(*) AS c FROM w JOIN has USING (symbol) GROUP BY ALL),
+gaps AS (
+  SELECT w.portfolio_id, w.symbol, held.c, w.n, has.symbol IS NULL AS missing
+  FROM w JOIN held USING (portfolio_id) LEFT JOIN has ON has.symbol = w.symbol AND has.date = held.date)
+SELECT w.portfolio_id, w.symbol, count(*) FILTER (WHERE g.c = g.n) AS complete_days, count(*) FILTER (WHERE g.missing) AS missing_days,
+  count(*) FILTER (WHERE g.missing AND g.c = g.n - 1) AS blocked_days
+FROM w LEFT JOIN gaps g USING (portfolio_id, symbol) GROUP BY ALL"""
+
+REBALANCE_ORDERS_SQL = _with(RETURN_ROWS_CTE, AMOUNTS_TO_WEIGHTS_CTE, _pass_one("bands1", "pw"), CURRENT_QUOTES_CTE) + """,
+traded AS (SELECT symbol, max(date) AS price_date, arg_max(close, date) AS price FROM cur WHERE close > 0 AND isfinite(close) GROUP BY symbol),
+freed AS (
+  SELECT portfolio_id, coalesce(sum(amount / 2) FILTER (WHERE p50 <= 0), 0) AS freed, count(*) FILTER (WHERE p50 > 0) AS gainers
+  FROM pw JOIN bands1 USING (portfolio_id, symbol) GROUP BY ALL),
+orders AS (
+  SELECT portfolio_id, symbol, amount, CASE WHEN p50 <= 0 THEN -amount / 2 ELSE freed / gainers END AS trade
+  FROM pw JOIN bands1 USING (portfolio_id, symbol) JOIN freed USING (portfolio_id))
+SELECT portfolio_id, symbol, amount, trade, price_date, price, trade / price AS shares FROM orders LEFT JOIN traded USING (symbol)"""

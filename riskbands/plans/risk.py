@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from riskbands.functions.scalars import dollar_value, to_basis_points
 from riskbands.operators.allocation import equal_weights, rebalance, rebalance_lots
+from riskbands.operators.horizon import horizon_sums
 from riskbands.operators.resample import (
+    BAND_NAMES,
     DEFAULT_SEED,
     DEFAULT_TRIALS,
     PORTFOLIO_PASS,
@@ -29,9 +31,12 @@ from riskbands.operators.resample import (
     draw_counts,
     holding_bands,
     number_by_date,
+    recent_counts,
+    series_bands,
     symbol_offsets,
     weighted_bands,
 )
+from riskbands.operators.day_matrix import fund_series, series_rows
 from riskbands.operators.materialize import materialize
 from riskbands.operators.scenarios import history, portfolio_days, symbol_days, with_history
 
@@ -59,9 +64,9 @@ def symbol_risk(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED
 
 def numbered_portfolio_days(returns: DataFrame, weights: DataFrame,
                             days: DataFrame | None = None) -> DataFrame:
-    """Complete days of each fund numbered by date, materialised:
-    ``portfolio_id, date, pct, bps, idx, m``."""
-    return materialize(number_by_date(portfolio_days(returns, weights, days)))
+    """Complete days of each fund numbered by date, materialised: ``portfolio_id, date, idx, m``."""
+    series = fund_series(history(returns) if days is None else days, weights)
+    return materialize(series_rows(series).select("portfolio_id", "date", "idx", "m"))
 
 
 def portfolio_risk(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED,
@@ -73,9 +78,34 @@ def portfolio_risk(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_S
     return that day), numbered by date.  A fund with no complete date has
     no row.
     """
-    numbered = numbered_portfolio_days(returns, weights, days)
-    draws = materialize(sampler(numbered.select("m"), seed, PORTFOLIO_PASS, trials))
-    return weighted_bands(attach_draws(numbered, draws), ["portfolio_id"])
+    series = materialize(fund_series(history(returns) if days is None else days, weights))
+    draws = materialize(sampler(series.select(F.size("days").alias("m")), seed, PORTFOLIO_PASS, trials))
+    return series_bands(series, draws).select("portfolio_id", "p05", "p50", "p95")
+
+
+RECENT_DECAY = 0.98
+
+
+def recent_days_risk(returns: DataFrame, weights: DataFrame, decay: float = RECENT_DECAY, seed: int = DEFAULT_SEED,
+                     trials: int = DEFAULT_TRIALS) -> DataFrame:
+    """``portfolio_id, days, p05, p50, p95`` like ``portfolio_risk``, but recent days are drawn more often.
+
+    Each complete date has ``decay`` times the chance of the next one.
+    """
+    series = materialize(fund_series(history(returns), weights))
+    draws = materialize(recent_counts(decay)(series.select(F.size("days").alias("m")), seed, PORTFOLIO_PASS, trials))
+    return series_bands(series, draws)
+
+
+def horizon_risk(returns: DataFrame, weights: DataFrame, days: int = 10) -> DataFrame:
+    """``portfolio_id, total, worst, likely, best`` after ``days`` trading days, from the exact distribution of their sum.
+
+    Each day is one of the fund's complete dates, all equally likely, and
+    returns add up without compounding.  ``weights`` has ``total``, too.
+    """
+    sums = horizon_sums(fund_series(history(returns), weights), days)
+    percent = sums.select("portfolio_id", *[(F.col(c) / 100).alias(c) for c in BAND_NAMES])
+    return scenario_values(percent, fund_totals(weights))
 
 
 def bootstrap(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED,
@@ -88,8 +118,7 @@ def bootstrap(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED,
 
 def historical_bands(returns: DataFrame, weights: DataFrame) -> DataFrame:
     """``portfolio_id, days, p05, p50, p95`` over the complete dates, each once."""
-    days = portfolio_days(returns, weights)
-    return weighted_bands(days, ["portfolio_id"], frequency=None, count="days")
+    return series_bands(fund_series(history(returns), weights))
 
 
 def historical_symbol_bands(returns: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ CASES = {
     "portfolio_risk_from_quotes": R.PORTFOLIO_RISK_FROM_QUOTES_SQL,
     "rebalanced_risk_from_quotes": R.REBALANCED_RISK_FROM_QUOTES_SQL,
     "symbol_risk_universe": R.SYMBOL_RISK_UNIVERSE_SQL,
+    "backtest_bands": R.BACKTEST_BANDS_SQL,
+    "backtest_rebalancing": R.BACKTEST_REBALANCING_SQL,
+    "rolling_bands": R.ROLLING_BANDS_SQL,
+    "history_gaps": R.HISTORY_GAPS_SQL,
+    "rebalance_orders": R.REBALANCE_ORDERS_SQL,
 }
 
 
