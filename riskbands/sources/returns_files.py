@@ -43,13 +43,21 @@ _PRICE = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i)nan|(?i)[+-
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _line_problem(raw: dict[str, Column], n_fields: Column) -> tuple[Column, dict[str, Column]]:
-    """What is wrong with a data line (null when nothing), and its typed fields."""
-    typed = {
-        name: (F.when(raw[name] == "", F.lit(None)).otherwise(raw[name]).try_cast(kind)
-               if kind != "string" else raw[name])
-        for name, kind in RETURNS_TYPES.items()
-    }
+def _computed_once(column: Column) -> Column:
+    """``column`` as a generated one.
+
+    Spark copies a plain column into every expression that uses it, filters
+    included; a generated one is computed once per row.
+    """
+    return F.explode(F.array(column))
+
+
+def _typed(raw: Column, kind: str) -> Column:
+    return raw if kind == "string" else F.when(raw != "", raw).try_cast(kind)
+
+
+def _line_problem(raw: dict[str, Column], typed: dict[str, Column], n_fields: Column) -> Column:
+    """What is wrong with a data line, given its fields as text and typed; null when nothing."""
     checks: list[tuple[Column, str]] = [
         (n_fields != len(RETURNS_COLUMNS), "expected 9 comma-separated fields"),
         (~raw["date"].rlike(_DATE) | typed["date"].isNull(), "date is not yyyy-MM-dd"),
@@ -67,7 +75,7 @@ def _line_problem(raw: dict[str, Column], n_fields: Column) -> tuple[Column, dic
     problem: Column = F.lit(None).cast("string")
     for bad, message in reversed(checks):
         problem = F.when(bad, F.lit(message)).otherwise(problem)
-    return problem, typed
+    return problem
 
 
 def is_header_line(line: Column | str) -> Column:
@@ -89,30 +97,24 @@ def parse_return_lines(
     blank, NaN or infinite pct_change fails the job with an error naming
     the path and line number.
 
-    A filter checks every line, also when a later step only counts rows or
-    keeps no data column, and every output column carries the check too, so
-    it holds whatever other filters Spark runs first.
+    Every line is split, typed and checked once, also when a later step only
+    counts rows or keeps other columns, and before any filter on its fields.
     """
-    parts = F.split(F.col(line), ",", -1)
     split = (lines.where(~is_header_line(line))
              .select(F.col(path).alias("path"), F.col(line_no).cast("bigint").alias("line_no"),
-                     F.size(parts).alias("_n"),
-                     *[strip_blank(F.get(parts, i)).alias(f"_raw_{name}")
-                       for i, name in enumerate(RETURNS_COLUMNS)]))
-    raw = {name: F.col(f"_raw_{name}") for name in RETURNS_COLUMNS}
-    problem, typed = _line_problem(raw, F.col("_n"))
-    checked = split.select("path", "line_no", problem.alias("_problem"),
-                           *[typed[name].alias(f"_typed_{name}") for name in RETURNS_COLUMNS])
+                     _computed_once(F.split(F.col(line), ",", -1)).alias("_fields")))
+    raw = {name: strip_blank(F.get("_fields", F.lit(i))) for i, name in enumerate(RETURNS_COLUMNS)}
+    read = split.select("path", "line_no", _computed_once(F.struct(
+        F.size("_fields").alias("n"), F.struct(*[text.alias(name) for name, text in raw.items()]).alias("raw"),
+        F.struct(*[_typed(raw[name], kind).alias(name) for name, kind in RETURNS_TYPES.items()]).alias("typed"))).alias("_line"))
+    problem = _line_problem({name: F.col(f"_line.raw.{name}") for name in RETURNS_COLUMNS},
+                            {name: F.col(f"_line.typed.{name}") for name in RETURNS_COLUMNS}, F.col("_line.n"))
+    found = read.select("path", "line_no", _computed_once(F.struct(problem.alias("problem"), F.col("_line.typed").alias("typed"))).alias("_found"))
     error = F.raise_error(F.concat(
         F.lit("malformed returns line "), F.col("path"), F.lit(":"),
-        F.col("line_no").cast("string"), F.lit(": "), F.col("_problem")))
-    guarded = [
-        F.when(F.col("_problem").isNull(), F.col(f"_typed_{name}"))
-        .otherwise(error.cast(RETURNS_TYPES[name])).alias(name)
-        for name in RETURNS_COLUMNS
-    ]
-    sound = F.when(F.col("_problem").isNull(), F.lit(True)).otherwise(error.cast("boolean"))
-    return checked.where(sound).select("path", "line_no", *guarded)
+        F.col("line_no").cast("string"), F.lit(": "), F.col("_found.problem")))
+    sound = F.when(F.col("_found.problem").isNull(), F.lit(True)).otherwise(error.cast("boolean"))
+    return found.where(sound).select("path", "line_no", *[F.col(f"_found.typed.{name}").alias(name) for name in RETURNS_COLUMNS])
 
 
 def classify_return_lines(lines: DataFrame) -> DataFrame:
