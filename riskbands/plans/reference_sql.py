@@ -428,3 +428,8 @@ orders AS (
   SELECT portfolio_id, symbol, amount, CASE WHEN p50 <= 0 THEN -amount / 2 ELSE freed / gainers END AS trade
   FROM pw JOIN bands1 USING (portfolio_id, symbol) JOIN freed USING (portfolio_id))
 SELECT portfolio_id, symbol, amount, trade, price_date, price, trade / price AS shares FROM orders LEFT JOIN traded USING (symbol)"""
+
+# -- fund returns from quotes ---------------------------------------------------
+
+FUND_RETURNS_FROM_QUOTES_SQL = _with(QUOTE_RETURNS_CTE, _QRET_AS_RET, HOLDINGS_CTE, _portfolio_days("w", "pdays")) + """
+SELECT portfolio_id, date, pct, bps FROM pdays"""

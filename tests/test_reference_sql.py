@@ -9,6 +9,7 @@ import pytest
 
 from riskbands.plans import jobs
 from riskbands.plans import reference_sql as R
+from riskbands.streaming import quotes_stream
 
 CASES = {
     "read_quotes_csv": R.READ_QUOTES_CSV_SQL,
@@ -98,6 +99,15 @@ def test_job_equals_reference_sql(spark, small_tables, name):
     assert_same_rows(df.collect(), rel.fetchall())
 
 
+@pytest.mark.parametrize("job, sql", [(quotes_stream.stream_portfolio_returns, R.FUND_RETURNS_FROM_QUOTES_SQL),
+                                      (quotes_stream.compact_landed_quotes, R.LOAD_QUOTES_SQL)])
+def test_maintained_table_equals_reference_sql(spark, small_tables, job, sql):
+    df = job(spark, small_tables)
+    rel = _duck(small_tables).execute(sql)
+    assert df.columns == [c[0] for c in rel.description]
+    assert_same_rows(df.collect(), rel.fetchall())
+
+
 @pytest.mark.parametrize("name", ["load_quotes", "daily_returns", "amounts_to_weights", "holdings_table",
                                   "portfolio_risk", "positions_value_at_risk"])
 def test_odd_tables(spark, tables_root, name):
