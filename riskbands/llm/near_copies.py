@@ -16,7 +16,8 @@ links connect form a group, of which one stays.
 A bucket of many similar nodes isn't expanded into its pairs.  Its nodes are
 compared with a few centres first, which joins most of them into one group.
 What is left are pairs from different groups in buckets of five nodes or
-more; all of these are compared in blocks, which return links only.
+more; all of these are compared in blocks, by sketches first and by full sets
+where these allow a link, and only links are returned.
 No link that could join two groups is left out, other than by a missed band:
 at the threshold 0.8 that happens to one pair in 200,000, and the sketches
 rule out fewer.
@@ -25,7 +26,8 @@ rule out fewer.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -152,27 +154,36 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("text").mapInPandas(shingle, "node long, shingles array<long>")
 
 
-def may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+NUMPY = SimpleNamespace(log=np.log, exp=np.exp, sqrt=np.sqrt, greatest=np.maximum, least=np.minimum, lit=float)
+
+
+def may_be_similar(a, b, ones, percent: int, by=F):
     """Whether sizes and sketches of two nodes allow their similarity to reach the threshold.
 
-    ``a`` and ``b`` give a node's column by name.  At the threshold ``t`` the
+    ``a`` and ``b`` give a node's ``n_shingles`` and ``samples`` by name, and
+    ``ones`` is the number of ones in the XOR of their sketches: columns, or
+    arrays if ``by`` is ``NUMPY``.  At the threshold ``t`` the
     union holds ``(|A| + |B|) / (1 + t)`` shingles, which fill a known number of
     ranges; ``t`` of these must have equal samples, less what chance explains:
     which shingles are the samples, how many ranges are filled, and bits that
     meet in the sketch.  The margin is Bernstein's, as a small union has few
     shingles that meet in a range and their number is far from normal.
     """
-    t, sizes = percent / 100, a("n_shingles") + b("n_shingles")
-    ones = sum(F.bit_count(F.get(a("sketch"), i).bitwiseXOR(F.get(b("sketch"), i))) for i in range(SKETCH_BITS // 64))
-    differing = -SKETCH_BITS / 2 * F.log(F.greatest(F.lit(1e-9), 1 - 2 * ones / SKETCH_BITS))
+    t, zero, sizes = percent / 100, by.lit(0.0), a("n_shingles") + b("n_shingles")
+    differing = -SKETCH_BITS / 2 * by.log(by.greatest(by.lit(1e-9), 1 - 2 * ones / SKETCH_BITS))
     union = sizes / (1 + t)
-    filled = RANGES * (1 - F.exp(-union / RANGES))
+    filled = RANGES * (1 - by.exp(-union / RANGES))
     filled_variance = (RANGES - filled) * (1 - (1 + union / RANGES) * (1 - filled / RANGES))
-    variance = (t * (1 - t) / filled * F.greatest(F.lit(0.0), 1 - filled / union)
-                + t * t * F.greatest(F.lit(0.0), filled_variance) / (filled * filled) + 1e-4)
+    variance = (t * (1 - t) / filled * by.greatest(zero, 1 - filled / union)
+                + t * t * by.greatest(zero, filled_variance) / (filled * filled) + 1e-4)
     equal = (a("samples") + b("samples") - differing) / 2
-    return ((100 * F.least(a("n_shingles"), b("n_shingles")) >= percent * F.greatest(a("n_shingles"), b("n_shingles")))
-            & (equal / filled >= t - SIGMAS * F.sqrt(variance) - SIGMAS ** 2 / 6 / filled - 1 / union))
+    return ((100 * by.least(a("n_shingles"), b("n_shingles")) >= percent * by.greatest(a("n_shingles"), b("n_shingles")))
+            & (equal / filled >= t - SIGMAS * by.sqrt(variance) - SIGMAS ** 2 / 6 / filled - 1 / union))
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    """Number of ones in the XOR of two sketches."""
+    return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64))
 
 
 def are_similar(a: Column, b: Column, percent: int) -> Column:
@@ -223,7 +234,8 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def link_groups(docs: DataFrame, sketches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node, group`` of all nodes that a link joins to another one."""
-    placed = sketches.select(F.explode("bands").alias("bucket"), "node")
+    # dealt out by bucket once, for finding the shared buckets and for their nodes
+    placed = sketches.dropDuplicates(["node"]).select(F.explode("bands").alias("bucket"), "node").repartition("bucket")
     shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     members = materialize(placed.join(shared.select("bucket"), "bucket").distinct())
     nodes = materialize(sketches.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
@@ -236,7 +248,8 @@ def link_groups(docs: DataFrame, sketches: DataFrame, shingle_words: int, percen
              .select(*_ordered(F.col("centre"), F.col("node"))).distinct())
     sides = {x: nodes.select(F.struct("n_shingles", "samples", "sketch").alias(x + x), F.col("node").alias(x)) for x in ("a", "b")}
     near = materialize(stars.join(sides["a"], "a").join(
-        sides["b"], (stars["b"] == sides["b"]["b"]) & may_be_similar(lambda c: F.col("aa")[c], lambda c: F.col("bb")[c], percent))
+        sides["b"], (stars["b"] == sides["b"]["b"]) & may_be_similar(
+            lambda c: F.col("aa")[c], lambda c: F.col("bb")[c], differing_bits(F.col("aa")["sketch"], F.col("bb")["sketch"]), percent))
         .select("a", stars["b"]))
     sets = _sets_of(near.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs, shingle_words)
     links = materialize(_with_sets(near, sets).where(are_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"))
@@ -252,11 +265,34 @@ def link_groups(docs: DataFrame, sketches: DataFrame, shingle_words: int, percen
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (left.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("bucket", "node", "group", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")))
-    more = materialize(dealt.join(_sets_of(left, nodes, docs, shingle_words), "node").groupBy("bucket", "i", "j")
+    # full sets travel only for nodes whose sketch allows a link within the blocks
+    may = materialize(dealt.join(nodes.select("node", "n_shingles", "samples", "sketch"), "node").groupBy("bucket", "i", "j").applyInPandas(
+        lambda g: nodes_with_candidates(g, percent), "bucket long, node long, group long, block int, i int, j int"))
+    more = materialize(may.join(_sets_of(may, nodes, docs, shingle_words), "node").groupBy("bucket", "i", "j")
                        .applyInPandas(lambda g: links_between_groups(g, percent), "a long, b long").distinct())
     return groups if more.isEmpty() else connected_groups(links.unionAll(more))
 
 
+def _compared(members: pd.DataFrame) -> np.ndarray:
+    """Which members are to be compared: those of different groups and, if there are two blocks, of different blocks."""
+    group, block = members["group"].to_numpy(), members["block"].to_numpy()
+    pairs = group[:, None] != group[None]
+    return pairs & (block[:, None] != block[None]) if members["i"].iloc[0] != members["j"].iloc[0] else pairs
+
+
+def nodes_with_candidates(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The members whose size and sketch allow a link to another one.
+
+    ``members`` has ``bucket, node, group, block, i, j, n_shingles, samples, sketch``.
+    """
+    bits = np.unpackbits(np.stack(members["sketch"].to_list()).astype(np.int64).view(np.uint8), axis=1).astype(np.float32)
+    count = bits.sum(axis=1)
+    ones = count[:, None] + count[None] - 2 * (bits @ bits.T)
+    own = {c: members[c].to_numpy(dtype=float) for c in ("n_shingles", "samples")}
+    may = may_be_similar(lambda c: own[c][:, None], lambda c: own[c][None], ones, percent, NUMPY) & _compared(members)
+    return members.loc[may.any(axis=1), ["bucket", "node", "group", "block", "i", "j"]]
+
+
 def links_between_groups(members: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links ``a, b`` between members of different groups, from products of their 0-1 shingle vectors.
 
@@ -276,12 +312,9 @@ def links_between_groups(members: pd.DataFrame, percent: int) -> pd.DataFrame:
         has = np.zeros((len(size), 4096), dtype=np.float32)
         has[owner[part], column[part] - start] = 1
         shared += has @ has.T
-    group, block, node = (members[c].to_numpy() for c in ("group", "block", "node"))
+    node = members["node"].to_numpy()
     linked = 100 * shared.astype(np.int64) >= percent * (size[:, None] + size[None] - shared.astype(np.int64))
-    linked &= group[:, None] != group[None]
-    if members["i"].iloc[0] != members["j"].iloc[0]:
-        linked &= block[:, None] != block[None]
-    a, b = np.nonzero(np.triu(linked, 1))
+    a, b = np.nonzero(np.triu(linked & _compared(members), 1))
     return pd.DataFrame({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
 
 
