@@ -321,8 +321,8 @@ def positions_symbol_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebalanced_positions_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole risk job per fund on its actual dollar lots."""
-    return risk.rebalanced_lots_risk(returns_rows(spark, tables_dir), held_weights(spark, tables_dir))
+    """The whole risk job per fund on its actual dollar lots; the new weights are written to a new folder."""
+    return risk.rebalanced_lots_risk(returns_rows(spark, tables_dir), held_weights(spark, tables_dir), new_work_dir(spark, "rebalanced-weights"))
 
 
 def rebalance_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

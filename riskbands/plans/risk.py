@@ -197,14 +197,17 @@ def rebalanced_risk(returns: DataFrame, holdings: DataFrame, seed: int = DEFAULT
     return scenario_values(bands, fund_totals(holdings))
 
 
-def rebalanced_lots_risk(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED,
+def rebalanced_lots_risk(returns: DataFrame, weights: DataFrame, weights_dir: str, seed: int = DEFAULT_SEED,
                          trials: int = DEFAULT_TRIALS) -> DataFrame:
     """``portfolio_id, total, worst, likely, best`` of funds with any weights after rebalancing each once.
 
-    ``weights`` has ``portfolio_id, symbol, total, weight, n``.
+    ``weights`` has ``portfolio_id, symbol, total, weight, n``.  Each
+    holding's new weight and dollar amount are written as Parquet to the new
+    folder ``weights_dir``.
     """
     days = history(returns)
-    moved = materialize(rebalance_lots(symbol_risk(returns, weights, seed, trials, days=days), weights))
+    rebalance_lots(symbol_risk(returns, weights, seed, trials, days=days), weights).write.parquet(weights_dir)
+    moved = returns.sparkSession.read.parquet(weights_dir)
     return scenario_values(portfolio_risk(returns, moved, seed, trials, days=days), fund_totals(weights))
 
 
