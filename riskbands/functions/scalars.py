@@ -48,6 +48,15 @@ def dollar_value(total: Column | str, pct: Column | str) -> Column:
     return (total + change).cast("bigint")
 
 
+def computed_once(column: Column) -> Column:
+    """``column`` as a generated one.
+
+    Spark copies a plain column into every expression that uses it, filters
+    included; a generated one is computed once per row.
+    """
+    return F.explode(F.array(column))
+
+
 def strip_blank(c: Column | str) -> Column:
     """Trim all leading and trailing white space, carriage returns included."""
     return F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r"))

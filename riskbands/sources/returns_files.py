@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskbands.functions.scalars import strip_blank
+from riskbands.functions.scalars import computed_once, strip_blank
 from riskbands.operators.materialize import lookup_join, materialize
 
 # Header line of a returns file, in file order.
@@ -43,15 +43,6 @@ _PRICE = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i)nan|(?i)[+-
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _computed_once(column: Column) -> Column:
-    """``column`` as a generated one.
-
-    Spark copies a plain column into every expression that uses it, filters
-    included; a generated one is computed once per row.
-    """
-    return F.explode(F.array(column))
-
-
 def _typed(raw: Column, kind: str) -> Column:
     return raw if kind == "string" else F.when(raw != "", raw).try_cast(kind)
 
@@ -102,14 +93,14 @@ def parse_return_lines(
     """
     split = (lines.where(~is_header_line(line))
              .select(F.col(path).alias("path"), F.col(line_no).cast("bigint").alias("line_no"),
-                     _computed_once(F.split(F.col(line), ",", -1)).alias("_fields")))
+                     computed_once(F.split(F.col(line), ",", -1)).alias("_fields")))
     raw = {name: strip_blank(F.get("_fields", F.lit(i))) for i, name in enumerate(RETURNS_COLUMNS)}
-    read = split.select("path", "line_no", _computed_once(F.struct(
+    read = split.select("path", "line_no", computed_once(F.struct(
         F.size("_fields").alias("n"), F.struct(*[text.alias(name) for name, text in raw.items()]).alias("raw"),
         F.struct(*[_typed(raw[name], kind).alias(name) for name, kind in RETURNS_TYPES.items()]).alias("typed"))).alias("_line"))
     problem = _line_problem({name: F.col(f"_line.raw.{name}") for name in RETURNS_COLUMNS},
                             {name: F.col(f"_line.typed.{name}") for name in RETURNS_COLUMNS}, F.col("_line.n"))
-    found = read.select("path", "line_no", _computed_once(F.struct(problem.alias("problem"), F.col("_line.typed").alias("typed"))).alias("_found"))
+    found = read.select("path", "line_no", computed_once(F.struct(problem.alias("problem"), F.col("_line.typed").alias("typed"))).alias("_found"))
     error = F.raise_error(F.concat(
         F.lit("malformed returns line "), F.col("path"), F.lit(":"),
         F.col("line_no").cast("string"), F.lit(": "), F.col("_found.problem")))
