@@ -70,7 +70,7 @@ class TermCounter:
             if terms:
                 out[row] = np.bincount(np.array(terms).ravel(), minlength=TERMS)
                 out[row, REPEAT] = sum(a == b for a, b in zip(words, words[1:]))
-                out[row, SHORT] = len(terms) < 20
+            out[row, SHORT] = len(terms) < 20  # also without any word
         return out
 
 

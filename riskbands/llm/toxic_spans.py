@@ -211,6 +211,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, rounds: int
 def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     """Fit on labelled texts: every third one serves for the document score, the others for the chain.
 
+    Beyond the first eight segments of a text, the chain learns only from those with a suspicious word.
+
     Without both classes among them the model scores every text by the share of toxic ones.
     """
     labels = np.array(toxic, dtype=float)
@@ -237,17 +239,24 @@ def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     return model
 
 
+PIECES = 10  # of a long text that is learned from
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: int, max_chars: int = 10_000) -> pd.DataFrame:
     """Up to ``max_docs`` labelled texts of each class, in a random but fixed order.
 
-    ``labels`` has ``doc_id`` and the column ``label`` (0 or 1).  Documents longer than ``max_chars`` are passed over
-    here (never when scoring), so the sample is bounded in bytes too.
+    ``labels`` has ``doc_id`` and the column ``label`` (0 or 1).  Of documents longer than ``max_chars``, as many
+    characters are taken here (never when scoring) in ``PIECES`` pieces from all over the text, so the sample is
+    bounded in bytes too.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("y"))
     order = F.xxhash64(F.lit("sample"), "doc_id")
     picked = known.where("y = 1").orderBy(order, "doc_id").limit(max_docs).unionAll(
         known.where("y = 0").orderBy(order, "doc_id").limit(max_docs))
-    rows = (docs.where(F.col("text").isNotNull() & (F.length("text") <= max_chars)).select("doc_id", "text")
+    size, step = max_chars // PIECES, (F.length("text") - max_chars // PIECES) / (PIECES - 1)
+    pieces = [F.substring("text", F.floor(step * i).cast("int") + 1, F.lit(size)) for i in range(PIECES)]
+    part = F.when(F.length("text") <= max_chars, F.col("text")).otherwise(F.concat_ws("\n", *pieces))
+    rows = (docs.where(F.col("text").isNotNull()).select("doc_id", part.alias("text"))
             .join(F.broadcast(picked), "doc_id")  # at most twice max_docs ids
             .withColumn("o", order))
     return rows.toPandas().sort_values(["o", "doc_id", "text"], ignore_index=True).drop_duplicates("doc_id", ignore_index=True)
