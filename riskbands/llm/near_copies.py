@@ -14,10 +14,12 @@ links connect form a group, of which one stays.
 * Pairs that remain are confirmed on the full sets.
 
 A bucket of many similar nodes isn't expanded into its pairs.  Its nodes are
-compared with a few centres first, which joins most of them into one group.
+compared with a few centres first: each node with one centre, which joins most
+of them into one group, and then with the others that this left apart.
 What is left are pairs from different groups in buckets of five nodes or
-more; all of these are compared in blocks, by sketches first and by full sets
-where these allow a link, and only links are returned.
+more; their sketches are all compared in blocks, and full sets only where
+these allow a link.
+A full set is sent straight to the places where it is compared, and no further.
 No link that could join two groups is left out, other than by a missed band:
 at the threshold 0.8 that happens to one pair in 200,000, and the sketches
 rule out fewer.
@@ -31,7 +33,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbands.operators.materialize import lookup_join, materialize
@@ -43,8 +45,10 @@ RANGES = 1024  # of hashes, each with one sample for the sketch
 SKETCH_BITS = 2048
 SIGMAS = 5  # standard deviations that an estimate may lie below the threshold
 CENTRES = 3
-BROADCAST_SHINGLES = 4_000_000  # 32 MB
 BLOCK_NODES = 1000  # compared with as many others at once
+BLOCK_SHINGLES = 4_000_000  # 32 MB
+HUB_PAIRS = 256  # compared with one copy of a set
+PAIRS_PER_NODE = 8  # beyond as many candidates, nodes are compared in blocks instead of pair by pair
 KEPT_WORDS = 400_000
 BLOCK = 1024  # shingles hashed at once
 
@@ -141,17 +145,23 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
         sketch, "doc_id long, tag long, n_shingles long, node long, bands array<long>, samples int, sketch array<long>")
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``node, shingles`` of every row with words: the full set."""
+def deliver_sets(uses: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``key, node, shingles``: the full set of each node, once for each ``key`` under which ``uses`` names it."""
+    wanted = materialize(uses.groupBy("node").agg(F.collect_set("key").alias("keys")).join(nodes.select("node", "doc_id"), "node"))
+
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(shingle_words)
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                sets = [s for s in map(shingler, batch["text"].iloc[start:start + 1000]) if len(s)]
-                yield pd.DataFrame({"node": np.array([node_of(s) for s in sets], dtype=np.int64),
-                                    "shingles": [s.view(np.int64) for s in sets]})
+            for start in range(0, len(batch), 100):
+                part = batch.iloc[start:start + 100]
+                sets = [shingler(text) for text in part["text"]]
+                # rows may repeat an id with another text
+                own = [len(s) > 0 and node_of(s) == node for s, node in zip(sets, part["node"])]
+                yield part.loc[own, ["keys", "node"]].assign(shingles=[s.view(np.int64) for s, o in zip(sets, own) if o])
 
-    return docs.select("text").mapInPandas(shingle, "node long, shingles array<long>")
+    return (lookup_join(docs.select("doc_id", "text"), wanted, ["doc_id"], salts=1).select("keys", "node", "text")
+            .mapInPandas(shingle, "keys array<long>, node long, shingles array<long>")
+            .select(F.explode("keys").alias("key"), "node", "shingles"))
 
 
 NUMPY = SimpleNamespace(log=np.log, exp=np.exp, sqrt=np.sqrt, greatest=np.maximum, least=np.minimum, lit=float)
@@ -212,64 +222,81 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return groups
 
 
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _rank(node: Column | str, turn: int = 0) -> Column:
+    """Sorts nodes at random, alike in every bucket."""
+    return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), (F.col(node) if isinstance(node, str) else node).alias("node"))
 
 
-def _sets_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``node, shingles`` of the wanted nodes, from the text of one document each."""
-    ids = materialize(nodes.join(wanted.select("node").distinct(), "node").select("doc_id", "node"))
-    texts = lookup_join(docs.select("doc_id", "text"), ids.select("doc_id").distinct(), ["doc_id"], salts=1)
-    return materialize(shingle_sets(texts, shingle_words).join(ids.select("node"), "node", "left_semi").dropDuplicates(["node"]))
+def similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full sets reach the threshold.
 
-
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``set_a`` and ``set_b``; the sets are broadcast if they have few shingles in all."""
-    small = (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES
+    The sets of all ``b`` go to their ``a``.  If these are many, they are dealt out over several copies of its set.
+    """
+    places = pairs.groupBy("a").agg(F.ceil(F.count("*") / HUB_PAIRS).alias("places"))
+    # keys are even, and the set that the others are compared with comes under the odd number after
+    key = F.xxhash64("a", F.pmod(F.xxhash64("b"), "places")).bitwiseAND(F.lit(-2))
+    dealt = materialize(lookup_join(pairs, materialize(places), ["a"]).select("a", "b", key.alias("key")))
+    uses = dealt.select(F.col("b").alias("node"), "key").unionAll(dealt.select(F.col("a").alias("node"), F.col("key") + 1).distinct())
+    sets = deliver_sets(uses, nodes, docs, shingle_words).withColumn("odd", F.col("key").bitwiseAND(F.lit(1))).withColumn("key", F.col("key") - F.col("odd"))
+    odd_first = Window.partitionBy("key").orderBy(F.desc("odd")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return materialize(sets.withColumn("hub", F.first(F.struct("node", "shingles")).over(odd_first))
+                       .where((F.col("odd") == 0) & are_similar(F.col("hub.shingles"), F.col("shingles"), percent))
+                       .select(F.col("hub.node").alias("a"), F.col("node").alias("b")))
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose nodes aren't in one group."""
     for side in ("a", "b"):
-        own = sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))
-        pairs = pairs.join(F.broadcast(own) if small else own, side)
-    return pairs
+        pairs = lookup_join(pairs, groups.select(F.col("node").alias(side), F.col("group").alias(f"group_{side}")), [side], "left")
+    return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
 def link_groups(docs: DataFrame, sketches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node, group`` of all nodes that a link joins to another one."""
-    # dealt out by bucket once, for finding the shared buckets and for their nodes
-    placed = sketches.dropDuplicates(["node"]).select(F.explode("bands").alias("bucket"), "node").repartition("bucket")
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    members = materialize(placed.join(shared.select("bucket"), "bucket").distinct())
+    beside = Window.partitionBy("bucket").orderBy("node")
+    members = materialize(
+        sketches.dropDuplicates(["node"]).select(F.explode("bands").alias("bucket"), "node")
+        .withColumn("other", F.coalesce(F.lag("node").over(beside), F.lead("node").over(beside))).where("other IS NOT NULL").drop("other"))
     nodes = materialize(sketches.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "samples", "sketch")]))
 
-    rank = lambda turn: F.struct(F.xxhash64(F.lit(turn), "node"), "node")
-    centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*[F.min(rank(t))["node"] for t in range(CENTRES)])).alias("centres"))
+    centres = members.groupBy("bucket").agg(F.array_distinct(F.array(*[F.min(_rank("node", t))["node"] for t in range(CENTRES)])).alias("centres"))
     placed = materialize(members.join(centres, "bucket"))
+    ends = [_rank("centre"), _rank("node")]
     stars = (placed.select("node", F.explode("centres").alias("centre")).where("centre != node")
-             .select(*_ordered(F.col("centre"), F.col("node"))).distinct())
+             .select(F.least(*ends)["node"].alias("a"), F.greatest(*ends)["node"].alias("b")).distinct())
     sides = {x: nodes.select(F.struct("n_shingles", "samples", "sketch").alias(x + x), F.col("node").alias(x)) for x in ("a", "b")}
     near = materialize(stars.join(sides["a"], "a").join(
         sides["b"], (stars["b"] == sides["b"]["b"]) & may_be_similar(
             lambda c: F.col("aa")[c], lambda c: F.col("bb")[c], differing_bits(F.col("aa")["sketch"], F.col("bb")["sketch"]), percent))
         .select("a", stars["b"]))
-    sets = _sets_of(near.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs, shingle_words)
-    links = materialize(_with_sets(near, sets).where(are_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b"))
+    first = materialize(near.groupBy("b").agg(F.min(_rank("a"))["node"].alias("a")).select("a", "b"))
+    links = similar_pairs(first, nodes, docs, shingle_words, percent)
     groups = connected_groups(links)
+    rest = materialize(_apart(near.join(first, ["a", "b"], "left_anti"), groups))
+    if not rest.isEmpty():
+        links = links.unionAll(similar_pairs(rest, nodes, docs, shingle_words, percent))
+        groups = connected_groups(links)
 
     # pairs of nodes that were no centres, and whose groups aren't joined yet
     others = (placed.where(~F.array_contains("centres", F.col("node"))).drop("centres").join(groups, "node", "left")
               .select("bucket", "node", F.coalesce("group", "node").alias("group")).join(nodes.select("node", "n_shingles"), "node"))
     open_ = (others.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"),
                                           F.sum("n_shingles").alias("shingles")).where("low != high")
-             .select("bucket", F.ceil(F.greatest(F.col("n") / BLOCK_NODES, F.col("shingles") / BROADCAST_SHINGLES)).cast("int").alias("blocks")))
+             .select("bucket", F.ceil(F.greatest(F.col("n") / BLOCK_NODES, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
     left = materialize(others.drop("n_shingles").join(open_, "bucket"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (left.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("bucket", "node", "group", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")))
-    # full sets travel only for nodes whose sketch allows a link within the blocks
-    may = materialize(dealt.join(nodes.select("node", "n_shingles", "samples", "sketch"), "node").groupBy("bucket", "i", "j").applyInPandas(
-        lambda g: nodes_with_candidates(g, percent), "bucket long, node long, group long, block int, i int, j int"))
-    more = materialize(may.join(_sets_of(may, nodes, docs, shingle_words), "node").groupBy("bucket", "i", "j")
-                       .applyInPandas(lambda g: links_between_groups(g, percent), "a long, b long").distinct())
+             .select("node", "group", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "bucket")
+             .select(F.xxhash64("bucket", "i", "j").alias("key"), "node", "group", "block", (F.col("i") != F.col("j")).alias("two")))
+    found = materialize(dealt.join(nodes.select("node", "n_shingles", "samples", "sketch"), "node").groupBy("key").applyInPandas(
+        lambda g: candidates(g, percent), "key long, node long, group long, block int, two boolean, other long"))
+    more = similar_pairs(found.where("other IS NOT NULL").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct(),
+                         nodes, docs, shingle_words, percent)
+    many = found.where("other IS NULL").drop("other")
+    if not many.isEmpty():
+        more = more.unionAll(materialize(many.groupBy("key").cogroup(deliver_sets(many, nodes, docs, shingle_words).groupBy("key")).applyInPandas(
+            lambda g, sets: links_between_groups(g.merge(sets.drop_duplicates("node"), on="node"), percent), "a long, b long").distinct()))
     return groups if more.isEmpty() else connected_groups(links.unionAll(more))
 
 
@@ -277,26 +304,32 @@ def _compared(members: pd.DataFrame) -> np.ndarray:
     """Which members are to be compared: those of different groups and, if there are two blocks, of different blocks."""
     group, block = members["group"].to_numpy(), members["block"].to_numpy()
     pairs = group[:, None] != group[None]
-    return pairs & (block[:, None] != block[None]) if members["i"].iloc[0] != members["j"].iloc[0] else pairs
+    return pairs & (block[:, None] != block[None]) if members["two"].iloc[0] else pairs
 
 
-def nodes_with_candidates(members: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The members whose size and sketch allow a link to another one.
+def candidates(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs ``node, other`` whose sizes and sketches allow a link, or all nodes of such pairs if the pairs are many.
 
-    ``members`` has ``bucket, node, group, block, i, j, n_shingles, samples, sketch``.
+    ``members`` has ``key, node, group, block, two, n_shingles, samples, sketch``.
     """
     bits = np.unpackbits(np.stack(members["sketch"].to_list()).astype(np.int64).view(np.uint8), axis=1).astype(np.float32)
     count = bits.sum(axis=1)
     ones = count[:, None] + count[None] - 2 * (bits @ bits.T)
     own = {c: members[c].to_numpy(dtype=float) for c in ("n_shingles", "samples")}
     may = may_be_similar(lambda c: own[c][:, None], lambda c: own[c][None], ones, percent, NUMPY) & _compared(members)
-    return members.loc[may.any(axis=1), ["bucket", "node", "group", "block", "i", "j"]]
+    a, b = np.nonzero(np.triu(may, 1))
+    many = len(a) > PAIRS_PER_NODE * len(members)
+    out = members.iloc[np.flatnonzero(may.any(axis=1)) if many else a][["key", "node", "group", "block", "two"]]
+    if many:
+        return out.assign(other=pd.array([None] * len(out), dtype="Int64"))
+    node, other = out["node"].to_numpy(), members["node"].to_numpy()[b]
+    return out.assign(node=np.minimum(node, other), other=np.maximum(node, other))
 
 
 def links_between_groups(members: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links ``a, b`` between members of different groups, from products of their 0-1 shingle vectors.
 
-    ``members`` has ``node, group, block, i, j, shingles``; if it holds two blocks, pairs within one are
+    ``members`` has ``node, group, block, two, shingles``; if it holds two blocks, pairs within one are
     left to another call.  Shingles that only one member has can't be shared and are left out.
     """
     size = members["shingles"].map(len).to_numpy()

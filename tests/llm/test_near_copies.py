@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from riskbands.llm import near_copies
 from riskbands.llm.near_copies import drop_near_copies, group_near_copies, links_between_groups
@@ -29,7 +30,8 @@ def brute_force(rows, words, percent):
     return [(i, len(s), heads[g]) for g, s, (i, _) in zip(group, sets, rows)]
 
 
-def test_same_groups_as_all_pairs(spark, documents, monkeypatch):
+@pytest.mark.parametrize("pairs_per_node", [0, 8])  # 0 compares all that is left in blocks
+def test_same_groups_as_all_pairs(spark, documents, monkeypatch, pairs_per_node):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(300)]
     base = [rng.choice(vocabulary) for _ in range(90)]
@@ -41,6 +43,8 @@ def test_same_groups_as_all_pairs(spark, documents, monkeypatch):
         rows.append((i, " ".join(text)))
     rows += [(200, None), (201, ""), (202, "one"), (203, "ONE"), (204, "\n"), (None, rows[1][1]), rows[1], rows[1]]
     monkeypatch.setattr(near_copies, "BLOCK_NODES", 9)
+    monkeypatch.setattr(near_copies, "HUB_PAIRS", 3)
+    monkeypatch.setattr(near_copies, "PAIRS_PER_NODE", pairs_per_node)
     got = [(r.doc_id, r.n_shingles, r.component_id) for r in group_near_copies(documents(rows), 2).collect()]
     assert sorted(got, key=repr) == sorted(brute_force(rows, 2, 80), key=repr)
 
@@ -56,7 +60,7 @@ def test_short_copies_at_the_threshold_are_linked(spark, documents):
 
 def test_links_between_groups_leave_out_joined_pairs():
     sets = [np.arange(0, 100), np.arange(5, 105), np.arange(10, 110), np.arange(500, 600)]
-    members = pd.DataFrame({"node": [4, 3, 2, 1], "group": [2, 3, 2, 1], "block": 0, "i": 0, "j": 0, "shingles": sets})
+    members = pd.DataFrame({"node": [4, 3, 2, 1], "group": [2, 3, 2, 1], "block": 0, "two": False, "shingles": sets})
     assert sorted(map(tuple, links_between_groups(members, 80).to_numpy())) == [(2, 3), (3, 4)]
 
 
