@@ -7,7 +7,8 @@ draws a number ``u`` and is ranked by its random odds ``u / (1 - u)`` over
 its inclusion odds, and documents are taken in this order until the words
 left over are used up: a sample of fixed size with unequal chances, where a
 higher ``priority`` multiplies a document's inclusion odds.  The last places
-go to documents whose lengths use up what is still missing.
+go to documents whose lengths use up what is still missing, and where none fits,
+one document of the sample is exchanged for one that brings the sum nearest.
 
 Ranks are never computed over a whole source.  The transformed rank lies
 between 0 and 1; words are summed per source and bin of that range, the bin
@@ -30,6 +31,7 @@ from riskbands.tables import read_table
 
 MAX_REPEATS = 3
 WEIGHT_CYCLE = (1, 2, 3)
+MEASURED = ("doc_id", "_tag", "_size", "_priority", "_source")
 
 
 def cycled_weights(sources: list[str | None], cycle: tuple[int, ...] = WEIGHT_CYCLE) -> dict[str | None, float]:
@@ -103,7 +105,7 @@ def plan_mix(sized: DataFrame, weights: Mapping[str | None, float] | None = None
     ``sized`` comes from ``measure_sizes`` and is read several times.  The
     row has the source's size and target, the whole copies of each document,
     the last place in the order of ranks that the sample takes (``cut``), and
-    the documents that fill it up (``fill``).  The list of sources goes through
+    the documents that fill it up (``fill``) or leave it again (``gone``).  The list of sources goes through
     the driver; it is the mix's recipe and not a table of data.
     """
     targets, n = _targets(sized, weights, max_repeats)
@@ -131,9 +133,9 @@ def plan_mix(sized: DataFrame, weights: Mapping[str | None, float] | None = None
         F.coalesce(F.max(F.when(fits, F.col("order"))), start).alias("cut"),
         (F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("words"))), F.first("before"))).alias("missing")))
 
-    left = lookup_join(sampled, cuts.drop("missing"), ["_source"]).where(F.col("order") > F.col("cut"))
+    ranked = lookup_join(sampled, cuts.drop("missing"), ["_source"]).select("_source", "order", "size", (F.col("order") <= F.col("cut")).alias("taken"))
     return materialize(targets.join(cuts.drop("missing"), "_source", "left")
-                       .join(_last_places(left.select("_source", "order", "size"), cuts), "_source", "left"))
+                       .join(_last_places(ranked, cuts), "_source", "left"))
 
 
 def _rank() -> Column:
@@ -141,33 +143,57 @@ def _rank() -> Column:
     return pareto_rank(chance, F.col("_priority"), "doc_id", "_tag")
 
 
-def _last_places(left: DataFrame, cuts: DataFrame) -> DataFrame:
-    """``_source, fill``: documents that use up the words still missing after the sample's cut.
+def _last_places(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``_source, fill, gone``: documents that use up the words still missing after the sample's cut.
 
     The longest that fits is taken, twice if possible, and then the one
-    that comes nearest, if that is nearer than taking none.
+    that comes nearest, if that is nearer than taking none.  In the end one
+    document may be exchanged (``gone``), if that is nearer still.
     """
-    spark = left.sparkSession
+    spark = ranked.sparkSession
     state = cuts.select("_source.source", "missing").collect()
-    missing, picked = {r["source"]: r["missing"] for r in state}, {r["source"]: [] for r in state}
-    schema = "_source struct<source: string>, missing double, fill array<struct<rank: double, doc_id: bigint, tag: bigint>>"
-    table = lambda: spark.createDataFrame([((s,), missing[s], picked[s]) for s in missing], schema)
+    missing = {r["source"]: r["missing"] for r in state}
+    picked, gone = ({r["source"]: [] for r in state} for _ in range(2))
+    order = "array<struct<rank: double, doc_id: bigint, tag: bigint>>"
+    table = lambda: spark.createDataFrame([((s,), missing[s], picked[s], gone[s]) for s in missing],
+                                          f"_source struct<source: string>, missing double, fill {order}, gone {order}")
     for nearest in (False, False, True):
-        pool = lookup_join(left, table(), ["_source"]).where(~F.array_contains("fill", F.col("order")))
+        pool = lookup_join(ranked.where("NOT taken"), table(), ["_source"]).where(~F.array_contains("fill", F.col("order")))
         gap = F.abs(F.col("missing") - F.col("size"))
         fits = gap < F.col("missing") if nearest else F.col("size") <= F.col("missing")
         best = pool.where(fits).groupBy("_source").agg(F.min(F.struct(gap.alias("gap"), "size", "order")).alias("b"))
         for r in best.select("_source.source", "b.size", "b.order.*").collect():
             missing[r["source"]] -= r["size"]
             picked[r["source"]].append((r["rank"], r["doc_id"], r["tag"]))
+    for r in _best_exchange(ranked, table()).collect():
+        picked[r["source"]].append(tuple(r["new"]))
+        gone[r["source"]].append(tuple(r["old"]))
     return table().drop("missing")
 
 
+def _best_exchange(ranked: DataFrame, state: DataFrame) -> DataFrame:
+    """``source, old, new``: the exchange that brings each source nearest to its target, if any comes nearer.
+
+    One document of each length stands for all.  A length that leaves makes
+    room for itself and the missing words; its best successor is next to that sum in the order of lengths.
+    """
+    lengths = (lookup_join(ranked, state, ["_source"]).where(~F.array_contains("fill", F.col("order")))
+               .groupBy("_source", "taken", "missing", "size").agg(F.min("order").alias("order"))
+               .withColumn("room", F.col("size") + F.when(F.col("taken"), F.col("missing")).otherwise(0.0)))
+    free = F.when(~F.col("taken"), F.struct("size", "order"))
+    of_source = Window.partitionBy("_source").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    beside = [F.last(free, ignorenulls=True).over(of_source.orderBy(by, "taken")) for by in (F.asc("room"), F.desc("room"))]
+    return (lengths.withColumn("beside", F.array(*beside)).where("taken").withColumn("new", F.explode("beside")).where("new IS NOT NULL")
+            .withColumn("gap", F.abs(F.col("room") - F.col("new.size"))).where(F.col("gap") < F.abs("missing"))
+            .groupBy("_source").agg(F.min(F.struct("gap", F.col("order").alias("old"), F.col("new.order").alias("new"))).alias("best"))
+            .select("_source.source", "best.old", "best.new"))
+
+
 def apply_mix(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and ``times``, how often the mix takes each document, to measured documents."""
     joined = lookup_join(sized, plan, ["_source"])
     sampled = (F.col("_size") > 0) & (F.col("rest") > 0) & (
-        (_order(_rank()) <= F.col("cut")) | F.array_contains("fill", _order(_rank())))
+        ((_order(_rank()) <= F.col("cut")) & ~F.array_contains("gone", _order(_rank()))) | F.array_contains("fill", _order(_rank())))
     return joined.withColumn("times", F.col("copies") + F.coalesce(sampled, F.lit(False)).cast("int"))
 
 
@@ -182,14 +208,13 @@ def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | None =
     get nothing.  Texts are neither shuffled nor stored: each row's draw
     follows from its own hash and its source's row of the plan.
     """
-    sized = measure_sizes(docs, priority)
-    narrow = materialize(sized.select("doc_id", "_tag", "_size", "_priority", "_source"))
-    drawn = apply_mix(sized, plan_mix(narrow, weights, max_repeats))
-    return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select(*docs.columns)
+    sized = measure_sizes(docs.withColumn("_row", F.struct(*docs.columns)), priority).select("_row", *MEASURED)
+    drawn = apply_mix(sized, plan_mix(materialize(sized.drop("_row")), weights, max_repeats))
+    return drawn.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("_row.*")
 
 
 def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 in turn takes of each row of ``documents``."""
-    sized = materialize(measure_sizes(read_table(spark, tables_dir, "documents")).drop("text", "lang", "n_chars"))
+    sized = materialize(measure_sizes(read_table(spark, tables_dir, "documents")).select("source", *MEASURED))
     return apply_mix(sized, plan_mix(sized)).select(
         "doc_id", "source", F.col("_size").alias("size"), "source_size", "target", (F.col("times") * F.col("_size")).alias("taken"))

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskbands.llm.source_mix import apply_mix, cycled_weights, measure_sizes, mix_documents, plan_mix, share_targets
+from riskbands.llm.source_mix import apply_mix, cycled_weights, measure_sizes, mix_documents, mixed_words, plan_mix, share_targets
 
 
 def test_targets_are_capped_and_reshared():
@@ -47,3 +47,20 @@ def test_priority_raises_the_chance(spark, documents):
 
 def test_empty_table(spark, documents):
     assert mix_documents(documents([])).count() == 0
+
+
+def test_few_long_documents_meet_their_target_by_an_exchange(spark, documents):
+    rows = [(i, "w " * n, "a") for i, n in enumerate([500, 520, 560, 610, 640, 700, 750, 800])] + [(99, "w " * 5000, "b")]
+    sized = measure_sizes(documents(rows))
+    for share in 30, 40, 55:
+        drawn = apply_mix(sized, plan_mix(sized, {"a": share, "b": 1000 - share * 4})).where("source = 'a'")
+        target, taken, most = drawn.agg(F.first("target"), F.sum(F.col("_size") * F.col("times")), F.max("times")).first()
+        assert abs(taken - target) < 260 and most <= 3
+
+
+def test_columns_with_the_names_of_the_plan(spark, documents, documents_folder):
+    named = documents([(1, "a b", "x"), (2, None, "y")]).selectExpr("*", "'own' AS target", "1 AS cut", "2 AS _size")
+    assert mix_documents(named).columns == named.columns
+    assert {r.target for r in mix_documents(named).collect()} == {"own"}
+    folder = documents_folder([(1, "a b", "en", "x", 3, "own")], "doc_id long, text string, lang string, source string, n_chars long, target string")
+    assert [tuple(r)[:6] for r in mixed_words(spark, folder).collect()] == [(1, "x", 2, 2, 2.0, 2)]
