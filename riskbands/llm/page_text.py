@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,11 @@ ENDS = {
     "body": ({"head"}, {"html"}),
 }
 HOLDS_P = frozenset({"td", "th", "table", "button", "li", "dd", "div", "body"})  # an open p outside of these stays open
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
+HIDING = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 SPACES = re.compile(r"[ \t\n\f\r]+")
 ALIGNED_WIDTH = 40  # longer cells don't widen their column
+MOST_COLUMNS, MOST_ROWS = 1000, 65534  # that one cell may span in HTML
 
 
 @dataclass
@@ -60,13 +63,19 @@ class Element:
     holds: str = "html"  # or "svg", where text isn't shown, "label", where it is, or "math"
 
     def hidden(self) -> bool:
-        if self.drawn and (self.tag in UNDRAWN or self.attrs.get("display") == "none"
-                           or self.attrs.get("visibility") in ("hidden", "collapse")):
+        """Whether neither the element nor anything in it is shown."""
+        if self.drawn and (self.tag in UNDRAWN or self.attrs.get("display") == "none"):
             return True
         return (self.tag in UNSEEN or "katex-mathml" in (self.attrs.get("class") or "")  # repeats a formula for screen readers
                 or "hidden" in self.attrs or bool(HIDING.search(self.attrs.get("style") or ""))
                 or (self.tag == "input" and (self.attrs.get("type") or "").lower() == "hidden"))
 
+    def visible(self, around: bool) -> bool:
+        """Whether text directly in the element is seen; elements within may decide otherwise."""
+        own = VISIBILITY.search(self.attrs.get("style") or "")
+        value = own[1].lower() if own else self.attrs.get("visibility") if self.drawn else None
+        return value == "visible" if value in ("visible", "hidden", "collapse") else around
+
 
 class TreeBuilder(HTMLParser):
     """Builds the tree of a page, closing what its author left open."""
@@ -192,29 +201,52 @@ class Flow:
         return lines
 
 
-def table_lines(rows: list[list[tuple[int, list[str]]]]) -> list[str]:
-    """Rows of cells ``(columns, lines)`` in columns two blanks apart."""
-    widths: dict[int, int] = {}
+Cell = tuple[int, int, list[str]]  # columns, rows, lines
+
+
+def placed_cells(rows: list[list[Cell] | None]) -> Iterator[list[Cell]]:
+    """Each row's cells as ``(first column, columns, lines)``, beside the cells that reach down from rows above."""
+    covered: dict[int, int] = {}  # rows that a column is still taken for
     for row in rows:
-        at = 0
-        for span, lines in row:
-            if span == 1:
-                widths[at] = max([widths.get(at, 0), *(len(x) for x in lines if len(x) <= ALIGNED_WIDTH)])
-            at += span
+        if row is None:  # no cell reaches into another part of the table
+            covered = {}
+            continue
+        at, cells, below = 0, [], {c: n - 1 for c, n in covered.items() if n > 1}
+        for columns, deep, lines in row:
+            while at in covered:
+                at += 1
+            cells.append((at, columns, lines))
+            if deep > 1:
+                below |= dict.fromkeys(range(at, at + columns), deep - 1)
+            at += columns
+        covered = below
+        yield cells
+
+
+def table_lines(rows: list[list[Cell] | None]) -> list[str]:
+    """Rows of cells in columns two blanks apart; None stands between the parts of a table."""
+    placed, widths = list(placed_cells(rows)), {}
+    for at, columns, lines in (cell for row in placed for cell in row):
+        if columns == 1:
+            widths[at] = max([widths.get(at, 0), *(len(x) for x in lines if len(x) <= ALIGNED_WIDTH)])
+    last = max((at for row in placed for at, _, _ in row), default=0)
+    starts = list(accumulate((widths.get(c, 0) + 2 for c in range(last)), initial=0))
     out = []
-    for row in rows:
-        for i in range(max((len(lines) for _, lines in row), default=0)):
-            line, at, target = "", 0, 0
-            for span, lines in row:
-                cell = lines[i] if i < len(lines) else ""
-                if cell:
-                    line = (line.ljust(target) if len(line) <= target - 2 or not line else line + "  ") + cell
-                target += sum(widths.get(c, 0) + 2 for c in range(at, at + span))
-                at += span
+    for row in placed:
+        for i in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for at, _, lines in row:
+                if i < len(lines) and lines[i]:
+                    line = (line.ljust(starts[at]) if len(line) <= starts[at] - 2 or not line else line + "  ") + lines[i]
             out.append(line.rstrip())
     return out
 
 
+def span(value: str | None, most: int) -> int:
+    """Number of columns or rows that an attribute gives a cell."""
+    return min(most, int(value)) if value and value.isascii() and value.isdigit() and len(value) < 9 else 1
+
+
 def stands_apart(node: Element) -> bool:
     """Whether a part of a drawing or formula has a place of its own, so that its text doesn't join the text before."""
     return node.drawn and (node.tag in ("svg", "text", "foreignobject", "mtd")
@@ -236,20 +268,23 @@ def render(root: Element) -> str:
     """Visible text of a tree.  Works through a list instead of recursion, so nesting may be deep."""
     page = Flow()
     flows, tables, counters, exact = [page], [], [], 0
-    todo: list[tuple[Element | str, bool]] = [(root, False)]
+    todo: list[tuple[Element | str, bool, bool]] = [(root, False, True)]
     while todo:
-        node, leaving = todo.pop()
+        node, leaving, seen = todo.pop()
         if isinstance(node, str):
-            flows[-1].text(node, exact > 0)
+            if seen:
+                flows[-1].text(node, exact > 0)
             continue
         tag, flow = node.tag, flows[-1]
         if not leaving:
             if node.hidden():
                 continue
+            seen = node.visible(seen)
             if tag == "br":
-                flow.feed()
+                if seen:
+                    flow.feed()
                 continue
-            if tag == "img" and node.attrs.get("alt"):
+            if tag == "img" and seen and node.attrs.get("alt"):
                 flow.text(node.attrs["alt"] or "", False)
             if tag in ("li", "td", "th", "blockquote"):
                 flows.append(Flow())
@@ -260,16 +295,16 @@ def render(root: Element) -> str:
                 counters.append(int(start) if tag == "ol" and re.fullmatch(r"-?\d{1,9}", start) else 1 if tag == "ol" else None)
             elif tag == "table":
                 tables.append([])
-            elif tag == "tr" and tables:
-                tables[-1].append([])
+            elif tag in ("tr", "thead", "tbody", "tfoot") and tables:
+                tables[-1].append([] if tag == "tr" else None)
             exact += tag in ("pre", "textarea")
             if stands_apart(node):
                 flow.text(" ", False)
-            todo.append((node, True))
+            todo.append((node, True, seen))
             shown = drawn_children(node) if node.drawn else node.children
             if tag == "details" and "open" not in node.attrs:
                 shown = [c for c in shown if isinstance(c, Element) and c.tag == "summary"]
-            todo += [(c, False) for c in reversed(shown)]
+            todo += [(c, False, seen) for c in reversed(shown)]
             continue
         exact -= tag in ("pre", "textarea")
         if stands_apart(node):
@@ -285,10 +320,10 @@ def render(root: Element) -> str:
             elif tag == "blockquote":
                 flows[-1].add(["  " + x if x else "" for x in lines], 1)
             elif tables:
-                span = node.attrs.get("colspan") or "1"
-                if not tables[-1]:
+                if not tables[-1] or tables[-1][-1] is None:
                     tables[-1].append([])
-                tables[-1][-1].append((min(1000, max(1, int(span))) if span.isascii() and span.isdigit() and len(span) < 9 else 1, lines))
+                deep = span(node.attrs.get("rowspan"), MOST_ROWS) or MOST_ROWS  # 0: all that follow
+                tables[-1][-1].append((max(1, span(node.attrs.get("colspan"), MOST_COLUMNS)), deep, lines))
             else:
                 flows[-1].add(lines)
         elif tag == "table":

@@ -46,6 +46,27 @@ def test_text_of_drawings_and_formulas(html, text):
     assert page_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c</table>", "a  b\n   c"),
+    ("<table><tr><td>a<td rowspan=3 colspan=2>b<td>c<tr><td>d<td>e<tr><td>f</table>", "a  b   c\nd      e\nf"),
+    ("<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tbody><td rowspan=x>a<td colspan=0>b</table>", "a  b"),
+])
+def test_cells_stand_beside_those_that_span_rows(html, text):
+    assert page_text(html) == text
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div style='visibility: hidden'>no<br><b style='visibility:visible'>yes</b><img alt=no></div>", "yes"),
+    ("<div style='display:none'>no<b style='visibility:visible'>no</b></div>a", "a"),
+    ("<ul><li>a<li style='visibility:hidden'>no<li>b</ul>", "- a\n- b"),
+    ("<svg><text visibility=hidden>no<tspan visibility=visible>yes</tspan></text></svg>", "yes"),
+])
+def test_visible_parts_of_invisible_elements_are_kept(html, text):
+    assert page_text(html) == text
+
+
 def test_table_of_pages(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None)], "page_id long, html string")
     assert sorted((tuple(r) for r in render_pages(pages).collect()), key=repr) == [(1, "a"), (1, "a"), (None, "")]
+    assert render_pages(pages.limit(0)).count() == 0
