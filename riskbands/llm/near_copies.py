@@ -50,6 +50,7 @@ BLOCK_SHINGLES = 4_000_000  # 32 MB
 HUB_PAIRS = 256  # compared with one copy of a set
 PAIRS_PER_NODE = 8  # beyond as many candidates, nodes are compared in blocks instead of pair by pair
 KEPT_WORDS = 400_000
+KEPT_BYTES = 40  # longer words aren't kept
 BLOCK = 1024  # shingles hashed at once
 
 _rng = np.random.default_rng(7)
@@ -77,7 +78,7 @@ class Shingler:
             value = self.known.get(word)
             if value is None:
                 value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-                if len(self.known) < KEPT_WORDS:
+                if len(self.known) < KEPT_WORDS and len(word) <= KEPT_BYTES:
                     self.known[word] = value
             hashes.append(value)
         if not hashes:

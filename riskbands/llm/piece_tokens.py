@@ -29,6 +29,7 @@ from riskbands.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
 KEPT_WORDS = 400_000
+KEPT_LENGTH = 40  # characters; texts without spaces are one long word
 KEPT_PAIRS = 1_000_000
 START = -1
 
@@ -138,7 +139,7 @@ class PieceEncoder:
             if known is None:
                 own = self.encode_part(part)
                 known = own, ",".join(map(str, own))
-                if len(words) < KEPT_WORDS:
+                if len(words) < KEPT_WORDS and len(part) <= KEPT_LENGTH:
                     words[part] = known
             ids += known[0]
             written.append(known[1])

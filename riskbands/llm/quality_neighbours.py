@@ -34,6 +34,7 @@ TERMS = 2048
 DIMENSIONS = 32
 BLOCK = 256  # documents a step
 KEPT_WORDS = 400_000
+KEPT_LENGTH = 40  # characters; longer words aren't kept
 THRESHOLD = 0.3
 REPEAT, SHORT = 0, 1  # terms of their own; the others are hashed
 
@@ -64,7 +65,7 @@ class TermCounter:
                 pair = known.get(word)
                 if pair is None:
                     pair = word_terms(word)
-                    if len(known) < KEPT_WORDS:
+                    if len(known) < KEPT_WORDS and len(word) <= KEPT_LENGTH:
                         known[word] = pair
                 terms.append(pair)
             if terms:

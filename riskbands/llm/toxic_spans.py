@@ -34,6 +34,7 @@ TRIM = re.compile(r"^[\W_]+|[\W_]+$")
 SEGMENT = 32  # words of a training sequence
 BUCKETS = 1 << 18
 KEPT_WORDS = 400_000
+KEPT_LENGTH = 40  # characters; longer words aren't kept
 THRESHOLD = 0.7
 
 
@@ -71,7 +72,7 @@ class ToxicityModel:
             value = known.get(word)
             if value is None:
                 value = self.bias + float(sum(self.weights[feature_bucket(f)] for f in word_features(word)))
-                if len(known) < KEPT_WORDS:
+                if len(known) < KEPT_WORDS and len(word) <= KEPT_LENGTH:
                     known[word] = value
             out[i] = value
         return out
