@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from riskbands.llm.vantage_search import VantageTree, nearest_vectors
+from riskbands.llm import vantage_search
+from riskbands.llm.vantage_search import VantageTree, build_trees, fit_cells, nearest_vectors, pair_up
 
 
 def brute(ids, x, query, k):
@@ -33,3 +34,28 @@ def test_odd_vectors_take_no_part(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_vectors(df, df).count() == 0
+
+
+def clustered(spark, rng):
+    """Made-up vectors of length one around 40 centres, a third of them equal."""
+    x = np.repeat(rng.normal(size=(40, 12)) * 5, 100, axis=0) + rng.normal(size=(4000, 12)) * 0.1
+    x[rng.permutation(4000)[:1300]] = x[7]
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    return x, rows, rows.where("vec_id % 20 = 0")
+
+
+def test_clustered_vectors_leave_out_most_shards_and_stay_exact(spark, monkeypatch):
+    for name, size in (("SHARD_ROWS", 200), ("BLOCK_ROWS", 20), ("LEAF_ROWS", 16), ("SAMPLE_ROWS", 2000)):
+        monkeypatch.setattr(vantage_search, name, size)
+    x, rows, queries = clustered(spark, np.random.default_rng(3))
+    ids, got = np.arange(len(x)), {}
+    for r in nearest_vectors(rows, queries, k=10).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: brute(ids, x, q, 10) for q in range(0, len(x), 20)}
+
+    ready = rows.selectExpr("vec_id AS id", "embedding AS vector")
+    cells = fit_cells(ready)
+    trees = build_trees(ready, cells).cache()
+    blocks, pairs = pair_up(trees, ready.where("id % 20 = 0"), cells, 10, 1.0)
+    assert pairs.count() < 0.5 * trees.count() * blocks.count()
