@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbands.llm.text import BLANKS, lines, words
-from riskbands.operators.materialize import lookup_join, materialize
+from riskbands.operators.materialize import fits_broadcast, lookup_join, materialize
 from riskbands.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -192,15 +192,15 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang"
             .drop("_stratum", *[f"max_{r}" for r in RULES]))
 
 
-def labelled_measures(measured: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Measured documents that pass the fixed rules and have a quality label, for ``choose_cutoffs``.
+def quality_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id, good``; null labels are left out, and of several labels of one document the lowest counts."""
+    return labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
 
-    Null labels are left out; of several labels of one document the lowest counts.
-    """
-    known = (labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
-             .agg((F.min("quality") > 0).alias("good")))
-    return (measured.where(~base_failed()).select("doc_id", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), *COUNTS)
-            .join(known, "doc_id"))
+
+def labelled_measures(measured: DataFrame, known: DataFrame, stratum: str = "lang") -> DataFrame:
+    """Measured documents that pass the fixed rules and have a quality label, for ``choose_cutoffs``."""
+    ready = measured.where(~base_failed()).select("doc_id", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), *COUNTS)
+    return ready.join(known, "doc_id")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, keep_text: bool = False,
@@ -209,11 +209,19 @@ def judge_documents(docs: DataFrame, labels: DataFrame, keep_text: bool = False,
 
     Texts may be null or empty (rejected: no words), and rows and ids may
     repeat (each row is judged by itself).  With ``keep_text`` all columns
-    stay and texts are measured again instead of being stored or shuffled;
-    else only ``doc_id``, the stratum and the results are returned.
+    stay, but for those named like a result, which replaces them; else only
+    ``doc_id``, the stratum and the results are returned.
+
+    With ``keep_text`` texts are neither stored nor shuffled.  The cutoffs
+    need the labelled ones only, so labels that are few enough to broadcast
+    pick these before anything is measured.
     """
-    narrow = materialize(measure_texts(docs.select("doc_id", stratum, "text")).drop("text"))
-    cutoffs = choose_cutoffs(labelled_measures(narrow, labels, stratum), **limits)
+    known = materialize(quality_labels(labels))
+    texts = docs.select("doc_id", stratum, "text")
+    if keep_text and fits_broadcast(known):
+        texts = texts.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
+    narrow = materialize(measure_texts(texts).drop("text"))
+    cutoffs = choose_cutoffs(labelled_measures(narrow, known, stratum), **limits)
     return apply_cutoffs(measure_texts(docs) if keep_text else narrow, cutoffs, stratum)
 
 
