@@ -60,28 +60,31 @@ def trial_hashes_python(seed: int, pass_no: int, trials: int) -> np.ndarray:
         dtype=np.int64, count=trials)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _committed_table(spark: SparkSession, base: str) -> str | None:
+    """A folder in ``base`` whose table was written to the end, if there is one."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [f.getPath().toString() for f in fs.listStatus(path(base))] if fs.exists(path(base)) else []
+    return next((f for f in sorted(folders) if fs.exists(path(f"{f}/_SUCCESS"))), None)
 
 
 def trial_table(spark: SparkSession, seed: int, pass_no: int, trials: int) -> str:
-    """Folder of the trial-hash table for (seed, pass, trials); written once.
+    """Folder of the trial-hash table for (seed, pass, trials).
 
     The hashes are computed by Spark (``md5`` over ``spark.range``) and
     committed under the shared checkpoint folder, where every task can load
-    them.  A committed table is reused; a folder left without its commit
-    marker is never touched, and a fresh one is written beside it.
+    them.  A committed table is reused.  Every writer has a folder of its own,
+    so jobs that start at the same time don't meet, and what a lost job left
+    behind is neither read nor touched.
     """
     base = f"{shared_dir(spark)}/riskbands-trials/seed={seed}/pass={pass_no}/trials={trials}"
-    if _fs_exists(spark, f"{base}/_SUCCESS"):
-        return base
-    path = base if not _fs_exists(spark, base) else f"{base}-{uuid.uuid4().hex[:12]}"
+    ready = _committed_table(spark, base)
+    if ready:
+        return ready
+    path = f"{base}/{uuid.uuid4().hex[:12]}"
     (spark.range(0, trials, numPartitions=max(1, min(16, trials // 65536 + 1)))
      .select(trial_hash_column(seed, pass_no, "id").alias("h"))
-     .write.mode("errorifexists").parquet(path))
+     .write.parquet(path))
     return path
 
 
