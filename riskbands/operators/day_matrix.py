@@ -5,15 +5,16 @@ bitmap per symbol of the dates on which it has a return.  A fund's returns are
 the weighted sum of its symbols' rows, and its complete dates the bitwise AND
 of their bitmaps, so neither needs a row per holding and day.
 
-The matrix is cut into blocks of symbols, and holdings into slices of funds.
-A task multiplies one slice's weights in one block with it.  Only when the
-matrix has several blocks are the parts of a fund put together afterwards.
+The matrix is written once to the shared folder, and holdings are dealt out in
+slices of whole funds.  A task reads the matrix block by block and adds each to
+the sums of its funds, so only holdings are shuffled and memory is bounded by
+the sizes of a slice and a block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,14 +22,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbands.operators.materialize import materialize
+from riskbands.session import new_work_dir, reader_path
 
 BLOCK_BYTES = 16 << 20  # of the matrix
-SLICE_HOLDINGS = 100_000
+SLICE_VALUES = 50_000_000  # holdings of a slice times dates
 PRODUCT_BYTES = 8 << 20  # of weighted rows at a time
 
 SERIES = "portfolio_id bigint, n bigint, held bigint, days array<int>, pct array<double>"
 
 
+class DayMatrix:
+    """Returns of each symbol in date order, in the shared folder, where every task can read them in blocks.
+
+    ``days`` has ``symbol, date, pct_sum``, once per symbol and date, and
+    should be materialised.  ``dates`` are numbers of days since 1970.
+    """
+
+    def __init__(self, days: DataFrame):
+        spark = days.sparkSession
+        self.dates = np.sort(days.select(F.unix_date("date").alias("day")).distinct().toPandas()["day"].to_numpy(dtype=np.int32))
+        rows = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "pct_sum")))
+        path = new_work_dir(spark, "day-matrix")
+        (days.groupBy("symbol").agg(rows.alias("rows"))
+         .select("symbol", F.col("rows.day").alias("days"), F.col("rows.pct_sum").alias("pct")).write.parquet(path))
+        self.path = reader_path(path)
+
+    def blocks(self) -> Iterator[pd.DataFrame]:
+        """``symbol, days, pct`` of some symbols at a time."""
+        import pyarrow.dataset as ds
+
+        size = max(1, BLOCK_BYTES // (8 * max(1, len(self.dates))))
+        for block in ds.dataset(self.path, format="parquet").to_batches(batch_size=size, batch_readahead=1, fragment_readahead=1):
+            if len(block):
+                yield block.to_pandas()
+
+    def slices(self, held: DataFrame) -> int:
+        """Into how many slices to deal these holdings."""
+        return max(held.sparkSession.sparkContext.defaultParallelism, math.ceil(held.count() * len(self.dates) / SLICE_VALUES))
+
+
 def fund_series(days: DataFrame, weights: DataFrame) -> DataFrame:
     """``portfolio_id, days, pct``: each fund's complete dates in order, and its weighted return on each.
 
@@ -36,74 +68,120 @@ def fund_series(days: DataFrame, weights: DataFrame) -> DataFrame:
     should be materialised; ``weights`` has ``portfolio_id, symbol, weight, n``.
     A date is complete if all ``n`` symbols of the fund have a return.  Dates
     are numbers of days since 1970.  Funds without a complete date have no row.
+
+    The result takes far more room than the holdings.  Reading it twice
+    multiplies twice, which costs less than to store it.
     """
-    spark = weights.sparkSession
-    rows = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "pct_sum")))
-    vectors = materialize(days.groupBy("symbol").agg(rows.alias("rows"))
-                          .select("symbol", F.col("rows.day").alias("days"), F.col("rows.pct_sum").alias("pct")))
+    matrix = DayMatrix(days)
     held = materialize(weights.select("portfolio_id", "symbol", "weight", F.col("n").cast("bigint").alias("n")))
-    width = days.select("date").distinct().count()
-    blocks = max(1, math.ceil(vectors.count() * width * 8 / BLOCK_BYTES))
-    slices = max(spark.sparkContext.defaultParallelism, math.ceil(held.count() / SLICE_HOLDINGS))
-
-    block = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).alias("block")
-    left = held.select(block, F.pmod(F.xxhash64("portfolio_id"), F.lit(slices)).alias("slice"), "*").groupBy("block", "slice")
-    right = vectors.select(block, F.explode(F.sequence(*[F.lit(i).cast("bigint") for i in (0, slices - 1)])).alias("slice"), "*").groupBy("block", "slice")
-    parts = left.cogroup(right).applyInPandas(_multiply, SERIES)
-    if blocks > 1:
-        parts = (parts.withColumn("slice", F.pmod(F.xxhash64("portfolio_id"), F.lit(slices * blocks)))
-                 .groupBy("slice").applyInPandas(_put_together, SERIES))
+    parts = (held.withColumn("slice", F.pmod(F.xxhash64("portfolio_id"), F.lit(matrix.slices(held)))).groupBy("slice")
+             .applyInPandas(lambda held: _multiply(held, matrix.blocks(), matrix.dates), SERIES))
     return parts.where((F.col("held") == F.col("n")) & (F.size("days") > 0)).select("portfolio_id", "days", "pct")
 
 
-def _matrix(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The dates, and per symbol its returns (0 where it has none) and its bitmap; the last row is a symbol without any."""
-    lengths = vectors["days"].map(len).to_numpy(dtype=int)
-    dates, column = np.unique(np.concatenate([np.empty(0, np.int32), *vectors["days"]]), return_inverse=True)
-    row = np.repeat(np.arange(len(vectors)), lengths)
-    values, has = np.zeros((len(vectors) + 1, len(dates))), np.zeros((len(vectors) + 1, len(dates)), dtype=bool)
+def _matrix(vectors: pd.DataFrame, dates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per symbol its returns, 0 where it has none, and the bitmap of its dates."""
+    row = np.repeat(np.arange(len(vectors)), vectors["days"].map(len).to_numpy(dtype=int))
+    column = np.searchsorted(dates, np.concatenate([np.empty(0, np.int32), *vectors["days"]]))
+    values, has = np.zeros((len(vectors), len(dates))), np.zeros((len(vectors), len(dates)), dtype=bool)
     values[row, column] = np.concatenate([np.empty(0), *vectors["pct"]])
     has[row, column] = True
-    return dates, values, np.packbits(has, axis=1)
+    return values, np.packbits(has, axis=1)
 
 
-def _multiply(held: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-    """Dates on which all given holdings of a fund have a return, and their weighted sums."""
-    dates, values, bitmaps = _matrix(vectors)
+def _pieces(held: pd.DataFrame, blocks: Iterable[pd.DataFrame], dates: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some holdings at a time, in order, by their positions in ``held``, with the returns and bitmaps of their symbols."""
+    code, symbols = pd.factorize(held["symbol"])
+    step = max(1, PRODUCT_BYTES // (8 * max(1, len(dates))))
+    for vectors in blocks:
+        values, bitmaps = _matrix(vectors, dates)
+        at = pd.Index(vectors["symbol"]).get_indexer(symbols)[code]
+        own = np.flatnonzero(at >= 0)
+        for start in range(0, len(own), step):
+            part = own[start:start + step]
+            yield part, values[at[part]], bitmaps[at[part]]
+
+
+def _multiply(held: pd.DataFrame, vectors: pd.DataFrame | Iterable[pd.DataFrame], dates: np.ndarray | None = None) -> pd.DataFrame:
+    """Dates on which all given holdings of a fund have a return, and their weighted sums.
+
+    ``vectors`` is the whole matrix or its blocks one after the other, with their ``dates``.
+    """
+    if dates is None:
+        vectors, dates = [vectors], np.unique(np.concatenate(vectors["days"].to_list()))
     held = held.sort_values("portfolio_id", kind="stable")
-    symbol = pd.Index(vectors["symbol"]).get_indexer(held["symbol"])  # -1, the last row, for unknown ones
     fund, weight, n = (held[c].to_numpy() for c in ("portfolio_id", "weight", "n"))
-    step, out, open_ = max(1, PRODUCT_BYTES // (8 * max(1, len(dates)))), [], None
-    for start in range(0, len(held), step):
-        part = slice(start, start + step)
-        first = np.flatnonzero(np.diff(fund[part], prepend=fund[start] - 1))
-        sums = np.add.reduceat(values[symbol[part]] * weight[part, None], first)
-        complete = np.bitwise_and.reduceat(bitmaps[symbol[part]], first)
-        counts = np.diff(first, append=len(fund[part]))
-        for i, at in enumerate(first + start):
-            if open_ is not None and open_[0] == fund[at]:  # a fund that began in the rows before
-                open_ = fund[at], n[at], open_[2] + counts[i], open_[3] & complete[i], open_[4] + sums[i]
-                continue
-            if open_ is not None:
-                out.append(open_)
-            open_ = fund[at], n[at], counts[i], complete[i], sums[i]
-    if open_ is not None:
-        out.append(open_)
-    whole = [np.unpackbits(bits, count=len(dates)).astype(bool) for _, _, _, bits, _ in out]
+    first = np.flatnonzero(np.diff(fund, prepend=fund[0] - 1))
+    counts = np.diff(first, append=len(fund))
+    owner = np.repeat(np.arange(len(first)), counts)
+    sums, known = np.zeros((len(first), len(dates))), np.zeros(len(first), dtype=int)
+    complete = np.full((len(first), (len(dates) + 7) // 8), 255, dtype=np.uint8)
+    for part, values, bitmaps in _pieces(held, vectors, dates):
+        start = np.flatnonzero(np.diff(owner[part], prepend=-1))
+        funds = owner[part[start]]
+        sums[funds] += np.add.reduceat(values * weight[part, None], start)
+        complete[funds] &= np.bitwise_and.reduceat(bitmaps, start)
+        known[funds] += np.diff(start, append=len(part))
+    complete[known < counts] = 0  # a symbol without any return
+    whole = [np.flatnonzero(np.unpackbits(bits, count=len(dates))) for bits in complete]
     return pd.DataFrame({
-        "portfolio_id": [o[0] for o in out], "n": [o[1] for o in out], "held": [o[2] for o in out],
-        "days": pd.Series([dates[w] for w in whole], dtype=object), "pct": pd.Series([o[4][w] for o, w in zip(out, whole)], dtype=object)})
-
-
-def _put_together(parts: pd.DataFrame) -> pd.DataFrame:
-    """Funds from their parts in several blocks: a date is complete if it is so in each."""
-    out = []
-    for fund, own in parts.groupby("portfolio_id", sort=False):
-        dates, place, times = np.unique(np.concatenate(own["days"].to_list()), return_inverse=True, return_counts=True)
-        whole = times == len(own)
-        out.append((fund, own["n"].iloc[0], own["held"].sum(), dates[whole].astype(np.int32),
-                    np.bincount(place, np.concatenate(own["pct"].to_list()), minlength=len(dates))[whole]))
-    return pd.DataFrame(out, columns=["portfolio_id", "n", "held", "days", "pct"])
+        "portfolio_id": fund[first], "n": n[first], "held": counts,
+        "days": pd.Series([dates[w] for w in whole], dtype=object), "pct": pd.Series([s[w] for s, w in zip(sums, whole)], dtype=object)})
+
+
+def mean_parts(days: DataFrame, weights: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``portfolio_id, symbol, tail_days, contribution``: each holding's mean weighted return on chosen days of its fund.
+
+    ``days`` and ``weights`` are as in ``fund_series``, and ``chosen`` has
+    ``portfolio_id, days``: complete dates, once per fund.
+    """
+    matrix = DayMatrix(days)
+    held = materialize(weights.select("portfolio_id", "symbol", "weight"))
+    piece = F.pmod(F.xxhash64("portfolio_id"), F.lit(matrix.slices(held))).alias("slice")
+
+    def average(held: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
+        at = pd.Index(chosen["portfolio_id"]).get_indexer(held["portfolio_id"])
+        held, at, counts = held[at >= 0], at[at >= 0], chosen["days"].map(len).to_numpy(dtype=int)
+        picked = np.zeros((len(chosen), len(matrix.dates)), dtype=bool)
+        picked[np.repeat(np.arange(len(chosen)), counts), np.searchsorted(matrix.dates, np.concatenate([np.empty(0, np.int32), *chosen["days"]]))] = True
+        total, weight = np.zeros(len(held)), held["weight"].to_numpy()
+        for part, values, _ in _pieces(held, matrix.blocks(), matrix.dates):
+            total[part] = (values * weight[part, None] * picked[at[part]]).sum(axis=1)
+        return held[["portfolio_id", "symbol"]].assign(tail_days=counts[at], contribution=total / counts[at])
+
+    return (held.select(piece, "*").groupBy("slice").cogroup(chosen.select(piece, "portfolio_id", "days").groupBy("slice"))
+            .applyInPandas(average, "portfolio_id bigint, symbol string, tail_days bigint, contribution double"))
+
+
+def fund_gaps(days: DataFrame, holdings: DataFrame) -> DataFrame:
+    """``portfolio_id, symbol, complete_days, missing_days, blocked_days`` of each holding.
+
+    Of the dates on which any holding of the fund has a return: how many have
+    one of every holding, how many lack this one's, and how many lack only
+    this one's.  ``days`` and ``holdings`` are as in ``fund_series``, without weights.
+    """
+    matrix = DayMatrix(days)
+    held = materialize(holdings.select("portfolio_id", "symbol"))
+
+    def count(held: pd.DataFrame) -> pd.DataFrame:
+        held = held.sort_values("portfolio_id", kind="stable")
+        owner, funds = pd.factorize(held["portfolio_id"])
+        present, size = np.zeros((len(funds), len(matrix.dates)), dtype=np.int32), np.bincount(owner)
+        unpack = lambda bits: np.unpackbits(bits, axis=1, count=len(matrix.dates))
+        for part, _, bitmaps in _pieces(held, matrix.blocks(), matrix.dates):
+            start = np.flatnonzero(np.diff(owner[part], prepend=-1))
+            present[owner[part[start]]] += np.add.reduceat(unpack(bitmaps), start, dtype=np.int32)
+        any_, single = present > 0, (present > 0) & (present == size[:, None] - 1)
+        has, others = np.zeros(len(held), dtype=int), np.zeros(len(held), dtype=int)
+        for part, _, bitmaps in _pieces(held, matrix.blocks(), matrix.dates):
+            own = unpack(bitmaps).astype(bool)
+            has[part], others[part] = own.sum(axis=1), (own & single[owner[part]]).sum(axis=1)
+        return held.assign(complete_days=(present == size[:, None]).sum(axis=1)[owner], missing_days=any_.sum(axis=1)[owner] - has,
+                           blocked_days=single.sum(axis=1)[owner] - others)
+
+    return (held.withColumn("slice", F.pmod(F.xxhash64("portfolio_id"), F.lit(matrix.slices(held)))).groupBy("slice")
+            .applyInPandas(lambda held: count(held[["portfolio_id", "symbol"]]),
+                           "portfolio_id bigint, symbol string, complete_days bigint, missing_days bigint, blocked_days bigint"))
 
 
 def series_rows(series: DataFrame) -> DataFrame:

@@ -24,9 +24,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskbands.operators.day_matrix import SLICE_VALUES, DayMatrix
 from riskbands.operators.materialize import lookup_join, materialize
 from riskbands.operators.scenarios import spread_by_fund
-from riskbands.session import shared_dir
+from riskbands.session import reader_path, shared_dir
 
 # Percentile levels of the one-day band: downside, median, upside.
 BAND_LEVELS = (0.05, 0.5, 0.95)
@@ -42,6 +43,7 @@ DRAWS_SCHEMA = "m bigint, counts array<bigint>"
 HASH_BLOCK = 4_000_000
 # Tables of draw counts that are sent to all tasks, in rows of at most a few thousand days.
 SMALL_DRAWS = 2_000
+BAND_VALUES = 1_000_000  # returns of holdings looked at together
 
 
 def trial_hash_column(seed: int, pass_no: int, trial: Column | str) -> Column:
@@ -88,16 +90,6 @@ def trial_table(spark: SparkSession, seed: int, pass_no: int, trials: int) -> st
     return path
 
 
-def _local_path(path: str) -> str:
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if path.startswith("s3a://"):
-        return "s3://" + path[len("s3a://"):]
-    return path
-
-
 def _bincount_batches(path: str):
     """Task function of ``draw_counts``: counts the trial hashes block by block for all its ``m``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,7 +134,7 @@ def draw_counts(m_values: DataFrame, seed: int = DEFAULT_SEED, pass_no: int = PO
     keeps that count instead of coalescing the tiny input into one task.
     Counts sum to ``trials`` for every ``m``.
     """
-    table = _local_path(trial_table(m_values.sparkSession, seed, pass_no, trials))
+    table = reader_path(trial_table(m_values.sparkSession, seed, pass_no, trials))
     distinct = m_values.select(F.col("m").cast("bigint")).where(F.col("m") > 0).distinct()
     return (distinct.repartition(_partitions_for(m_values))
             .mapInPandas(_bincount_batches(table), DRAWS_SCHEMA))
@@ -262,20 +254,55 @@ def holding_bands(days: DataFrame, offsets: DataFrame, draws: DataFrame) -> Data
     """``portfolio_id, symbol, p05, p50, p95`` of each holding's drawn scenarios.
 
     A holding's scenarios are its symbol's dates in order, so they are a
-    slice of the fund's draw counts and never leave the holding's row; only
-    holdings travel to the counts of their ``m``.  Percentiles come from
-    numpy, whole batches of holdings at a time: expanded to a row per
-    scenario, the same work shuffles and aggregates hundreds of times the rows.
+    slice of the draw counts of its ``m``.  Holdings meet these counts in
+    slices, with a copy of an ``m`` that many share in several of them, and read
+    their symbols' returns from the shared matrix: nothing as long as a
+    history is shuffled per holding.  A symbol's returns are sorted once for
+    all its holdings, as a weight doesn't change their order.
     A holding of which no scenario was drawn fails the job, naming it.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("date", "pct_sum")))
-    by_symbol = materialize(days.groupBy("symbol").agg(ordered.alias("days")).select(
-        "symbol", F.transform("days", lambda d: d["pct_sum"]).alias("pct")))
-    drawn = offsets.join(draws, "m").select(
-        "portfolio_id", "symbol", "weight",
-        F.slice("counts", (F.col("offset") + 1).cast("int"), F.col("cnt").cast("int")).alias("draws"))
-    return lookup_join(drawn, by_symbol, ["symbol"], salts=16).mapInPandas(
-        _band_batches, "portfolio_id bigint, symbol string, p05 double, p50 double, p95 double")
+    matrix = DayMatrix(days)
+    slices = matrix.slices(offsets)
+    share = max(1, SLICE_VALUES // (4 * max(1, len(matrix.dates))))
+    places = materialize(offsets.groupBy("m").agg(F.ceil(F.count("*") / share).alias("places")))
+    piece = F.pmod(F.xxhash64("m", "place"), F.lit(slices)).alias("slice")
+    held = (lookup_join(offsets, places, ["m"]).withColumn("place", F.pmod(F.xxhash64("portfolio_id", "symbol"), "places"))
+            .select(piece, "portfolio_id", "symbol", "weight", "cnt", "offset", "m"))
+    counts = (draws.join(places, "m").withColumn("place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("places") - 1)))
+              .select(piece, "m", "counts"))
+
+    def judge(held: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        bands = [holding_band_block(held, counts, vectors) for vectors in matrix.blocks()] if len(held) else []
+        return pd.concat(bands or [pd.DataFrame(columns=["portfolio_id", "symbol", *BAND_NAMES])])
+
+    return held.groupBy("slice").cogroup(counts.groupBy("slice")).applyInPandas(
+        judge, "portfolio_id bigint, symbol string, p05 double, p50 double, p95 double")
+
+
+def holding_band_block(held: pd.DataFrame, counts: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
+    """Bands of those of the holdings whose symbols are in a block of the matrix."""
+    size = vectors["pct"].map(len).to_numpy(dtype=int)
+    start, pct = np.cumsum(size) - size, np.concatenate(vectors["pct"].to_list())
+    order = np.lexsort((pct, np.repeat(np.arange(len(size)), size)))  # within each symbol
+    pct, day = pct[order], order - np.repeat(start, size)
+
+    at = pd.Index(vectors["symbol"]).get_indexer(held["symbol"])
+    held, at = held[at >= 0], at[at >= 0]
+    drawn = pd.Index(counts["m"]).get_indexer(held["m"])
+    held, at, drawn = held[drawn >= 0], at[drawn >= 0], drawn[drawn >= 0]
+    lengths = counts["counts"].map(len).to_numpy(dtype=int)
+    draws = np.concatenate([np.empty(0, np.int64), *counts["counts"]])
+    first = (np.cumsum(lengths) - lengths)[drawn] + held["offset"].to_numpy(dtype=int)
+
+    out, step = [], max(1, BAND_VALUES // max(1, size.max(initial=1)))
+    for begin in range(0, len(held), step):
+        part = slice(begin, begin + step)
+        own = size[at[part]]
+        before = np.cumsum(own) - own
+        value = np.arange(own.sum()) + np.repeat(start[at[part]] - before, own)
+        times = draws[day[value] + np.repeat(first[part], own)]
+        out.append(_bands(held.iloc[part], pct[value], times, np.add.reduceat(times, before)))
+    return pd.concat(out) if out else pd.DataFrame(columns=["portfolio_id", "symbol", *BAND_NAMES])
 
 
 def series_bands(series: DataFrame, draws: DataFrame | None = None) -> DataFrame:
@@ -292,6 +319,19 @@ def series_bands(series: DataFrame, draws: DataFrame | None = None) -> DataFrame
     return rows.mapInPandas(_series_batches, "portfolio_id bigint, days bigint, p05 double, p50 double, p95 double")
 
 
+def worst_days(series: DataFrame) -> DataFrame:
+    """``portfolio_id, days``: each fund's days at or below its 5th percentile, each day of ``series`` counted once."""
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = batch.assign(symbol="", weight=1.0, draws=batch["pct"].map(lambda pct: np.ones(len(pct), dtype=np.int64)))
+            for bands in _band_batches(iter([rows])):
+                limits = np.round(bands["p05"].to_numpy() * 100, 6)
+                yield batch[["portfolio_id"]].assign(days=[
+                    days[whole_basis_points(pct) <= limit] for days, pct, limit in zip(batch["days"], batch["pct"], limits)])
+
+    return series.select("portfolio_id", "days", "pct").mapInPandas(choose, "portfolio_id bigint, days array<int>")
+
+
 def _series_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for bands in _band_batches(iter([batch])):
@@ -305,22 +345,26 @@ def _band_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         size = batch["draws"].map(len).to_numpy()
         owner = np.repeat(np.arange(len(batch)), size)
         draws = np.concatenate(batch["draws"].to_list()).astype(np.int64)
-        value = whole_basis_points(np.concatenate(batch["pct"].to_list()) * batch["weight"].to_numpy()[owner])
-        order = np.lexsort((value, owner))
-        value, reached = value[order], np.cumsum(draws[order])
-        total = np.bincount(owner, draws, minlength=len(batch)).astype(np.int64)
-        for i in np.flatnonzero(total == 0):
-            row = batch.iloc[i]
-            raise ValueError(f"no trial drew a scenario of holding {row['symbol']} of portfolio {row['portfolio_id']}; use more trials")
-        before = np.cumsum(total) - total
-        out = {"portfolio_id": batch["portfolio_id"], "symbol": batch["symbol"]}
-        for level, name in zip(BAND_LEVELS, BAND_NAMES):
-            pos = (total - 1) * level
-            low, high = (value[np.searchsorted(reached, before + rank.astype(np.int64), side="right")].astype(float)
-                         for rank in (np.floor(pos), np.ceil(pos)))
-            mixed = (np.ceil(pos) - pos) * low + (pos - np.floor(pos)) * high
-            out[name] = np.where((np.ceil(pos) == np.floor(pos)) | (low == high), low, mixed) / 100
-        yield pd.DataFrame(out)
+        pct = np.concatenate(batch["pct"].to_list())
+        order = np.lexsort((pct, owner))
+        yield _bands(batch, pct[order], draws[order], np.bincount(owner, draws, minlength=len(batch)).astype(np.int64))
+
+
+def _bands(held: pd.DataFrame, pct: np.ndarray, draws: np.ndarray, total: np.ndarray) -> pd.DataFrame:
+    """Bands of holdings, given the returns of each in ascending order, how often each was drawn, and their sums."""
+    for i in np.flatnonzero(total == 0):
+        row = held.iloc[i]
+        raise ValueError(f"no trial drew a scenario of holding {row['symbol']} of portfolio {row['portfolio_id']}; use more trials")
+    reached, before, weight = np.cumsum(draws), np.cumsum(total) - total, held["weight"].to_numpy()
+    out = {"portfolio_id": held["portfolio_id"], "symbol": held["symbol"]}
+    for level, name in zip(BAND_LEVELS, BAND_NAMES):
+        pos = (total - 1) * level
+        low, high = (whole_basis_points(weight * pct[np.searchsorted(
+            reached, before + np.where(weight < 0, total - 1 - rank, rank).astype(np.int64), side="right")]).astype(float)
+            for rank in (np.floor(pos), np.ceil(pos)))
+        mixed = (np.ceil(pos) - pos) * low + (pos - np.floor(pos)) * high
+        out[name] = np.where((np.ceil(pos) == np.floor(pos)) | (low == high), low, mixed) / 100
+    return pd.DataFrame(out)
 
 
 def whole_basis_points(pct: np.ndarray) -> np.ndarray:

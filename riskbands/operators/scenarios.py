@@ -8,11 +8,13 @@ returns of current quotes.  ``weights`` has ``portfolio_id``, ``symbol``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbands.functions.scalars import to_basis_points
-from riskbands.operators.day_matrix import fund_series, series_rows
+from riskbands.operators.day_matrix import fund_gaps, fund_series, series_rows
 from riskbands.operators.materialize import lookup_join, materialize
 
 
@@ -51,14 +53,27 @@ def history(returns: DataFrame) -> DataFrame:
     return materialize(symbol_days(returns))
 
 
+HISTORY_HOLDINGS = 20_000  # that one task joins to their histories
+
+
 def with_history(holdings: DataFrame, days: DataFrame) -> DataFrame:
-    """Join a per-holding table to its symbols' daily history.
+    """Join a per-holding table to the rows of its symbols' history.
 
-    The holdings side is spread by fund; the history is broadcast when its
-    checked size allows; beyond it, each symbol's history is copied under
-    salt numbers, so the funds that hold a popular symbol share no task.
+    A symbol's rows travel as one array and are unfolded after the join.  The
+    more holdings a symbol has, the more copies of its array there are, each for
+    a like number of holdings, so no task grows with the popularity of a symbol.
+    Holdings that are alike lie together, and so do their repeated values,
+    which column files store in little room.
     """
-    return lookup_join(spread_by_fund(holdings), days, ["symbol"], salts=16)
+    held = materialize(holdings)
+    histories = days.groupBy("symbol").agg(F.collect_list(F.struct(*[c for c in days.columns if c != "symbol"])).alias("_days"))
+    places = materialize(held.groupBy("symbol").agg(F.ceil(4 * F.count("*") / HISTORY_HOLDINGS).alias("_places")))
+    tasks = max(fund_partitions(held), math.ceil(held.count() / HISTORY_HOLDINGS))
+    copies = (histories.join(places, "symbol").withColumn("_place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_places") - 1)))
+              .drop("_places").repartition(tasks, "symbol", "_place"))
+    dealt = (lookup_join(held, places, ["symbol"]).withColumn("_place", F.pmod(F.xxhash64("portfolio_id"), "_places")).drop("_places")
+             .repartition(tasks, "symbol", "_place").sortWithinPartitions("symbol", "_place", "weight"))
+    return dealt.join(copies, ["symbol", "_place"]).select(*holdings.columns, F.inline("_days"))
 
 
 def attach_weights(returns: DataFrame, weights: DataFrame) -> DataFrame:
@@ -131,28 +146,6 @@ def history_gaps(returns: DataFrame, holdings: DataFrame) -> DataFrame:
 
     A fund's candidate dates are those on which any holding has a return.  A
     holding misses those on which it has none, and blocks those on which it
-    alone has none.  All of it is counted in bitmaps.  Symbols without any
-    return miss every candidate date.
+    alone has none.  Symbols without any return miss every candidate date.
     """
-    held = materialize(lookup_join(spread_by_fund(holdings.select("portfolio_id", "symbol", "n")), materialize(date_bitmaps(returns)), ["symbol"], salts=16))
-    none, every = F.lit(0).cast("bigint"), F.lit(-1).cast("bigint")
-    gaps = F.aggregate(  # dates that one holding or more misses, and those that two or more miss
-        F.collect_list("dates"),
-        F.struct(F.when(F.first("absent") > 0, every).otherwise(none).alias("once"), F.when(F.first("absent") > 1, every).otherwise(none).alias("twice")),
-        lambda seen, dates: F.struct(seen["once"].bitwiseOR(F.bitwise_not(dates)).alias("once"),
-                                     seen["twice"].bitwiseOR(seen["once"].bitwiseAND(F.bitwise_not(dates))).alias("twice")))
-    # absent: how many holdings have no date at all in a word
-    counted = held.withColumn("absent", F.col("n") - F.count("*").over(Window.partitionBy("portfolio_id", "word")))
-    words = (counted.groupBy("portfolio_id", "word").agg(F.bit_or("dates").alias("any"), gaps.alias("gaps"))
-             .select("portfolio_id", "word", "any", F.bitwise_not("gaps.once").bitwiseAND(F.col("any")).alias("all"),
-                     F.col("gaps.once").bitwiseAND(F.bitwise_not("gaps.twice")).bitwiseAND(F.col("any")).alias("single")))
-    words = materialize(words)
-    count = lambda bits: F.sum(F.bit_count(bits))
-    funds = words.groupBy("portfolio_id").agg(count("any").alias("candidates"), count("all").alias("complete"), count("single").alias("singles"))
-    own = held.join(words, ["portfolio_id", "word"]).groupBy("portfolio_id", "symbol").agg(
-        count("dates").alias("has"), count(F.col("single").bitwiseAND(F.col("dates"))).alias("others"))
-    whole = lambda value: F.coalesce(value, F.lit(0)).cast("bigint")
-    return (holdings.select("portfolio_id", "symbol").join(funds, "portfolio_id", "left").join(own, ["portfolio_id", "symbol"], "left")
-            .select("portfolio_id", "symbol", whole(F.col("complete")).alias("complete_days"),
-                    (whole(F.col("candidates")) - whole(F.col("has"))).alias("missing_days"),
-                    (whole(F.col("singles")) - whole(F.col("others"))).alias("blocked_days")))
+    return fund_gaps(history(returns), holdings)

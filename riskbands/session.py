@@ -73,3 +73,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/riskbands-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reader_path(path: str) -> str:
+    """A folder of the session as pyarrow names it."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if path.startswith("s3a://"):
+        return "s3://" + path[len("s3a://"):]
+    return path
