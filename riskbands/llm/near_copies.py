@@ -49,6 +49,7 @@ BLOCK_NODES = 1000  # compared with as many others at once
 BLOCK_SHINGLES = 4_000_000  # 32 MB
 HUB_PAIRS = 256  # compared with one copy of a set
 PAIRS_PER_NODE = 8  # beyond as many candidates, nodes are compared in blocks instead of pair by pair
+LOOKUP_ROWS = 200_000  # of a table that is broadcast; several are in the driver's memory at a time
 KEPT_WORDS = 400_000
 KEPT_BYTES = 40  # longer words aren't kept
 BLOCK = 1024  # shingles hashed at once
@@ -160,7 +161,7 @@ def deliver_sets(uses: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_wor
                 own = [len(s) > 0 and node_of(s) == node for s, node in zip(sets, part["node"])]
                 yield part.loc[own, ["keys", "node"]].assign(shingles=[s.view(np.int64) for s, o in zip(sets, own) if o])
 
-    return (lookup_join(docs.select("doc_id", "text"), wanted, ["doc_id"], salts=1).select("keys", "node", "text")
+    return (lookup_join(docs.select("doc_id", "text"), wanted, ["doc_id"], row_limit=LOOKUP_ROWS, salts=1).select("keys", "node", "text")
             .mapInPandas(shingle, "keys array<long>, node long, shingles array<long>")
             .select(F.explode("keys").alias("key"), "node", "shingles"))
 
@@ -236,7 +237,7 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_w
     places = pairs.groupBy("a").agg(F.ceil(F.count("*") / HUB_PAIRS).alias("places"))
     # keys are even, and the set that the others are compared with comes under the odd number after
     key = F.xxhash64("a", F.pmod(F.xxhash64("b"), "places")).bitwiseAND(F.lit(-2))
-    dealt = materialize(lookup_join(pairs, materialize(places), ["a"]).select("a", "b", key.alias("key")))
+    dealt = materialize(lookup_join(pairs, materialize(places), ["a"], row_limit=LOOKUP_ROWS, salts=16).select("a", "b", key.alias("key")))
     uses = dealt.select(F.col("b").alias("node"), "key").unionAll(dealt.select(F.col("a").alias("node"), F.col("key") + 1).distinct())
     sets = deliver_sets(uses, nodes, docs, shingle_words).withColumn("odd", F.col("key").bitwiseAND(F.lit(1))).withColumn("key", F.col("key") - F.col("odd"))
     odd_first = Window.partitionBy("key").orderBy(F.desc("odd")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -248,7 +249,7 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_w
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose nodes aren't in one group."""
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, groups.select(F.col("node").alias(side), F.col("group").alias(f"group_{side}")), [side], "left")
+        pairs = lookup_join(pairs, groups.select(F.col("node").alias(side), F.col("group").alias(f"group_{side}")), [side], "left", row_limit=LOOKUP_ROWS, salts=16)
     return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
 
 
@@ -363,12 +364,12 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     sketches = materialize(sketch_documents(docs, shingle_words))
     linked = sketches.where(F.col("node").isNotNull() & F.col("doc_id").isNotNull())
     groups = link_groups(docs, linked, shingle_words, percent)
-    members = materialize(lookup_join(sketches.select("doc_id", "tag", "n_shingles", "node"), groups, ["node"], "left")
+    members = materialize(lookup_join(sketches.select("doc_id", "tag", "n_shingles", "node"), groups, ["node"], "left", row_limit=LOOKUP_ROWS, salts=16)
                           .select("doc_id", "tag", "n_shingles", F.coalesce("group", "node").alias("group")))
     heads = materialize(members.where(F.col("group").isNotNull()).groupBy("group")
                         .agg(F.min("doc_id").alias("head"), F.count("doc_id").alias("n")).where("n > 1").drop("n"))
     own = (F.col("group").isNull() | F.col("doc_id").isNull())
-    found = lookup_join(members, heads, ["group"], "left").withColumn(
+    found = lookup_join(members, heads, ["group"], "left", row_limit=LOOKUP_ROWS, salts=16).withColumn(
         "component_id", F.when(own, F.col("doc_id")).otherwise(F.coalesce("head", "doc_id")))
     return found.select("doc_id", "tag", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
@@ -379,7 +380,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     gone = materialize(group_near_copies(docs, shingle_words, percent).where(~F.col("kept"))
                        .select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).distinct().withColumn("_gone", F.lit(True)))
     marked = lookup_join(docs.withColumn("_id", F.col("doc_id")).withColumn("_tag", F.xxhash64("text")), gone,
-                         ["_id", "_tag"], "left", salts=1)
+                         ["_id", "_tag"], "left", row_limit=LOOKUP_ROWS, salts=1)
     return marked.where(F.col("_gone").isNull()).select(*docs.columns)
 
 

@@ -70,3 +70,18 @@ def test_one_document_of_each_group_stays(spark, documents):
     kept = drop_near_copies(df)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4] and kept.columns == df.columns
     assert drop_near_copies(documents([])).count() == 0
+
+
+def test_large_lookups_stay_out_of_the_drivers_memory(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_copies, "LOOKUP_ROWS", 0)
+    limits, join = [], near_copies.lookup_join
+
+    def noted(*args, row_limit=None, **more):
+        limits.append(row_limit)
+        return join(*args, row_limit=row_limit, **more)
+
+    monkeypatch.setattr(near_copies, "lookup_join", noted)
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, f"{text} more"), (3, "a text of its own"), (4, text)]
+    assert sorted(r.doc_id for r in drop_near_copies(documents(rows)).collect()) == [1, 3]
+    assert limits and set(limits) == {0}
