@@ -272,6 +272,7 @@ def holding_bands(days: DataFrame, offsets: DataFrame, draws: DataFrame) -> Data
               .select(piece, "m", "counts"))
 
     def judge(held: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        counts = counts.drop_duplicates("m")  # several copies may come to one slice
         bands = [holding_band_block(held, counts, vectors) for vectors in matrix.blocks()] if len(held) else []
         return pd.concat(bands or [pd.DataFrame(columns=["portfolio_id", "symbol", *BAND_NAMES])])
 

@@ -52,6 +52,16 @@ def test_fund_series_over_one_and_many_blocks(spark, monkeypatch, block_bytes):
             assert i not in got
 
 
+def test_only_holdings_are_shuffled_for_fund_series(spark, monkeypatch):
+    monkeypatch.setattr(day_matrix, "SLICE_VALUES", 40)
+    rows = made_up_returns(40)
+    days = spark.createDataFrame(rows, RETURNS).withColumnRenamed("pct_change", "pct_sum")
+    series = fund_series(days, spark.createDataFrame(funds(*["ABC"] * 30), WEIGHTS))
+    plan = series._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "CoGroup" not in plan  # no copies of the matrix
+    assert {r.portfolio_id: len(r.days) for r in series.collect()} == dict.fromkeys(range(30), len(complete(rows, "ABC")))
+
+
 def test_funds_across_pieces_of_a_product(monkeypatch):
     import pandas as pd
 

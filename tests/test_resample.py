@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from riskbands.functions.scalars import to_basis_points
-from riskbands.operators import materialize
+from riskbands.operators import materialize, resample
 from riskbands.operators.resample import (
     attach_draws,
     draw_counts,
@@ -72,6 +72,18 @@ def test_holding_bands_take_their_slice_of_the_draws(spark, monkeypatch):
         assert np.allclose(got[2, "B"], expected)
 
 
+def test_holding_bands_in_many_slices_and_with_a_negative_weight(spark, monkeypatch):
+    monkeypatch.setattr(resample, "SLICE_VALUES", 4)  # a copy of the draws for every holding
+    monkeypatch.setattr(resample, "BAND_VALUES", 1)
+    days, _ = holdings_and_days(spark)
+    weights = spark.createDataFrame([(i, "B", -1.0 if i % 2 else 2.0) for i in range(9)], "portfolio_id bigint, symbol string, weight double")
+    draws = spark.createDataFrame([(3, [1, 0, 4])], "m bigint, counts array<bigint>")
+    got = {r.portfolio_id: (r.p05, r.p50, r.p95) for r in holding_bands(days, symbol_offsets(days, weights), draws).collect()}
+    assert len(got) == 9
+    for fund, bands in got.items():
+        assert np.allclose(bands, np.percentile(np.array([-1] + [2] * 4) * (-1 if fund % 2 else 2), [5, 50, 95]))
+
+
 def test_holding_without_draws_fails_naming_it(spark):
     days, weights = holdings_and_days(spark)
     draws = spark.createDataFrame([(3, [5, 0, 0])], "m bigint, counts array<bigint>")
