@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ from riskbands.session import new_work_dir, reader_path
 
 BLOCK_BYTES = 16 << 20  # of the matrix
 SLICE_VALUES = 50_000_000  # holdings of a slice times dates
-PRODUCT_BYTES = 8 << 20  # of weighted rows at a time
+PRODUCT_BYTES = 1 << 20  # of weighted rows at a time, which stay in a processor's cache
+FUNDS_AT_ONCE = 2_000  # that a task hands on
 
 SERIES = "portfolio_id bigint, n bigint, held bigint, days array<int>, pct array<double>"
 
@@ -57,8 +59,9 @@ class DayMatrix:
                 yield block.to_pandas()
 
     def slices(self, held: DataFrame) -> int:
-        """Into how many slices to deal these holdings."""
-        return max(held.sparkSession.sparkContext.defaultParallelism, math.ceil(held.count() * len(self.dates) / SLICE_VALUES))
+        """Into how many slices to deal these holdings: some for every core, all alike."""
+        cores = held.sparkSession.sparkContext.defaultParallelism
+        return cores * max(1, math.ceil(held.count() * len(self.dates) / SLICE_VALUES / cores))
 
 
 def fund_series(days: DataFrame, weights: DataFrame) -> DataFrame:
@@ -70,12 +73,21 @@ def fund_series(days: DataFrame, weights: DataFrame) -> DataFrame:
     are numbers of days since 1970.  Funds without a complete date have no row.
 
     The result takes far more room than the holdings.  Reading it twice
-    multiplies twice, which costs less than to store it.
+    multiplies twice, which costs less than to store it.  Every slice is a
+    partition, and their number is explicit: holdings are few bytes but much
+    work, so adaptive execution would put too many into one task.
     """
     matrix = DayMatrix(days)
     held = materialize(weights.select("portfolio_id", "symbol", "weight", F.col("n").cast("bigint").alias("n")))
-    parts = (held.withColumn("slice", F.pmod(F.xxhash64("portfolio_id"), F.lit(matrix.slices(held)))).groupBy("slice")
-             .applyInPandas(lambda held: _multiply(held, matrix.blocks(), matrix.dates), SERIES))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch.to_pandas() for batch in batches if len(batch)]
+        if held:
+            series = _multiply(pd.concat(held, ignore_index=True), matrix.blocks(), matrix.dates)
+            for start in range(0, len(series), FUNDS_AT_ONCE):
+                yield pa.RecordBatch.from_pandas(series.iloc[start:start + FUNDS_AT_ONCE], preserve_index=False)
+
+    parts = held.repartition(matrix.slices(held), "portfolio_id").mapInArrow(multiply, SERIES)  # pandas would take arrays apart
     return parts.where((F.col("held") == F.col("n")) & (F.size("days") > 0)).select("portfolio_id", "days", "pct")
 
 
@@ -137,7 +149,8 @@ def mean_parts(days: DataFrame, weights: DataFrame, chosen: DataFrame) -> DataFr
     """
     matrix = DayMatrix(days)
     held = materialize(weights.select("portfolio_id", "symbol", "weight"))
-    piece = F.pmod(F.xxhash64("portfolio_id"), F.lit(matrix.slices(held))).alias("slice")
+    slices = matrix.slices(held)
+    piece = F.pmod(F.xxhash64("portfolio_id"), F.lit(slices)).alias("slice")
 
     def average(held: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
         at = pd.Index(chosen["portfolio_id"]).get_indexer(held["portfolio_id"])
@@ -149,7 +162,8 @@ def mean_parts(days: DataFrame, weights: DataFrame, chosen: DataFrame) -> DataFr
             total[part] = (values * weight[part, None] * picked[at[part]]).sum(axis=1)
         return held[["portfolio_id", "symbol"]].assign(tail_days=counts[at], contribution=total / counts[at])
 
-    return (held.select(piece, "*").groupBy("slice").cogroup(chosen.select(piece, "portfolio_id", "days").groupBy("slice"))
+    return (held.select(piece, "*").repartition(2 * slices, "slice").groupBy("slice")
+            .cogroup(chosen.select(piece, "portfolio_id", "days").repartition(2 * slices, "slice").groupBy("slice"))
             .applyInPandas(average, "portfolio_id bigint, symbol string, tail_days bigint, contribution double"))
 
 
@@ -179,9 +193,13 @@ def fund_gaps(days: DataFrame, holdings: DataFrame) -> DataFrame:
         return held.assign(complete_days=(present == size[:, None]).sum(axis=1)[owner], missing_days=any_.sum(axis=1)[owner] - has,
                            blocked_days=single.sum(axis=1)[owner] - others)
 
-    return (held.withColumn("slice", F.pmod(F.xxhash64("portfolio_id"), F.lit(matrix.slices(held)))).groupBy("slice")
-            .applyInPandas(lambda held: count(held[["portfolio_id", "symbol"]]),
-                           "portfolio_id bigint, symbol string, complete_days bigint, missing_days bigint, blocked_days bigint"))
+    def count_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [batch for batch in batches if len(batch)]
+        if held:
+            yield count(pd.concat(held, ignore_index=True))
+
+    return held.repartition(matrix.slices(held), "portfolio_id").mapInPandas(
+        count_all, "portfolio_id bigint, symbol string, complete_days bigint, missing_days bigint, blocked_days bigint")
 
 
 def series_rows(series: DataFrame) -> DataFrame:

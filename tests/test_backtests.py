@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskbands.operators import day_matrix
 from riskbands.operators.day_matrix import fund_series
@@ -62,6 +63,15 @@ def test_only_holdings_are_shuffled_for_fund_series(spark, monkeypatch):
     assert {r.portfolio_id: len(r.days) for r in series.collect()} == dict.fromkeys(range(30), len(complete(rows, "ABC")))
 
 
+def test_slices_of_funds_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(day_matrix, "SLICE_VALUES", 400)
+    days = spark.createDataFrame(made_up_returns(40), RETURNS).withColumnRenamed("pct_change", "pct_sum")
+    weights = spark.createDataFrame(funds(*["ABC"] * 60), WEIGHTS)
+    for rows in (fund_series(days, weights), day_matrix.fund_gaps(days, weights)):
+        tasks = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("portfolio_id").alias("funds")).collect()
+        assert len(tasks) > 8 and max(r.funds for r in tasks) < 15 and sum(r.funds for r in tasks) == 60
+
+
 def test_funds_across_pieces_of_a_product(monkeypatch):
     import pandas as pd
 
