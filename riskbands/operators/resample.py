@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -39,11 +39,11 @@ SYMBOL_PASS = 1
 PORTFOLIO_PASS = 2
 
 DRAWS_SCHEMA = "m bigint, counts array<bigint>"
-# Trial hashes counted at once in a task, 8 bytes each.
-HASH_BLOCK = 4_000_000
+# Trial hashes counted at once in a task, 8 bytes each; so many stay in a processor's cache.
+HASH_BLOCK = 1 << 16
 # Tables of draw counts that are sent to all tasks, in rows of at most a few thousand days.
 SMALL_DRAWS = 2_000
-BAND_VALUES = 1_000_000  # returns of holdings looked at together
+BAND_VALUES = 200_000  # returns of holdings looked at together
 
 
 def trial_hash_column(seed: int, pass_no: int, trial: Column | str) -> Column:
@@ -101,7 +101,10 @@ def _bincount_batches(path: str):
                 for block in ds.dataset(path, format="parquet").to_batches(columns=["h"], batch_size=HASH_BLOCK):
                     hashes = block.column("h").to_numpy()
                     for m, found in counts.items():
-                        found += np.bincount(hashes % m, minlength=m)
+                        picked = hashes // m  # the remainder by way of the quotient, which numpy finds faster
+                        picked *= -m
+                        picked += hashes
+                        found += np.bincount(picked, minlength=m)
             for m, found in counts.items():
                 yield pd.DataFrame({"m": [m], "counts": [found]})
     return count
@@ -276,15 +279,16 @@ def holding_bands(days: DataFrame, offsets: DataFrame, draws: DataFrame) -> Data
         bands = [holding_band_block(held, counts, vectors) for vectors in matrix.blocks()] if len(held) else []
         return pd.concat(bands or [pd.DataFrame(columns=["portfolio_id", "symbol", *BAND_NAMES])])
 
-    return held.groupBy("slice").cogroup(counts.groupBy("slice")).applyInPandas(
+    # An explicit number of partitions, as adaptive execution would put many small but slow slices into one task.
+    dealt = [rows.repartition(2 * slices, "slice").groupBy("slice") for rows in (held, counts)]
+    return dealt[0].cogroup(dealt[1]).applyInPandas(
         judge, "portfolio_id bigint, symbol string, p05 double, p50 double, p95 double")
 
 
 def holding_band_block(held: pd.DataFrame, counts: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
     """Bands of those of the holdings whose symbols are in a block of the matrix."""
     size = vectors["pct"].map(len).to_numpy(dtype=int)
-    start, pct = np.cumsum(size) - size, np.concatenate(vectors["pct"].to_list())
-    order = np.lexsort((pct, np.repeat(np.arange(len(size)), size)))  # within each symbol
+    start, pct, order = np.cumsum(size) - size, np.concatenate(vectors["pct"].to_list()), ascending(vectors["pct"])
     pct, day = pct[order], order - np.repeat(start, size)
 
     at = pd.Index(vectors["symbol"]).get_indexer(held["symbol"])
@@ -347,10 +351,19 @@ def _band_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         owner = np.repeat(np.arange(len(batch)), size)
         draws = np.concatenate(batch["draws"].to_list()).astype(np.int64)
         pct = np.concatenate(batch["pct"].to_list())
-        order = np.lexsort((pct, owner))
+        order = ascending(batch["pct"])
         yield _bands(batch, pct[order], draws[order], np.bincount(owner, draws, minlength=len(batch)).astype(np.int64))
 
 
+def ascending(rows: Iterable[np.ndarray]) -> np.ndarray:
+    """Positions in the concatenated rows that put each row in ascending order; short sorts are far faster than one of all."""
+    orders, start = [np.empty(0, np.int64)], 0
+    for row in rows:
+        orders.append(np.argsort(row) + start)
+        start += len(row)
+    return np.concatenate(orders)
+
+
 def _bands(held: pd.DataFrame, pct: np.ndarray, draws: np.ndarray, total: np.ndarray) -> pd.DataFrame:
     """Bands of holdings, given the returns of each in ascending order, how often each was drawn, and their sums."""
     for i in np.flatnonzero(total == 0):

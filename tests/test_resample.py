@@ -2,9 +2,10 @@ import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskbands.functions.scalars import to_basis_points
-from riskbands.operators import materialize, resample
+from riskbands.operators import day_matrix, materialize, resample
 from riskbands.operators.resample import (
     attach_draws,
     draw_counts,
@@ -84,6 +85,21 @@ def test_holding_bands_in_many_slices_and_with_a_negative_weight(spark, monkeypa
         assert np.allclose(bands, np.percentile(np.array([-1] + [2] * 4) * (-1 if fund % 2 else 2), [5, 50, 95]))
 
 
+def test_slices_of_holdings_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(day_matrix, "SLICE_VALUES", 20)
+    monkeypatch.setattr(resample, "SLICE_VALUES", 20)
+    days, _ = holdings_and_days(spark)
+    weights = spark.createDataFrame([(i, "B", 1.0) for i in range(60)], "portfolio_id bigint, symbol string, weight double")
+    draws = spark.createDataFrame([(3, [1, 1, 1])], "m bigint, counts array<bigint>")
+    tasks = holding_bands(days, symbol_offsets(days, weights), draws).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 60
+
+
+def test_rows_in_ascending_order():
+    rows = [np.array([3.0, 1, 2]), np.array([]), np.array([0.0, -1])]
+    assert resample.ascending(rows).tolist() == [1, 2, 0, 4, 3] and resample.ascending([]).tolist() == []
+
+
 def test_holding_without_draws_fails_naming_it(spark):
     days, weights = holdings_and_days(spark)
     draws = spark.createDataFrame([(3, [5, 0, 0])], "m bigint, counts array<bigint>")
