@@ -271,7 +271,7 @@ def holding_bands(days: DataFrame, offsets: DataFrame, draws: DataFrame) -> Data
     piece = F.pmod(F.xxhash64("m", "place"), F.lit(slices)).alias("slice")
     held = (lookup_join(offsets, places, ["m"]).withColumn("place", F.pmod(F.xxhash64("portfolio_id", "symbol"), "places"))
             .select(piece, "portfolio_id", "symbol", "weight", "cnt", "offset", "m"))
-    counts = (draws.join(places, "m").withColumn("place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("places") - 1)))
+    counts = (lookup_join(draws, places, ["m"], salts=1).withColumn("place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("places") - 1)))
               .select(piece, "m", "counts"))
 
     def judge(held: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:

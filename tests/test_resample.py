@@ -95,6 +95,13 @@ def test_slices_of_holdings_spread_over_tasks(spark, monkeypatch):
     assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 60
 
 
+def test_draw_counts_are_dealt_to_slices_without_another_shuffle(spark):
+    days, weights = holdings_and_days(spark)
+    draws = spark.createDataFrame([(3, [1, 0, 4])], "m bigint, counts array<bigint>")
+    plan = holding_bands(days, symbol_offsets(days, weights), draws)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_rows_in_ascending_order():
     rows = [np.array([3.0, 1, 2]), np.array([]), np.array([0.0, -1])]
     assert resample.ascending(rows).tolist() == [1, 2, 0, 4, 3] and resample.ascending([]).tolist() == []
