@@ -43,6 +43,7 @@ DRAWS_SCHEMA = "m bigint, counts array<bigint>"
 HASH_BLOCK = 1 << 16
 # Tables of draw counts that are sent to all tasks, in rows of at most a few thousand days.
 SMALL_DRAWS = 2_000
+FEW_DATES = 500  # up to which draws are made for series of every length
 BAND_VALUES = 200_000  # returns of holdings looked at together
 
 
@@ -201,6 +202,17 @@ def recent_counts(decay: float) -> Callable[[DataFrame, int, int, int], DataFram
     return draw
 
 
+def possible_lengths(days: DataFrame, series: DataFrame) -> DataFrame:
+    """``m``: the lengths of ``series``, or all that any series of these ``days`` can have if these are few.
+
+    Computing every series only to learn its length takes far longer than some spare draws.
+    """
+    dates = days.select("date").distinct().count()
+    if dates > FEW_DATES:
+        return series.select(F.size("days").alias("m"))
+    return days.sparkSession.range(1, dates + 1).select(F.col("id").alias("m"))
+
+
 def number_by_date(days: DataFrame, key: str | Sequence[str] = "portfolio_id") -> DataFrame:
     """Add ``idx`` (0 to m-1 in date order) and ``m`` to per-(key, date) rows.
 

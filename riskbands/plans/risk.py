@@ -32,6 +32,7 @@ from riskbands.operators.resample import (
     draw_counts,
     holding_bands,
     number_by_date,
+    possible_lengths,
     recent_counts,
     series_bands,
     symbol_offsets,
@@ -73,8 +74,9 @@ def portfolio_risk(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_S
     return that day), numbered by date.  A fund with no complete date has
     no row.
     """
-    series = fund_series(history(returns) if days is None else days, weights)
-    draws = materialize(sampler(series.select(F.size("days").alias("m")), seed, PORTFOLIO_PASS, trials))
+    days = history(returns) if days is None else days
+    series = fund_series(days, weights)
+    draws = materialize(sampler(possible_lengths(days, series), seed, PORTFOLIO_PASS, trials))
     return series_bands(series, draws).select("portfolio_id", "p05", "p50", "p95")
 
 
@@ -87,8 +89,9 @@ def recent_days_risk(returns: DataFrame, weights: DataFrame, decay: float = RECE
 
     Each complete date has ``decay`` times the chance of the next one.
     """
-    series = fund_series(history(returns), weights)
-    draws = materialize(recent_counts(decay)(series.select(F.size("days").alias("m")), seed, PORTFOLIO_PASS, trials))
+    days = history(returns)
+    series = fund_series(days, weights)
+    draws = materialize(recent_counts(decay)(possible_lengths(days, series), seed, PORTFOLIO_PASS, trials))
     return series_bands(series, draws)
 
 

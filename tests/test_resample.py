@@ -17,6 +17,7 @@ from riskbands.operators.resample import (
     weighted_bands,
     whole_basis_points,
 )
+from riskbands.plans.risk import portfolio_risk
 
 
 def test_trial_table_matches_md5(spark):
@@ -102,6 +103,20 @@ def test_draw_counts_are_dealt_to_slices_without_another_shuffle(spark):
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
 
 
+def test_lengths_are_read_from_series_only_if_there_are_many_dates(spark, monkeypatch):
+    days, weights = holdings_and_days(spark)
+    weights, seen = weights.withColumn("n", F.when(F.col("portfolio_id") == 1, 2).otherwise(1).cast("bigint")), []
+
+    def sampler(m_values, *args):
+        seen.append(("MapInArrow" in m_values._jdf.queryExecution().optimizedPlan().toString(), sorted({r.m for r in m_values.collect()})))
+        return draw_counts(m_values, *args)
+
+    bands = [portfolio_risk(None, weights, trials=1000, sampler=sampler, days=days).collect()]
+    monkeypatch.setattr(resample, "FEW_DATES", 4)
+    bands.append(portfolio_risk(None, weights, trials=1000, sampler=sampler, days=days).collect())
+    assert seen == [(False, [1, 2, 3, 4, 5]), (True, [3])] and bands[0] == bands[1] and len(bands[0]) == 1
+
+
 def test_rows_in_ascending_order():
     rows = [np.array([3.0, 1, 2]), np.array([]), np.array([0.0, -1])]
     assert resample.ascending(rows).tolist() == [1, 2, 0, 4, 3] and resample.ascending([]).tolist() == []
