@@ -109,8 +109,9 @@ def horizon_risk(returns: DataFrame, weights: DataFrame, days: int = 10) -> Data
 def bootstrap(returns: DataFrame, weights: DataFrame, seed: int = DEFAULT_SEED,
               trials: int = DEFAULT_TRIALS) -> DataFrame:
     """``portfolio_id, date, draws``: how often pass two picks each complete date."""
-    series = fund_series(history(returns), weights).select("portfolio_id", "days", F.size("days").cast("bigint").alias("m"))
-    draws = materialize(draw_counts(series.select("m"), seed, PORTFOLIO_PASS, trials))
+    days = history(returns)
+    series = fund_series(days, weights).select("portfolio_id", "days", F.size("days").cast("bigint").alias("m"))
+    draws = materialize(draw_counts(possible_lengths(days, series), seed, PORTFOLIO_PASS, trials))
     return (lookup_join(series, draws, ["m"], row_limit=SMALL_DRAWS, salts=16)
             .select("portfolio_id", F.inline(F.arrays_zip("days", F.col("counts").alias("draws")))).where("draws > 0")
             .select("portfolio_id", F.date_from_unix_date("days").alias("date"), "draws"))

@@ -17,6 +17,7 @@ from riskbands.operators.resample import (
     weighted_bands,
     whole_basis_points,
 )
+from riskbands.plans import risk
 from riskbands.plans.risk import portfolio_risk
 
 
@@ -117,6 +118,21 @@ def test_lengths_are_read_from_series_only_if_there_are_many_dates(spark, monkey
     assert seen == [(False, [1, 2, 3, 4, 5]), (True, [3])] and bands[0] == bands[1] and len(bands[0]) == 1
 
 
+def test_bootstrap_draws_without_computing_series_twice(spark, monkeypatch):
+    days, weights = holdings_and_days(spark)
+    plans = []
+
+    def draw(m_values, *args):
+        plans.append(m_values._jdf.queryExecution().optimizedPlan().toString())
+        return draw_counts(m_values, *args)
+
+    monkeypatch.setattr(risk, "draw_counts", draw)
+    returns = days.withColumnRenamed("pct_sum", "pct_change")
+    rows = risk.bootstrap(returns, weights.where("portfolio_id = 2").withColumn("n", F.lit(1).cast("bigint")), trials=1000).collect()
+    assert sum(r.draws for r in rows) == 1000 and {r.date.day for r in rows} == {2, 3, 5}
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
+
+
 def test_rows_in_ascending_order():
     rows = [np.array([3.0, 1, 2]), np.array([]), np.array([0.0, -1])]
     assert resample.ascending(rows).tolist() == [1, 2, 0, 4, 3] and resample.ascending([]).tolist() == []
