@@ -4,6 +4,7 @@ from riskbands.operators.allocation import (
     equal_allocation,
     gain_symbols,
     loss_symbols,
+    position_weights,
     rebalance,
 )
 from riskbands.sources.portfolios import holdings_table
@@ -36,6 +37,15 @@ def test_amounts_to_weights(spark):
     assert rows == [(1, "AAPL", 1000, 500.0, 0.5), (1, "MSI", 1000, 500.0, 0.5)]
 
 
+def test_lots_are_shuffled_once_for_all_steps_per_fund(spark):
+    positions = spark.createDataFrame([(10, 1, "MSI", 500.0), (11, 2, "MSI", 250.0), (12, 2, "AAPL", 250.0)],
+                                      "position_id bigint, portfolio_id bigint, symbol string, amount double")
+    portfolios = spark.createDataFrame([(1, 1000), (2, 1000)], "portfolio_id bigint, total bigint")
+    weights = position_weights(amounts_to_weights(positions, portfolios))
+    assert weights._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2  # one of lots, one of funds
+    assert sorted((r.portfolio_id, r.symbol, r.weight, r.n) for r in weights.collect()) == [(1, "MSI", 0.5, 1), (2, "AAPL", 0.25, 2), (2, "MSI", 0.25, 2)]
+
+
 def _bands(spark, medians):
     return spark.createDataFrame([(1, s, -1.0, m, 1.0) for s, m in medians],
                                  "portfolio_id bigint, symbol string, p05 double, p50 double, p95 double")
