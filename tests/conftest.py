@@ -41,3 +41,12 @@ def small_tables(tables_root) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
+
+
+@pytest.fixture()
+def stored(spark, monkeypatch) -> list[list[str]]:
+    """The columns of each table that is stored in the checkpoint folder during the test."""
+    tables, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *args, **options: tables.append(df.columns) or checkpoint(df, *args, **options))
+    return tables
