@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskbands.operators.materialize import materialize
 from riskbands.session import new_work_dir, reader_path
 
 BLOCK_BYTES = 16 << 20  # of the matrix
@@ -68,8 +67,9 @@ def fund_series(days: DataFrame, weights: DataFrame) -> DataFrame:
     """``portfolio_id, days, pct``: each fund's complete dates in order, and its weighted return on each.
 
     ``days`` has ``symbol, date, pct_sum``, once per symbol and date, and
-    should be materialised; ``weights`` has ``portfolio_id, symbol, weight, n``.
-    A date is complete if all ``n`` symbols of the fund have a return.  Dates
+    should be materialised; ``weights`` has ``portfolio_id, symbol, weight, n``
+    and is read twice, to count and to deal out its rows, so it should be
+    materialised unless it is as cheap to derive as to store.  A date is complete if all ``n`` symbols of the fund have a return.  Dates
     are numbers of days since 1970.  Funds without a complete date have no row.
 
     The result takes far more room than the holdings.  Reading it twice
@@ -78,7 +78,7 @@ def fund_series(days: DataFrame, weights: DataFrame) -> DataFrame:
     work, so adaptive execution would put too many into one task.
     """
     matrix = DayMatrix(days)
-    held = materialize(weights.select("portfolio_id", "symbol", "weight", F.col("n").cast("bigint").alias("n")))
+    held = weights.select("portfolio_id", "symbol", "weight", F.col("n").cast("bigint").alias("n"))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch.to_pandas() for batch in batches if len(batch)]
@@ -148,7 +148,7 @@ def mean_parts(days: DataFrame, weights: DataFrame, chosen: DataFrame) -> DataFr
     ``portfolio_id, days``: complete dates, once per fund.
     """
     matrix = DayMatrix(days)
-    held = materialize(weights.select("portfolio_id", "symbol", "weight"))
+    held = weights.select("portfolio_id", "symbol", "weight")
     slices = matrix.slices(held)
     piece = F.pmod(F.xxhash64("portfolio_id"), F.lit(slices)).alias("slice")
 
@@ -175,7 +175,7 @@ def fund_gaps(days: DataFrame, holdings: DataFrame) -> DataFrame:
     this one's.  ``days`` and ``holdings`` are as in ``fund_series``, without weights.
     """
     matrix = DayMatrix(days)
-    held = materialize(holdings.select("portfolio_id", "symbol"))
+    held = holdings.select("portfolio_id", "symbol")
 
     def count(held: pd.DataFrame) -> pd.DataFrame:
         held = held.sort_values("portfolio_id", kind="stable")

@@ -133,6 +133,12 @@ def test_bootstrap_draws_without_computing_series_twice(spark, monkeypatch):
     assert len(plans) == 1 and "MapInArrow" not in plans[0]
 
 
+def test_fund_returns_are_computed_without_storing_holdings(spark, stored):
+    days, weights = holdings_and_days(spark)
+    series = day_matrix.fund_series(days, weights.withColumn("n", F.when(F.col("portfolio_id") == 1, 2).otherwise(1)))
+    assert [(r.portfolio_id, r.pct) for r in series.collect()] == [(2, [-1.0, 0.0, 2.0])] and stored == []
+
+
 def test_rows_in_ascending_order():
     rows = [np.array([3.0, 1, 2]), np.array([]), np.array([0.0, -1])]
     assert resample.ascending(rows).tolist() == [1, 2, 0, 4, 3] and resample.ascending([]).tolist() == []
